@@ -122,28 +122,29 @@ def roc_points(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
-                       max_bins: int = 1000) -> DataFrame:
-    """AUC of each column from at most about ``max_bins`` contiguous score bins.
+                       max_bins: int = 1000, quantile_bins: int = 250) -> DataFrame:
+    """AUC of each column from at most ``max_bins`` contiguous score bins.
 
     Pass 1 (one aggregate) estimates each column's distinct count and its
-    quantile cut points. Columns with few distinct values use the values
-    themselves as bins, which is exact; the others are bucketed at the cut
-    points by a JVM binary search. Pass 2 counts positives and negatives per
-    (column, bin) -- at most ``max_bins`` rows per column -- and the AUC of
-    those counts is computed with ties inside a bin counting half.
+    ``quantile_bins``-quantile cut points. Columns with at most about
+    ``max_bins`` distinct values use the values themselves as bins, which is
+    exact; the others are bucketed at the cut points by a JVM binary search,
+    so each bin holds about 1/``quantile_bins`` of the rows and ties inside a
+    bin shift the AUC by at most half that share. Pass 2 counts positives and
+    negatives per (column, bin) and computes the AUC of those counts.
     """
-    probs = [i / max_bins for i in range(1, max_bins + 1)]
+    probs = [i / quantile_bins for i in range(1, quantile_bins + 1)]
     aggs = []
     for i, c in enumerate(cols):
         v = present_value(F.col(c), df.schema[c].dataType).cast("double")
-        aggs.append(F.approx_count_distinct(v, 0.01).alias(f"d{i}"))
-        aggs.append(F.percentile_approx(v, probs, 10 * max_bins * 10).alias(f"q{i}"))
+        aggs.append(F.approx_count_distinct(v, 0.05).alias(f"d{i}"))
+        aggs.append(F.percentile_approx(v, probs, 10000).alias(f"q{i}"))
     stats = df.agg(*aggs).first()
     splits_by_col: dict[str, list[float] | None] = {}
     for i, c in enumerate(cols):
         distinct = stats[f"d{i}"] or 0
         cuts = stats[f"q{i}"]
-        if distinct <= int(max_bins * 1.05) or not cuts:
+        if distinct <= int(max_bins * 1.15) or not cuts:
             splits_by_col[c] = None
         else:
             inner = sorted(set(float(x) for x in cuts))[:-1]

@@ -631,3 +631,171 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
     path = out_path or table_path(spark, "retention_batch_scoring")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what some jobs return, over a view per table; the tests
+# compare each job with its statement.
+
+_ACCEPTED_SQL = "('RETAINED', 'IN YEAR WITHDRAW', 'BETWEEN SY WITHDRAW')"
+_FLAG_SQL = "CASE WHEN retained_completed_sy = 'RETAINED' THEN 1e0 ELSE 0e0 END"
+
+
+def _nan_sql(c: str) -> str:
+    # A text test of NaN: DuckDB's isnan() can miss NaN under some pushed-down filters.
+    return f"(lower({c}::VARCHAR) = 'nan')"
+
+
+def _u_sql(seed: int, key: str) -> str:
+    return (f"(('0x' || substr(md5('{seed}:' || {key}::VARCHAR), 1, 8))::BIGINT"
+            f" / 4294967296e0)")
+
+
+RETENTION_LABELS_SQL = f"""
+SELECT studentid, schoolid, label_school_year, extracted_at, retained_completed_sy,
+       {_FLAG_SQL} AS flag
+FROM student_years WHERE retained_completed_sy IN {_ACCEPTED_SQL}
+"""
+
+RETENTION_COUNT_WHERE_SQL = f"""
+SELECT count(*) FILTER (WHERE retained_completed_sy IN {_ACCEPTED_SQL})::BIGINT AS matched,
+       count(*)::BIGINT AS total
+FROM student_years
+"""
+
+RETENTION_STATUS_COUNTS_SQL = f"""
+SELECT retained_completed_sy AS status, count(*)::BIGINT AS n_rows,
+       count(DISTINCT studentid)::BIGINT AS n_students,
+       coalesce(retained_completed_sy IN {_ACCEPTED_SQL}, false) AS accepted
+FROM student_years GROUP BY retained_completed_sy
+"""
+
+RETENTION_CLASS_COUNTS_SQL = f"""
+SELECT flag, count(*)::BIGINT AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT {_FLAG_SQL} AS flag FROM student_years
+      WHERE retained_completed_sy IN {_ACCEPTED_SQL})
+GROUP BY flag
+"""
+
+RETENTION_CLASS_COUNTS_BY_SCHOOL_SQL = f"""
+SELECT schoolid, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE flag = 1)::BIGINT AS n_retained,
+       count(*) FILTER (WHERE flag = 0)::BIGINT AS n_withdrawn,
+       count(*) FILTER (WHERE flag = 1) / count(*) AS retained_share
+FROM (SELECT schoolid, {_FLAG_SQL} AS flag FROM student_years
+      WHERE retained_completed_sy IN {_ACCEPTED_SQL})
+GROUP BY schoolid
+"""
+
+RETENTION_REPEATED_ROWS_SQL = """
+SELECT studentid, label_school_year, extracted_at, count(*)::BIGINT AS copies
+FROM student_years GROUP BY studentid, label_school_year, extracted_at
+HAVING count(*) > 1
+"""
+
+RETENTION_KEYED_SPLIT_SQL = f"""
+SELECT studentid, label_school_year, extracted_at, {_FLAG_SQL} AS flag, u,
+       CASE WHEN u < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT *, {_u_sql(1, 'studentid')} AS u FROM student_years
+      WHERE retained_completed_sy IN {_ACCEPTED_SQL})
+"""
+
+RETENTION_SPLIT_CLASS_COUNTS_SQL = f"""
+SELECT split, flag, count(*)::BIGINT AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM ({RETENTION_KEYED_SPLIT_SQL}) GROUP BY split, flag
+"""
+
+RETENTION_COMPLETE_CASES_SQL = f"""
+SELECT studentid, label_school_year, extracted_at, {_FLAG_SQL} AS flag,
+       ({' + '.join(f'CASE WHEN {_nan_sql(c)} THEN 1 ELSE 0 END' for c in RETENTION_INPUTS)})::INT
+       AS n_nan
+FROM student_years
+WHERE retained_completed_sy IN {_ACCEPTED_SQL}
+  AND {' AND '.join(f'{c} IS NOT NULL' for c in RETENTION_INPUTS)}
+"""
+
+RETENTION_COLUMN_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT {i}::INT AS position, '{c}' AS \"column\", avg({c})::DOUBLE AS mean, "
+    f"count({c})::BIGINT AS n_used FROM student_years "
+    f"WHERE retained_completed_sy IN {_ACCEPTED_SQL} AND NOT {_nan_sql(c)}"
+    for i, c in enumerate(RETENTION_IMPUTED))
+
+RETENTION_NON_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {i}::INT AS position, '{c}' AS \"column\", count({c})::BIGINT AS count "
+    f"FROM student_years"
+    for i, c in enumerate([
+        "studentid", "schoolid", "label_school_start_cal_year", "label_school_year",
+        "feature_school_start_cal_year", "feature_school_year", "retained_started_sy",
+        "retained_completed_sy", "retained_completed_sy_inc", "retained_started_sy_inc",
+        "retained_funding_sy", "retained_funding_sy_inc", "gradelevel", "family_size",
+        "income", "income_annual", "income_grouped", "income_frequency",
+        "free_reduced_lunch_group", "free_reduced_lunch_group_name", "special_education",
+        "min_math_unit_score", "avg_math_unit_score", "max_math_unit_score",
+        "std_math_unit_score", "math_unit_n_1_ace", "math_unit_n_1_mastery",
+        "math_unit_n_1_nomastery", "n_software_call", "n_hardware_call", "n_material_call",
+        "avg_lesson_ontrack_status1", "std_lesson_ontrack_status1",
+        "avg_lesson_ontrack_status2", "std_lesson_ontrack_status2", "num_active_con",
+        "days_reg_recvd_school_start", "days_enroll_apv_school_start", "n_activities_todo",
+        "n_activities_done", "avg_ela_course_grade", "avg_math_course_grade",
+        "avg_science_course_grade", "extracted_at"]))
+
+RETENTION_MISSING_BY_YEAR_SQL = " UNION ALL ".join(
+    f"SELECT label_school_year, '{c}' AS \"column\", count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {_nan_sql(c)})::BIGINT AS n_missing, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {_nan_sql(c)}) / count(*) "
+    f"AS missing_share FROM student_years GROUP BY label_school_year"
+    for c in RETENTION_INPUTS)
+
+RETENTION_SCORE_TABLE_SQL = f"""
+WITH e AS (SELECT * FROM student_years WHERE retained_completed_sy IN {_ACCEPTED_SQL}),
+m AS (SELECT {', '.join(f'avg({c}) FILTER (WHERE NOT {_nan_sql(c)}) AS m_{c}'
+                        for c in RETENTION_LINEAR_FEATURES)} FROM e),
+x AS (SELECT studentid, label_school_year, extracted_at, {_FLAG_SQL} AS label,
+             {CHECK_INTERCEPT}e0 {''.join(
+                 f" + ({w:.10e}) * CASE WHEN {c} IS NULL OR {_nan_sql(c)} THEN m_{c} ELSE {c} END"
+                 for w, c in zip(CHECK_WEIGHTS, RETENTION_LINEAR_FEATURES))} AS margin
+      FROM e, m)
+SELECT studentid, label_school_year, extracted_at, label, margin,
+       1 / (1 + exp(-margin)) AS probability,
+       CASE WHEN 1 / (1 + exp(-margin)) > 0.5 THEN 1e0 ELSE 0e0 END AS prediction
+FROM x
+"""
+
+RETENTION_CONFUSION_COUNTS_SQL = f"""
+SELECT split,
+       count(*) FILTER (WHERE prediction = 1 AND label = 1)::BIGINT AS tp,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0)::BIGINT AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 0)::BIGINT AS tn,
+       count(*) FILTER (WHERE prediction = 0 AND label = 1)::BIGINT AS fn,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM (SELECT *, CASE WHEN {_u_sql(11, 'studentid')} < 0.7 THEN 'train' ELSE 'test' END AS split
+      FROM ({RETENTION_SCORE_TABLE_SQL}))
+GROUP BY split
+"""
+
+RETENTION_LATEST_CLASS_COUNTS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studentid, label_school_year
+                                             ORDER BY extracted_at DESC) AS rn
+                 FROM student_years) WHERE rn = 1)
+SELECT label_school_year, flag, count(*)::BIGINT AS n_students,
+       count(*) / sum(count(*)) OVER (PARTITION BY label_school_year) AS share
+FROM (SELECT label_school_year, {_FLAG_SQL} AS flag FROM latest
+      WHERE retained_completed_sy IN {_ACCEPTED_SQL})
+GROUP BY label_school_year, flag
+"""
+
+RETENTION_CONFLICTING_EXTRACTS_SQL = """
+WITH per_extract AS (
+  SELECT studentid, label_school_year, extracted_at, any_value(retained_completed_sy) AS outcome
+  FROM student_years GROUP BY studentid, label_school_year, extracted_at),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY studentid, label_school_year
+                               ORDER BY extracted_at DESC) AS rn FROM per_extract)
+SELECT studentid, label_school_year, count(*)::BIGINT AS n_extracts,
+       count(DISTINCT outcome)::BIGINT AS n_outcomes,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+       max(CASE WHEN rn = 1 THEN outcome END) AS last_outcome
+FROM ranked GROUP BY studentid, label_school_year HAVING count(*) >= 2
+"""

@@ -191,3 +191,52 @@ def survival_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     result = spark.createDataFrame(result.collect(), result.schema)
     rows.unpersist()
     return result
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what some jobs return, over a view per table.
+
+SURVIVAL_COMPLETE_CASES_SQL = """
+SELECT PassengerId, Survived, Pclass, Sex, Age, SibSp, Parch, Fare
+FROM passengers WHERE Age IS NOT NULL
+"""
+
+SURVIVAL_CLASS_COUNTS_SQL = """
+SELECT Survived, count(*)::BIGINT AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM passengers GROUP BY Survived
+"""
+
+SURVIVAL_KEYED_SPLIT_SQL = """
+SELECT PassengerId, Survived, u, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT *, ('0x' || substr(md5('1:' || PassengerId::VARCHAR), 1, 8))::BIGINT
+                / 4294967296e0 AS u
+      FROM passengers WHERE Age IS NOT NULL)
+"""
+
+SURVIVAL_NON_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {i}::INT AS position, '{c}' AS \"column\", count({c})::BIGINT AS count "
+    f"FROM passengers WHERE Age IS NOT NULL"
+    for i, c in enumerate(["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare"]))
+
+SURVIVAL_FEATURE_AUC_SQL = """
+WITH long AS (
+  SELECT "column", score, Survived FROM (
+    SELECT Survived, 'Pclass' AS "column", Pclass::DOUBLE AS score FROM passengers
+    UNION ALL SELECT Survived, 'Age', Age FROM passengers
+    UNION ALL SELECT Survived, 'SibSp', SibSp::DOUBLE FROM passengers
+    UNION ALL SELECT Survived, 'Parch', Parch::DOUBLE FROM passengers
+    UNION ALL SELECT Survived, 'Fare', Fare FROM passengers)
+  WHERE score IS NOT NULL AND lower(score::VARCHAR) <> 'nan'),
+counts AS (
+  SELECT "column", score, count(*) FILTER (WHERE Survived = 1) AS p,
+         count(*) FILTER (WHERE Survived <> 1) AS n
+  FROM long GROUP BY "column", score),
+cum AS (
+  SELECT *, sum(n) OVER (PARTITION BY "column" ORDER BY score
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cn
+  FROM counts)
+SELECT "column", sum(p + n)::BIGINT AS n_rows, sum(p)::BIGINT AS n_positive,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0
+            THEN sum(p * (cn - n / 2e0)) / (sum(p)::DOUBLE * sum(n)) END AS auc
+FROM cum GROUP BY "column"
+"""
