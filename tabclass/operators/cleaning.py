@@ -80,7 +80,7 @@ def fit_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Means of the present, non-NaN values of each column, in one pass."""
     if not cols:
         return {}
-    row = df.agg(*mean_aggregates(df, cols)).first()
+    row = df.agg(*mean_aggregates(df, cols)).collect()[0]
     return {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
@@ -128,7 +128,7 @@ def drop_matching_first(df: DataFrame, col: str, order_by: Sequence[str]) -> Dat
     drops all null rows.
     """
     key = F.struct(*[F.col(c) for c in order_by])
-    first = df.agg(F.min_by(F.col(col), key).alias("v"), F.count(F.lit(1)).alias("n")).first()
+    first = df.agg(F.min_by(F.col(col), key).alias("v"), F.count(F.lit(1)).alias("n")).collect()[0]
     if first["n"] == 0:
         return df
     return df.filter(~F.col(col).eqNullSafe(F.lit(first["v"])))

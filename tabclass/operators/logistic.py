@@ -76,13 +76,17 @@ class _Standardizer:
     mean: np.ndarray
     std: np.ndarray
     active: np.ndarray  # indexes of features with positive spread
+    label_mean: float = 0.0
 
 
-def _standardizer(design: DataFrame, feature_cols: Sequence[str]) -> _Standardizer:
+def _standardizer(design: DataFrame, feature_cols: Sequence[str],
+                  label_col: str | None = None) -> _Standardizer:
     aggs = [F.count(F.lit(1)).alias("n")]
+    if label_col:
+        aggs.append(F.avg(F.col(label_col)).alias("ybar"))
     for i, c in enumerate(feature_cols):
         aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_samp(F.col(c)).alias(f"s{i}")]
-    row = design.agg(*aggs).first()
+    row = design.agg(*aggs).collect()[0]
     n = int(row["n"])
     if n == 0:
         raise ValueError("cannot fit a model on an empty table")
@@ -90,7 +94,8 @@ def _standardizer(design: DataFrame, feature_cols: Sequence[str]) -> _Standardiz
     std = np.array([row[f"s{i}"] if row[f"s{i}"] is not None else 0.0
                     for i in range(len(feature_cols))], dtype=float)
     active = np.where(np.isfinite(std) & (std > 0))[0]
-    return _Standardizer(n, mean, std, active)
+    ybar = float(row["ybar"]) if label_col and row["ybar"] is not None else 0.0
+    return _Standardizer(n, mean, std, active, ybar)
 
 
 def _partial_stats(design: DataFrame, feature_cols: Sequence[str], label_col: str,
@@ -196,8 +201,33 @@ def _solve_active_set(g, h, theta, v, lam1, lam2):
     return cand
 
 
-def _newton_directions(g, h, theta, lam1, lam2, sweeps: int = 500):
-    """Minimise g.(v-t) + (v-t)'H(v-t)/2 + pen(v) for every setting; return v - t."""
+def _newton_directions(g, h, theta, lam1, lam2, sweeps: int = 300, tol: float = 1e-10):
+    """Minimise g.(v-t) + (v-t)'H(v-t)/2 + pen(v) for every setting; return v - t.
+
+    Settings whose support (non-zero weights) has settled are solved exactly
+    on it first; the rest run vectorised coordinate descent, refined by the
+    same exact solve.
+    """
+    k_count, dim = theta.shape
+    settled = np.zeros(k_count, dtype=bool)
+    exact = theta.copy()
+    for k in range(k_count):
+        if np.any(theta[k, 1:] != 0.0):
+            start = theta[k].copy()
+            cand = _solve_active_set(g[k], h[k], theta[k], start, lam1[k], lam2[k])
+            if cand is not start:
+                exact[k] = cand
+                settled[k] = True
+    if settled.all():
+        return exact - theta
+    todo = np.where(~settled)[0]
+    v_rest = _coordinate_descent(g[todo], h[todo], theta[todo], lam1[todo], lam2[todo],
+                                 sweeps, tol)
+    exact[todo] = v_rest
+    return exact - theta
+
+
+def _coordinate_descent(g, h, theta, lam1, lam2, sweeps: int, tol: float):
     k_count, dim = theta.shape
     v = theta.copy()
     r = g.copy()
@@ -218,11 +248,11 @@ def _newton_directions(g, h, theta, lam1, lam2, sweeps: int = 500):
                 r += h[:, :, j] * d[:, None]
                 v[:, j] = new
                 biggest = max(biggest, float(np.max(np.abs(d))))
-        if biggest < 1e-13:
+        if biggest < tol:
             break
     for k in range(k_count):
         v[k] = _solve_active_set(g[k], h[k], theta[k], v[k], lam1[k], lam2[k])
-    return v - theta
+    return v
 
 
 @dataclass
@@ -249,12 +279,12 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        std = _standardizer(data, feature_cols)
+        std = _standardizer(data, feature_cols, label_col)
         k_all = len(settings)
         dim = 1 + len(std.active)
         lam1 = np.array([r * a for r, a in settings], dtype=float)
         lam2 = np.array([r * (1.0 - a) for r, a in settings], dtype=float)
-        ybar = data.agg(F.avg(F.col(label_col))).first()[0]
+        ybar = std.label_mean
         theta = np.zeros((k_all, dim))
         if 0.0 < ybar < 1.0:
             theta[:, 0] = np.log(ybar / (1.0 - ybar))
@@ -274,11 +304,13 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
             passes += 1
             loss, g, h = _unpack(stats, dim, std.n)
             f_trial = loss + _penalty(trial[pending], lam1[pending], lam2[pending])
+            # A little slack absorbs rounding in the summed loss near the optimum.
+            slack = 1e-13 * np.maximum(1.0, np.abs(obj[pending])) if not first else 0.0
             accept = np.ones(len(pending), dtype=bool) if first else (
-                f_trial <= obj[pending] + 1e-4 * step[pending] * decrease[pending] + 1e-15)
+                f_trial <= obj[pending] + 1e-4 * step[pending] * decrease[pending] + slack)
             first = False
             for i, k in enumerate(pending):
-                if accept[i] or step[k] < 1e-10:
+                if accept[i] or step[k] < 1e-6:
                     theta[k] = trial[k]
                     obj[k] = f_trial[i]
                     grad[k] = g[i]
@@ -296,8 +328,8 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
                 decrease[fresh] = (np.einsum("kd,kd->k", grad[fresh], d)
                                    + new_pen - _penalty(theta[fresh], lam1[fresh], lam2[fresh]))
                 scale = np.maximum(1.0, np.abs(theta[fresh]).max(axis=1))
-                small = ((np.abs(d).max(axis=1) <= tol * scale)
-                         | (decrease[fresh] > -1e-20))
+                tiny_gain = -decrease[fresh] <= 1e-15 * np.maximum(1.0, np.abs(obj[fresh]))
+                small = (np.abs(d).max(axis=1) <= tol * scale) | tiny_gain
                 for k, is_small in zip(fresh, small):
                     if is_small:
                         theta[k] = theta[k] + direction[k]

@@ -107,7 +107,7 @@ def roc_points(scored: DataFrame, label: str, score: str) -> DataFrame:
                          F.lit(0).alias("__g")).filter(
         F.col("score").isNotNull() & ~F.isnan("score"))
     counts = score_counts(long, ["__g"]).withColumn("one", F.lit(1).cast("bigint"))
-    totals = counts.agg(F.sum("p").alias("P"), F.sum("n").alias("N")).first()
+    totals = counts.agg(F.sum("p").alias("P"), F.sum("n").alias("N")).collect()[0]
     pos, neg = totals["P"] or 0, totals["N"] or 0
     summed = running_sums(counts, ["__g"], F.col("score").desc(), ["p", "n", "one"])
     points = summed.select(
@@ -139,7 +139,7 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
         v = present_value(F.col(c), df.schema[c].dataType).cast("double")
         aggs.append(F.approx_count_distinct(v, 0.05).alias(f"d{i}"))
         aggs.append(F.percentile_approx(v, probs, 10000).alias(f"q{i}"))
-    stats = df.agg(*aggs).first()
+    stats = df.agg(*aggs).collect()[0]
     splits_by_col: dict[str, list[float] | None] = {}
     for i, c in enumerate(cols):
         distinct = stats[f"d{i}"] or 0

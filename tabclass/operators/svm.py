@@ -38,6 +38,22 @@ class SvmConfig:
     tol: float = 0.001
 
 
+def _double_literal(value: float) -> str:
+    """Exact SQL text of a double (shortest round-trip decimal)."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _subgradient_sums(weights: np.ndarray) -> list[str]:
+    """SQL of the per-feature subgradient sums at ``weights`` over columns x0.. and z.
+
+    Built as text so that each iteration costs one parse on the JVM side
+    rather than hundreds of small expression-building calls.
+    """
+    margin = " + ".join(f"{_double_literal(w)} * x{j}" for j, w in enumerate(weights))
+    active = f"z * ({margin}) < 1.0"
+    return [f"sum(CASE WHEN {active} THEN -z * x{j} ELSE 0.0D END)" for j in range(len(weights))]
+
+
 def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
              configs: Sequence[SvmConfig], names: Sequence[str] | None = None,
              persist: bool = True) -> list[LinearModel]:
@@ -53,22 +69,15 @@ def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
         done = [False] * len(configs)
         steps = [0] * len(configs)
         max_iter = max((c.iterations for c in configs), default=0)
-        z = F.col("z")
-        xs = [F.col(f"x{j}") for j in range(d)]
         for t in range(1, max_iter + 1):
             live = [m for m, c in enumerate(configs) if not done[m] and t <= c.iterations]
             if not live:
                 break
             aggs = [F.count(F.lit(1)).alias("n")]
             for m in live:
-                margin = F.lit(0.0)
-                for j in range(d):
-                    margin = margin + F.lit(float(weights[m][j])) * xs[j]
-                active = z * margin < F.lit(1.0)
-                for j in range(d):
-                    aggs.append(F.sum(F.when(active, -z * xs[j]).otherwise(F.lit(0.0)))
-                                .alias(f"g{m}_{j}"))
-            row = data.agg(*aggs).first()
+                aggs += [F.expr(text).alias(f"g{m}_{j}")
+                         for j, text in enumerate(_subgradient_sums(weights[m]))]
+            row = data.agg(*aggs).collect()[0]
             n = row["n"]
             if not n:
                 raise ValueError("cannot train an SVM on an empty table")

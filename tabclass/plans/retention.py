@@ -619,7 +619,7 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
     rows.unpersist()
     model = result.refit
     latest = latest_extracts(spark, folder)
-    newest = student_years(spark, folder).agg(F.max("label_school_start_cal_year")).first()[0]
+    newest = student_years(spark, folder).agg(F.max("label_school_start_cal_year")).collect()[0][0]
     current = latest.filter(F.col("label_school_start_cal_year") == F.lit(newest))
     complete = reduce(lambda a, b: a & b, [~is_missing(F.col(c), current.schema[c].dataType)
                                            for c in RETENTION_INPUTS])

@@ -51,7 +51,7 @@ class VersionedTable:
             return None
         if below is not None:
             log = log.filter(F.col("version") < below)
-        return log.agg(F.max("version")).first()[0]
+        return log.agg(F.max("version")).collect()[0][0]
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
