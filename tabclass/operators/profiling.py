@@ -22,17 +22,22 @@ from tabclass.functions.expressions import (
 )
 
 
-def _stat_fields(df: DataFrame, c: str, i: int) -> list[Column]:
-    dtype = df.schema[c].dataType
-    x = F.col(c)
-    aggs = [F.count(x).alias(f"c{i}")]
-    if is_numeric_type(dtype):
-        d = x.cast("double")
-        aggs += [F.avg(d).alias(f"a{i}"), F.stddev_samp(d).alias(f"s{i}"),
-                 F.min(d).alias(f"lo{i}"), F.max(d).alias(f"hi{i}")]
-    elif isinstance(dtype, T.StringType):
-        aggs += [F.min(x).alias(f"lt{i}"), F.max(x).alias(f"ht{i}")]
-    return aggs
+def _numeric_long(df: DataFrame, cols: Sequence[str], positions: Sequence[int]) -> Column:
+    """One (p, d) struct per numeric column: its position and value as double."""
+    return F.inline(F.array(*[F.struct(F.lit(p).alias("p"), F.col(c).cast("double").alias("d"))
+                              for p, c in zip(positions, cols)]))
+
+
+def _numeric_stats() -> list[Column]:
+    return [F.count("d").cast("bigint").alias("count"), F.avg("d").alias("mean"),
+            F.stddev_samp("d").alias("stddev"), F.min("d").alias("min"), F.max("d").alias("max")]
+
+
+def _named_positions(spark, cols: Sequence[str]) -> DataFrame:
+    names = F.array(*[F.lit(c) for c in cols])
+    return spark.range(len(cols)).select(
+        F.col("id").cast("int").alias("position"),
+        F.element_at(names, F.col("id").cast("int") + 1).alias("column"))
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -43,29 +48,48 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     get mean, sample standard deviation (null below two values), min and max
     as doubles; a NaN makes max, mean and stddev NaN. String columns get
     ``min_text`` and ``max_text`` by code point order. Other types get counts only.
+
+    Numeric columns are unpivoted to (position, value) and hash-aggregated per
+    position, which keeps generated code small however wide the table; string
+    and other columns, whose extremes need variable-width buffers, get one
+    ungrouped aggregate. The two scans read disjoint columns of a columnar
+    file, so together they read each column once.
     """
     cols = list(cols) if cols is not None else df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += _stat_fields(df, c, i)
-    wide = df.agg(*aggs)
+    spark = df.sparkSession
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
-    values = []
-    for i, c in enumerate(cols):
-        dtype = df.schema[c].dataType
-        if is_numeric_type(dtype):
-            vals = [F.col(f"c{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-                    F.col(f"hi{i}"), null_s, null_s]
-        elif isinstance(dtype, T.StringType):
-            vals = [F.col(f"c{i}"), null_d, null_d, null_d, null_d,
-                    F.col(f"lt{i}"), F.col(f"ht{i}")]
-        else:
-            vals = [F.col(f"c{i}"), null_d, null_d, null_d, null_d, null_s, null_s]
-        values.append(vals)
-    fields = ["count", "mean", "stddev", "min", "max", "min_text", "max_text"]
-    return wide.select(unpivot_rows(cols, values, fields)).select(
-        F.col("position").cast("int"), "column", F.col("count").cast("bigint"),
+    numeric = [(i, c) for i, c in enumerate(cols) if is_numeric_type(df.schema[c].dataType)]
+    others = [(i, c) for i, c in enumerate(cols) if not is_numeric_type(df.schema[c].dataType)]
+    parts = []
+    if numeric:
+        stats = (df.select(_numeric_long(df, [c for _, c in numeric], [i for i, _ in numeric]))
+                 .groupBy(F.col("p").alias("position")).agg(*_numeric_stats()))
+        parts.append(stats.select("position", "count", "mean", "stddev", "min", "max",
+                                  null_s.alias("min_text"), null_s.alias("max_text")))
+    if others:
+        aggs = []
+        structs = []
+        for i, c in others:
+            x = F.col(c)
+            is_text = isinstance(df.schema[c].dataType, T.StringType)
+            aggs.append(F.count(x).alias(f"c{i}"))
+            if is_text:
+                aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+            structs.append(F.struct(
+                F.lit(i).alias("position"), F.col(f"c{i}").cast("bigint").alias("count"),
+                null_d.alias("mean"), null_d.alias("stddev"), null_d.alias("min"),
+                null_d.alias("max"),
+                (F.col(f"lo{i}") if is_text else null_s).alias("min_text"),
+                (F.col(f"hi{i}") if is_text else null_s).alias("max_text")))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    stats = parts[0]
+    for extra in parts[1:]:
+        stats = stats.unionByName(extra)
+    # Every column gets a row, with null statistics when the table is empty.
+    out = _named_positions(spark, cols).join(stats, "position", "left")
+    return out.select(
+        "position", "column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "stddev", "min", "max", "min_text", "max_text")
 
 
@@ -75,18 +99,12 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def grouped_numeric_profile(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
-    """Numeric profile per value of ``group``: one aggregate, grouped, then unpivoted."""
-    aggs = []
-    for i, c in enumerate(cols):
-        d = F.col(c).cast("double")
-        aggs += [F.count(F.col(c)).alias(f"c{i}"), F.avg(d).alias(f"a{i}"),
-                 F.stddev_samp(d).alias(f"s{i}"), F.min(d).alias(f"lo{i}"),
-                 F.max(d).alias(f"hi{i}")]
-    wide = df.groupBy(group).agg(*aggs)
-    values = [[F.col(f"c{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")]
-              for i in range(len(cols))]
-    return wide.select(F.col(group), unpivot_rows(list(cols), values,
-                                                  ["count", "mean", "stddev", "min", "max"]))
+    """Numeric profile per value of ``group``, unpivoted then hash-aggregated in one pass."""
+    names = F.array(*[F.lit(c) for c in cols])
+    stats = (df.select(F.col(group), _numeric_long(df, cols, list(range(len(cols)))))
+             .groupBy(F.col(group), F.col("p")).agg(*_numeric_stats()))
+    return stats.select(F.col(group), F.element_at(names, F.col("p") + 1).alias("column"),
+                        "count", "mean", "stddev", "min", "max")
 
 
 def non_null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -135,27 +135,34 @@ def infer_types(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Considers non-dropped lines with the right number of well-formed fields.
     A column's type is the first of int, bigint, double and string accepting
     every non-empty field (``NA`` is text); a column without any non-empty
-    field is string. Also counts empty fields. One aggregate over all lines.
+    field is string. Also counts empty fields.
+
+    Fields are exploded to (position, text) and counted per position, so the
+    aggregate stays small whatever the number of columns, and partial
+    aggregation keeps the shuffle to one row per column per task.
     """
     spec = [(c, "string") for c in columns]
     classified = classify_lines(lines, spec)
     usable = classified.filter((F.col("status") != "dropped") & F.col("__ok")
                                & (F.size("fields") == len(columns)))
-    aggs = []
-    for i, _ in enumerate(columns):
-        v = F.get(F.col("fields"), i)
-        present = v != ""
-        aggs += [F.count_if(~present).alias(f"e{i}"), F.count_if(present).alias(f"p{i}")]
-        for t in ("int", "bigint", "double"):
-            aggs.append(F.count_if(present & ~fits(v, t)).alias(f"{t}{i}"))
-    row_frame = usable.agg(*aggs)
-    structs = []
-    for i, name in enumerate(columns):
-        kind = (F.when(F.col(f"p{i}") == 0, F.lit("string"))
-                .when(F.col(f"int{i}") == 0, F.lit("int"))
-                .when(F.col(f"bigint{i}") == 0, F.lit("bigint"))
-                .when(F.col(f"double{i}") == 0, F.lit("double"))
-                .otherwise(F.lit("string")))
-        structs.append(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column"),
-                                kind.alias("type"), F.col(f"e{i}").cast("bigint").alias("n_empty")))
-    return row_frame.select(F.inline(F.array(*structs)))
+    fields = usable.select(F.posexplode("fields").alias("position", "v"))
+    v = F.col("v")
+    present = v != ""
+    counts = fields.groupBy("position").agg(
+        F.count_if(~present).alias("n_empty"),
+        F.count_if(present).alias("n_present"),
+        *[F.count_if(present & ~fits(v, t)).alias(f"bad_{t}") for t in ("int", "bigint", "double")])
+    kind = (F.when(F.col("n_present") == 0, F.lit("string"))
+            .when(F.col("bad_int") == 0, F.lit("int"))
+            .when(F.col("bad_bigint") == 0, F.lit("bigint"))
+            .when(F.col("bad_double") == 0, F.lit("double"))
+            .otherwise(F.lit("string")))
+    names = F.array(*[F.lit(c) for c in columns])
+    spark = lines.sparkSession
+    positions = spark.range(len(columns)).select(F.col("id").cast("int").alias("position"))
+    # Every column gets a row, even when no line had the right number of fields.
+    return (positions.join(counts, "position", "left")
+            .select(F.col("position").cast("int"), F.element_at(names, F.col("position") + 1)
+                    .alias("column"),
+                    F.coalesce(kind, F.lit("string")).alias("type"),
+                    F.coalesce(F.col("n_empty"), F.lit(0)).cast("bigint").alias("n_empty")))
