@@ -46,7 +46,7 @@ from tabclass.plans.specs import (
     RETENTION_ROW_ID,
     RETENTION_YEAR_NUMERIC,
 )
-from tabclass.session import table_path
+from tabclass.session import reliable_checkpoint, table_path
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -154,9 +154,16 @@ def retention_impute_train_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_imputed_rejoin(spark: SparkSession, folder: str) -> DataFrame:
-    """Imputed columns rebuilt as one-column frames inner-joined on the row key."""
-    distinct = eligible_rows(spark, folder).dropDuplicates(RETENTION_ROW_ID)
-    imputed = cleaning.impute_mean(distinct, RETENTION_IMPUTED)
+    """Imputed columns rebuilt as one-column frames inner-joined on the row key.
+
+    Repeats are collapsed once (a hash aggregate on the key) and the imputed
+    rows are checkpointed; the checkpoint keeps their hash partitioning on the
+    key, so the twelve frames join without another scan or shuffle.
+    """
+    distinct = (eligible_rows(spark, folder)
+                .select(*RETENTION_ROW_ID, "flag", *RETENTION_IMPUTED)
+                .dropDuplicates(RETENTION_ROW_ID))
+    imputed = reliable_checkpoint(cleaning.impute_mean(distinct, RETENTION_IMPUTED))
     frames = [imputed.select(*RETENTION_ROW_ID, "flag")]
     frames += [imputed.select(*RETENTION_ROW_ID, c) for c in RETENTION_IMPUTED]
     return cleaning.join_on_key(frames, RETENTION_ROW_ID)
@@ -309,12 +316,15 @@ def retention_latest_extracts(spark: SparkSession, folder: str,
                               out_path: str | None = None) -> DataFrame:
     """Write the latest extract per (student, school year) as a table and read it back.
 
-    The table is partitioned by the label year's start, so jobs on one year
-    read only that year. A rerun overwrites it.
+    The table is partitioned on disk by the label year's start, so jobs on one
+    year read only that year. Rows keep the aggregate's hash partitioning on
+    the key (no extra shuffle, and no year funnelled into one task) and are
+    sorted within each task by year and student, so files are written one
+    year at a time and carry tight student ranges. A rerun overwrites it.
     """
     path = out_path or table_path(spark, "retention_latest_extracts")
     latest = latest_extracts(spark, folder)
-    (latest.repartition("label_school_start_cal_year")
+    (latest.sortWithinPartitions("label_school_start_cal_year", "studentid")
      .write.mode("overwrite").partitionBy("label_school_start_cal_year").parquet(path))
     return spark.read.parquet(path).select(*latest.columns)
 
@@ -618,9 +628,14 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
     rows, result = tuned_search(spark, folder)
     rows.unpersist()
     model = result.refit
-    latest = latest_extracts(spark, folder)
-    newest = student_years(spark, folder).agg(F.max("label_school_start_cal_year")).collect()[0][0]
-    current = latest.filter(F.col("label_school_start_cal_year") == F.lit(newest))
+    raw = student_years(spark, folder)
+    newest = raw.agg(F.max("label_school_start_cal_year")).collect()[0][0]
+    # The start year is fixed by the label year, which is part of the key, so
+    # filtering before the de-duplication keeps the same rows and lets the
+    # filter reach the Parquet scan.
+    current = dedup.latest_per_key(
+        raw.filter(F.col("label_school_start_cal_year") == F.lit(newest)),
+        RETENTION_KEY, "extracted_at")
     complete = reduce(lambda a, b: a & b, [~is_missing(F.col(c), current.schema[c].dataType)
                                            for c in RETENTION_INPUTS])
     prob = F.when(complete, model.probability())
