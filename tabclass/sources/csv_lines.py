@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
-# Applied to "," + line: the whole text must be a sequence of comma-led fields.
-_LINE_PATTERN = f"^(?:,{_FIELD})+$"
 _FIELD_PATTERN = f",({_FIELD})"
 _INT_PATTERN = "^-?[0-9]+$"
 _DOUBLE_PATTERN = r"^(?:-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)$"
@@ -43,10 +41,15 @@ def clean_text(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> tuple[Column, Column]:
-    """(well_formed, fields): whether the quoting is valid, and unquoted fields."""
+    """(well_formed, fields): whether the quoting is valid, and unquoted fields.
+
+    Every match starts at a comma, so the matches cover the whole line --
+    the line is well formed -- exactly when joining them with commas gives
+    the line back; one regular-expression pass serves both.
+    """
     led = F.concat(F.lit(","), text)
-    well_formed = led.rlike(_LINE_PATTERN)
     raw = F.regexp_extract_all(led, F.lit(_FIELD_PATTERN), 1)
+    well_formed = F.array_join(raw, ",") == text
     fields = F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
@@ -78,36 +81,49 @@ def typed_value(v: Column, dtype: str) -> Column:
     return F.when(~is_null_text(v), v.try_cast(dtype))
 
 
+def _field_ok(v: Column, t: Column) -> Column:
+    """Whether field text ``v`` is null text or a valid value of type name ``t``."""
+    return (is_null_text(v) | (t == "string")
+            | ((t == "int") & fits(v, "int"))
+            | ((t == "bigint") & fits(v, "bigint"))
+            | ((t == "double") & fits(v, "double")))
+
+
 def classify_lines(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Tag every line: ``status`` is 'dropped', 'accepted' or 'rejected'.
 
     Adds ``fields`` (array of unquoted texts), ``reason`` and ``bad_column``.
+    The fields are split once per line and checked against their types with
+    one ``zip_with`` over the array, so the work per line is a handful of
+    expressions whatever the number of columns.
     """
     header = ",".join(name for name, _ in columns)
+    names = F.array(*[F.lit(name) for name, _ in columns])
+    types = F.array(*[F.lit(dtype) for _, dtype in columns])
     text = clean_text(F.col("line"))
     staged = lines.select("file_name", "line_no", "line", text.alias("__text"))
     well_formed, fields = split_fields(F.col("__text"))
     staged = staged.select("*", well_formed.alias("__ok"), fields.alias("fields"))
-    dropped = (F.col("line_no") == 1) | (F.col("__text") == header) | (F.col("__text") == "")
-    counted = F.col("__ok") & (F.size("fields") == len(columns))
-    bad = None
-    for i, (name, dtype) in enumerate(columns):
-        if dtype == "string":
-            continue
-        v = F.get(F.col("fields"), i)
-        cond = ~(is_null_text(v) | fits(v, dtype))
-        bad = F.when(cond, F.lit(name)) if bad is None else bad.when(cond, F.lit(name))
-    bad_column = F.when(counted, bad) if bad is not None else F.lit(None).cast("string")
+    staged = staged.select(
+        "*",
+        ((F.col("line_no") == 1) | (F.col("__text") == header) | (F.col("__text") == ""))
+        .alias("__dropped"),
+        (F.col("__ok") & (F.size("fields") == len(columns))).alias("__counted"))
+    staged = staged.select(
+        "*", F.when(F.col("__counted"), F.array_position(F.zip_with("fields", types, _field_ok),
+                                                         False)).alias("__bad"))
+    dropped, counted = F.col("__dropped"), F.col("__counted")
+    has_bad = counted & (F.col("__bad") > 0)
     status = (F.when(dropped, F.lit("dropped"))
-              .when(~counted, F.lit("rejected"))
-              .when(bad_column.isNotNull(), F.lit("rejected"))
+              .when(~counted | has_bad, F.lit("rejected"))
               .otherwise(F.lit("accepted")))
     reason = (F.when(dropped, F.lit(None).cast("string"))
               .when(~counted, F.lit("field_count"))
-              .when(bad_column.isNotNull(), F.lit("bad_value")))
+              .when(has_bad, F.lit("bad_value")))
+    bad_column = F.when(~dropped & has_bad, F.element_at(names, F.col("__bad").cast("int")))
     return staged.select("file_name", "line_no", "line", "fields", "__ok",
                          status.alias("status"), reason.alias("reason"),
-                         F.when(~dropped, bad_column).alias("bad_column"))
+                         bad_column.alias("bad_column"))
 
 
 def accepted_rows(classified: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
