@@ -25,18 +25,27 @@ class OneHotCodes:
     """
 
     maxima: dict[str, int]
+    handle_invalid: str = "keep"
 
     def width(self, col: str) -> int:
         return self.maxima[col] + 1
 
+    def _checked(self, col: str) -> Column:
+        """The code, or an error for a code above the fitted range when not keeping."""
+        c = F.col(col)
+        if self.handle_invalid == "keep":
+            return c
+        return F.when(c > F.lit(self.maxima[col]), F.raise_error(
+            F.concat(F.lit(f"unseen code in {col}: "), c.cast("string")))).otherwise(c)
+
     def slot(self, col: str) -> Column:
         """Index of the slot set to 1, or null when every slot is 0."""
-        c = F.col(col)
+        c = self._checked(col)
         return F.when((c >= 0) & (c <= F.lit(self.maxima[col])), c.cast("int"))
 
     def slot_columns(self, col: str) -> list[Column]:
         """The indicator slots of ``col`` as double columns."""
-        c = F.col(col)
+        c = self._checked(col)
         return [F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
                 for v in range(self.width(col))]
 
@@ -44,8 +53,12 @@ class OneHotCodes:
         return [f"{col}_{v}" for v in range(self.width(col))]
 
 
-def fit_one_hot(df: DataFrame, cols: Sequence[str]) -> OneHotCodes:
-    """Fit a one-hot encoder: the greatest code of each column, in one aggregate."""
+def fit_one_hot(df: DataFrame, cols: Sequence[str], handle_invalid: str = "keep") -> OneHotCodes:
+    """Fit a one-hot encoder: the greatest code of each column, in one aggregate.
+
+    ``handle_invalid='keep'`` encodes a code above the fitted maximum as all
+    zeros; ``'error'`` fails the query on it.
+    """
     row = df.agg(*[F.max(F.col(c)).alias(f"m{i}") for i, c in enumerate(cols)],
                  *[F.min(F.col(c)).alias(f"l{i}") for i, c in enumerate(cols)]).first()
     maxima = {}
@@ -56,7 +69,7 @@ def fit_one_hot(df: DataFrame, cols: Sequence[str]) -> OneHotCodes:
         if lo < 0:
             raise ValueError(f"one-hot column {c} holds a negative code")
         maxima[c] = int(hi)
-    return OneHotCodes(maxima)
+    return OneHotCodes(maxima, handle_invalid)
 
 
 @dataclass
@@ -69,6 +82,7 @@ class StringIndex:
 
     labels: dict[str, list[str]]
     counts: dict[str, list[int]] = field(default_factory=dict)
+    handle_invalid: str = "keep"
 
     def index(self, col: str) -> Column:
         values = self.labels[col]
@@ -77,7 +91,12 @@ class StringIndex:
             return F.lit(0.0)
         mapping = F.create_map(*[x for i, v in enumerate(values)
                                  for x in (F.lit(v), F.lit(float(i)))])
-        return F.coalesce(F.element_at(mapping, c.cast("string")), F.lit(float(len(values))))
+        found = F.element_at(mapping, c.cast("string"))
+        if self.handle_invalid == "keep":
+            return F.coalesce(found, F.lit(float(len(values))))
+        return F.coalesce(found, F.raise_error(
+            F.concat(F.lit(f"unseen value in {col}: "), F.coalesce(c.cast("string"), F.lit("null")))
+        ).cast("double"))
 
 
 def frequency_table(df: DataFrame, col: str) -> DataFrame:
@@ -94,15 +113,19 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("double").alias("index"))
 
 
-def fit_string_index(df: DataFrame, cols: Sequence[str]) -> StringIndex:
-    """Fit a frequency index for each column; null values are not indexed."""
+def fit_string_index(df: DataFrame, cols: Sequence[str], handle_invalid: str = "keep") -> StringIndex:
+    """Fit a frequency index for each column; null values are not indexed.
+
+    ``handle_invalid='keep'`` maps an unseen value to the number of fitted
+    values; ``'error'`` fails the query on it. Booleans are indexed as text.
+    """
     labels, counts = {}, {}
     for c in cols:
         rows = (frequency_table(df.filter(F.col(c).isNotNull()), c)
                 .orderBy("index").collect())
         labels[c] = [r["value"] for r in rows]
         counts[c] = [r["n_rows"] for r in rows]
-    return StringIndex(labels, counts)
+    return StringIndex(labels, counts, handle_invalid)
 
 
 @dataclass

@@ -84,6 +84,13 @@ def fit_encoded(train: DataFrame, one_hot: Sequence[str], indexed: Sequence[str]
     return EncodedModel(model, codes, index, layout)
 
 
+def fit_pipeline(train: DataFrame, one_hot: Sequence[str], indexed: Sequence[str],
+                 numeric: Sequence[str], label: str, reg: float = 0.0,
+                 l1_ratio: float = 0.0) -> EncodedModel:
+    """Fit encoders, assembly and the classifier as one unit on ``train``."""
+    return fit_encoded(train, one_hot, indexed, numeric, label, reg, l1_ratio)
+
+
 def grid(reg_values: Sequence[float], ratio_values: Sequence[float]) -> list[tuple[float, float]]:
     """All (regParam, elasticNetParam) pairs, regParam outermost."""
     return [(r, a) for r in reg_values for a in ratio_values]

@@ -210,3 +210,30 @@ def test_majority_ties_go_to_positive(spark):
 def test_charset_alias_is_normalised():
     assert normalise_charset("UTF8") == "UTF-8"
     assert normalise_charset("UTF-8") == "UTF-8"
+
+
+def test_encoders_can_refuse_unseen_values(spark):
+    fit = spark.createDataFrame([(1, "a"), (2, "b")], "c int, s string")
+    strict = encoding.fit_one_hot(fit, ["c"], handle_invalid="error")
+    unseen = spark.createDataFrame([(5, "z")], "c int, s string")
+    with pytest.raises(Exception):
+        unseen.select(F.array(*strict.slot_columns("c"))).collect()
+    index = encoding.fit_string_index(fit, ["s"], handle_invalid="error")
+    with pytest.raises(Exception):
+        unseen.select(index.index("s")).collect()
+
+
+def test_scoring_helpers(spark):
+    from tabclass.operators.logistic import LinearModel
+    from tabclass.operators.scoring import misclassified, predict_threshold, score_table
+
+    df = spark.createDataFrame([(0.3, 1.0), (-2.0, 0.0), (2.0, 0.0)], "x double, y double")
+    svm = LinearModel(["x"], [1.0], 0.0, "svm")
+    preds = [r.prediction for r in predict_threshold(svm, df, 0.5).collect()]
+    assert preds == [0.0, 0.0, 1.0]
+    assert [r.prediction for r in predict_threshold(svm, df, 0.0).collect()] == [1.0, 0.0, 1.0]
+    logistic = LinearModel(["x"], [1.0], 0.0, "logistic")
+    scored = score_table(logistic, df)
+    assert scored.columns[-3:] == ["margin", "probability", "prediction"]
+    wrong = misclassified(scored, "y", "prediction", ["x"]).collect()
+    assert [r.x for r in wrong] == [2.0]
