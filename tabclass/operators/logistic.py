@@ -43,6 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import dot, sigmoid
+from tabclass.session import spread
 
 
 @dataclass
@@ -277,7 +278,7 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
     names = list(names) if names is not None else list(feature_cols)
     data = design.select(*feature_cols, label_col)
     if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         std = _standardizer(data, feature_cols, label_col)
         k_all = len(settings)

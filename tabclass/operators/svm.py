@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators.logistic import LinearModel
+from tabclass.session import spread
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
     data = train.select(*[F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(feature_cols)],
                         (F.lit(2.0) * F.col(label_col).cast("double") - F.lit(1.0)).alias("z"))
     if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weights = [np.zeros(d) for _ in configs]
         done = [False] * len(configs)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,19 +99,20 @@ def holdout_search(train: DataFrame, key: str, label: str, one_hot: Sequence[str
                    indexed: Sequence[str], numeric: Sequence[str],
                    settings: Sequence[tuple[float, float]], seed: int, ratio: float,
                    refit: bool = True) -> GridResult:
-    """Score every setting on a keyed hold-out of ``train`` and refit the winner."""
-    u = keyed_unit(seed, key)
-    inner = train.withColumn("__inner", u < F.lit(float(ratio))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fit_rows = inner.filter(F.col("__inner"))
-        val_rows = inner.filter(~F.col("__inner"))
-        codes, index, layout = fit_encoders(fit_rows, one_hot, indexed, numeric)
-        design, cols = design_matrix(fit_rows, layout, label)
-        fitted = fit_logistic_grid(design, cols, "__label", list(settings), layout.names)
-        val_design, _ = design_matrix(val_rows, layout, label)
-        n_val, accs = grid_accuracies(val_design, cols, "__label", fitted.models)
-    finally:
-        inner.unpersist()
+    """Score every setting on a keyed hold-out of ``train`` and refit the winner.
+
+    ``train`` is read several times (encoders, the design, the hold-out and
+    the refit), so callers should cache it; the fitting design itself is
+    cached by the solver.
+    """
+    inner = keyed_unit(seed, key) < F.lit(float(ratio))
+    fit_rows = train.filter(inner)
+    val_rows = train.filter(~inner)
+    codes, index, layout = fit_encoders(fit_rows, one_hot, indexed, numeric)
+    design, cols = design_matrix(fit_rows, layout, label)
+    fitted = fit_logistic_grid(design, cols, "__label", list(settings), layout.names)
+    val_design, _ = design_matrix(val_rows, layout, label)
+    n_val, accs = grid_accuracies(val_design, cols, "__label", fitted.models)
     scored = [a if a is not None else -1.0 for a in accs]
     best = max(range(len(scored)), key=lambda i: (scored[i], -i)) if scored else -1
     refit_model = None

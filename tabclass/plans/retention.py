@@ -46,7 +46,7 @@ from tabclass.plans.specs import (
     RETENTION_ROW_ID,
     RETENTION_YEAR_NUMERIC,
 )
-from tabclass.session import reliable_checkpoint, table_path
+from tabclass.session import reliable_checkpoint, spread, table_path
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -452,7 +452,7 @@ def retention_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- model comparison
 
 def _comparison_models(spark: SparkSession, folder: str):
-    rows = comparison_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(comparison_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     logistic = logistic_unpenalized(train, RETENTION_LINEAR_FEATURES, "flag")
     svm2, svm1 = fit_svms(train, RETENTION_LINEAR_FEATURES, "flag",
@@ -548,7 +548,7 @@ def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
     """The 90-setting hold-out search on the training split, and the refit."""
-    rows = model_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     result = holdout_search(train, "studentid", "flag", RETENTION_ONE_HOT, RETENTION_INDEXED,
                             RETENTION_NUMERIC, grid(RETENTION_REG_GRID, RETENTION_ENET_GRID),

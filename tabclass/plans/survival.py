@@ -30,6 +30,7 @@ from tabclass.plans.specs import (
     SURVIVAL_REG_GRID,
 )
 from tabclass.sources.csv_files import schema_report
+from tabclass.session import spread
 from tabclass.sources.tables import passengers
 
 SPLIT_SEED, TRAIN_SHARE = 1, 0.8
@@ -129,7 +130,7 @@ def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
     schema_report(raw)
     profiling.non_null_counts(cleaning.complete_cases(raw, ["Age"]),
                               SURVIVAL_MODEL_COLUMNS[1:]).collect()
-    rows = model_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     result = holdout_search(train, "PassengerId", "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED,
                             SURVIVAL_NUMERIC, grid(SURVIVAL_REG_GRID, SURVIVAL_ENET_GRID),
@@ -180,7 +181,7 @@ def survival_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         keyed_unit(COMPARISON_SPLIT_SEED, "PassengerId") < F.lit(COMPARISON_TRAIN_SHARE),
         F.lit("train")).otherwise(F.lit("test")))
     means = cleaning.fit_means(rows.filter(F.col("split") == "train"), SURVIVAL_IMPUTED)
-    rows = cleaning.fill_with_means(rows, means).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(cleaning.fill_with_means(rows, means)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     logistic = logistic_unpenalized(train, SURVIVAL_LINEAR_FEATURES, "label")
     svm2, svm1 = fit_svms(train, SURVIVAL_LINEAR_FEATURES, "label",

@@ -75,3 +75,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a frame that will be cached and read many times at least one
+    partition per core.
+
+    Iterative trainers pass over the same rows dozens of times; a small input
+    file read as one partition would run every pass in a single task. Frames
+    that already have enough partitions -- any large input -- are returned
+    unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
