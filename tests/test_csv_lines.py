@@ -9,7 +9,7 @@ import pytest
 
 from conftest import duck_query
 from tabclass.plans import csv_loads
-from tabclass.plans.specs import PASSENGER_CSV_COLUMNS
+from tabclass.plans.specs import PASSENGER_CSV_COLUMNS, RETENTION_CSV_COLUMNS
 from tabclass.sources import csv_lines
 
 HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -96,3 +96,71 @@ def test_load_writes_both_tables_and_reruns_replace(spark, sf001):
         spark.read.parquet(os.path.join(sf001, "passenger_csv.parquet")),
         PASSENGER_CSV_COLUMNS).filter("status = 'dropped'").count()
     assert first + rejects + dropped == raw
+
+
+def _python_parse(lines, columns):
+    """Brute-force reading of the same lines with Python's csv module."""
+    import csv
+    import re
+
+    header = ",".join(n for n, _ in columns)
+    int_re = re.compile(r"^-?[0-9]+$")
+    dbl_re = re.compile(r"^(?:-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)$")
+    accepted, rejected = {}, {}
+    for file_name, line_no, line in lines:
+        text = line[1:] if line.startswith("\ufeff") else line
+        text = text[:-1] if text.endswith("\r") else text
+        if line_no == 1 or text == header or text == "":
+            continue
+        try:
+            fields = next(csv.reader([text], strict=True))
+        except csv.Error:
+            rejected[(file_name, line_no)] = ("field_count", None)
+            continue
+        if len(fields) != len(columns):
+            rejected[(file_name, line_no)] = ("field_count", None)
+            continue
+        values, bad = [], None
+        for v, (name, dtype) in zip(fields, columns):
+            if v in ("", "NA"):
+                values.append(None)
+                continue
+            if dtype in ("int", "bigint"):
+                limit = 2 ** 31 if dtype == "int" else 2 ** 63
+                if not int_re.match(v) or not -limit <= int(v) < limit:
+                    bad = bad or name
+                    continue
+                values.append(int(v))
+            elif dtype == "double":
+                if not dbl_re.match(v):
+                    bad = bad or name
+                    continue
+                values.append(float(v))
+            else:
+                values.append(v)
+        if bad:
+            rejected[(file_name, line_no)] = ("bad_value", bad)
+        else:
+            accepted[(file_name, line_no)] = values
+    return accepted, rejected
+
+
+@pytest.mark.parametrize("table,columns", [
+    ("retention_csv", RETENTION_CSV_COLUMNS),
+    ("passenger_csv", PASSENGER_CSV_COLUMNS),
+])
+def test_parse_matches_python_csv_reader(spark, sf001, table, columns):
+    raw = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+    lines = [(r.file_name, r.line_no, r.line) for r in raw.collect()]
+    accepted, rejected = _python_parse(lines, columns)
+    typed, rejects = csv_lines.parse_lines(raw, columns)
+    got_rejects = {(r.file_name, r.line_no): (r.reason, r.bad_column) for r in rejects.collect()}
+    assert got_rejects == rejected
+    got = {(r.file_name, r.line_no): list(r)[2:] for r in typed.collect()}
+    assert set(got) == set(accepted)
+    for key, values in accepted.items():
+        for a, b in zip(got[key], values):
+            if isinstance(b, float) and math.isnan(b):
+                assert math.isnan(a)
+            else:
+                assert a == b, (key, a, b)
