@@ -48,8 +48,9 @@ def retention_extract_stream_upsert(spark: SparkSession, folder: str) -> DataFra
     keeping each key's latest extract."""
     target, checkpoint = _place(spark, "retention_extract_stream_upsert", folder)
     stream = table_stream(spark, folder, "student_years")
-    _run(jobs.upsert_latest(stream, RETENTION_KEY, "extracted_at", target, checkpoint))
-    return VersionedTable(target).read(spark).select(*stream.columns)
+    _run(jobs.upsert_latest(stream, RETENTION_KEY, "extracted_at", target, checkpoint,
+                            partition_col="label_school_year"))
+    return VersionedTable(target, "label_school_year").read(spark).select(*stream.columns)
 
 
 def retention_stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,16 @@ its id with ``overwrite``, so a replay replaces rather than repeats it:
 
 * :class:`BatchPartitionedTable` -- append-only data, one ``batch_id=N``
   folder per batch; readers see the union.
-* :class:`VersionedTable` -- a keyed table rewritten per batch as version
-  ``v=N`` from the previous committed version; a commit log names the
-  versions that are complete, and readers take the newest.
+* :class:`VersionedTable` -- a keyed table whose touched partitions are
+  rewritten per batch as version ``v=N`` from their previous committed
+  versions; a commit log names the complete versions, and readers take the
+  newest per partition.
 * :func:`overwrite_table` -- small aggregate tables replaced whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,37 +35,65 @@ class BatchPartitionedTable:
 
 
 class VersionedTable:
-    """Keyed table kept as complete versions ``v=N`` plus a commit log.
-
-    ``merge`` builds version N from the newest committed version below N and
-    the batch, so replaying batch N rebuilds the same version.
+    """Keyed table kept as immutable versions per partition, plus a commit log.
+
+    Rows are grouped into partitions by ``partition_col`` (for student
+    extracts, the school year). A micro-batch rewrites only the partitions it
+    touches: version N of a partition is built from that partition's newest
+    committed version below N and the batch, written under ``v=N``, and then
+    recorded in the commit log. Replaying batch N rebuilds the same versions,
+    so a replay replaces rather than repeats. Readers take, per partition, the
+    newest committed version.
     """
 
-    def __init__(self, path: str) -> None:
+    PART = "__part"
+
+    def __init__(self, path: str, partition_col: str | None = None) -> None:
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_commits"
+        self.partition_col = partition_col
+
+    def _part_value(self) -> Column:
+        if self.partition_col is None:
+            return F.lit("all")
+        return F.coalesce(F.col(self.partition_col).cast("string"), F.lit("__null__"))
 
-    def _committed(self, spark: SparkSession, below: int | None = None) -> int | None:
+    def committed(self, spark: SparkSession, below: int | None = None,
+                  parts: list[str] | None = None) -> dict[str, int]:
+        """Newest committed version of each partition (optionally below a version)."""
         try:
             log = spark.read.parquet(self.log)
         except Exception:
-            return None
+            return {}
         if below is not None:
             log = log.filter(F.col("version") < below)
-        return log.agg(F.max("version")).collect()[0][0]
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
+        if parts is not None:
+            log = log.filter(F.col("part").isin(parts))
+        rows = log.groupBy("part").agg(F.max("version").alias("version")).collect()
+        return {r.part: r.version for r in rows}
 
-    def current(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        version = self._committed(spark, below)
-        if version is None:
+    def _read_versions(self, spark: SparkSession, versions: dict[str, int]) -> DataFrame | None:
+        if not versions:
             return None
-        return spark.read.parquet(self.version_path(version))
+        paths = [f"{self.path}/v={v}/{self.PART}={p}" for p, v in versions.items()]
+        return (spark.read.option("basePath", self.path).parquet(*paths)
+                .drop("v", self.PART))
+
+    def current(self, spark: SparkSession, below: int | None = None,
+                parts: list[str] | None = None) -> DataFrame | None:
+        return self._read_versions(spark, self.committed(spark, below, parts))
 
     def commit(self, spark: SparkSession, version: int, table: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(self.version_path(version))
-        spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self.log)
+        """Write ``table`` as version ``version`` of the partitions it holds."""
+        staged = table.withColumn(self.PART, self._part_value())
+        parts = [r[0] for r in staged.select(self.PART).distinct().collect()]
+        (staged.write.mode("overwrite").partitionBy(self.PART)
+         .parquet(f"{self.path}/v={version}"))
+        spark.createDataFrame([(version, p) for p in parts], "version bigint, part string") \
+            .write.mode("append").parquet(self.log)
+
+    def touched_parts(self, batch: DataFrame) -> list[str]:
+        return [r[0] for r in batch.select(self._part_value()).distinct().collect()]
 
     def read(self, spark: SparkSession) -> DataFrame:
         table = self.current(spark)

@@ -73,14 +73,30 @@ def _run_rounds(spark, tmp_path, df, start_query, replay_last=False):
 def test_upsert_keeps_latest_per_key_across_restarts(spark, tmp_path, student_rows):
     target = str(tmp_path / "target")
     _run_rounds(spark, tmp_path, student_rows,
-                lambda s, cp: jobs.upsert_latest(s, RETENTION_KEY, "extracted_at", target, cp),
+                lambda s, cp: jobs.upsert_latest(s, RETENTION_KEY, "extracted_at", target, cp,
+                                                 partition_col="label_school_year"),
                 replay_last=True)
-    got = VersionedTable(target).read(spark).select(*student_rows.columns)
+    got = VersionedTable(target, "label_school_year").read(spark).select(*student_rows.columns)
     expected = dedup.latest_per_key(student_rows, RETENTION_KEY, "extracted_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path, student_rows):
+    target = str(tmp_path / "target")
+    table = VersionedTable(target, "label_school_year")
+    years = [r[0] for r in student_rows.select("label_school_year").distinct().collect()]
+    first = student_rows.filter(F.col("label_school_year") != years[0])
+    table.commit(spark, 0, dedup.latest_per_key(first, RETENTION_KEY, "extracted_at"))
+    late = student_rows.filter(F.col("label_school_year") == years[0])
+    table.commit(spark, 1, dedup.latest_per_key(late, RETENTION_KEY, "extracted_at"))
+    versions = table.committed(spark)
+    assert versions[years[0]] == 1
+    assert all(v == 0 for p, v in versions.items() if p != years[0])
+    expected = dedup.latest_per_key(student_rows, RETENTION_KEY, "extracted_at")
+    assert table.read(spark).count() == expected.count()
+
+
 def test_running_status_counts_match_batch(spark, tmp_path, student_rows):
     target = str(tmp_path / "counts")
     _run_rounds(spark, tmp_path, student_rows,
