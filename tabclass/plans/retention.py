@@ -25,7 +25,7 @@ from tabclass.functions.expressions import (
     unpivot_rows,
 )
 from tabclass.operators import cleaning, dedup, metrics, profiling
-from tabclass.operators.encoding import fit_one_hot, fit_string_index, frequency_table
+from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import LinearModel, logistic_unpenalized
 from tabclass.operators.splitting import with_keyed_split, with_random_split
 from tabclass.operators.svm import SvmConfig, fit_svms
@@ -46,6 +46,7 @@ from tabclass.plans.specs import (
     RETENTION_ROW_ID,
     RETENTION_YEAR_NUMERIC,
 )
+from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
 from tabclass.session import reliable_checkpoint, spread, table_path
 from tabclass.sources.tables import student_years
 
@@ -114,8 +115,6 @@ def score_examples(examples: DataFrame, model: LinearModel) -> DataFrame:
         "prediction": metrics.predicted(sigmoid(F.col("margin")), 0.5)})
 
 
-def terms_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
-    return spark.createDataFrame(model.terms(), "position int, term string, value double")
 
 
 # ---------------------------------------------------------------- labels and cleaning
@@ -489,29 +488,6 @@ def retention_svm_l1(spark: SparkSession, folder: str) -> DataFrame:
     return _svm_frame(spark, model)
 
 
-def compare_models(spark: SparkSession, rows: DataFrame, label: str, features: list[str],
-                   models: list[tuple[str, LinearModel, float, bool]]) -> DataFrame:
-    """Test metrics per model: threshold, rows, accuracy, hard AUC and score AUC.
-
-    ``models`` holds (name, model, threshold, on_probability). All models are
-    scored in one projection of the test rows and evaluated together.
-    """
-    test = rows.filter(F.col("split") == "test")
-    cols = [F.col(c).cast("double") for c in features]
-    structs = []
-    for name, model, threshold, on_probability in models:
-        score = model.probability(cols) if on_probability else model.margin(cols)
-        structs.append(F.struct(F.lit(name).alias("model"), F.lit(threshold).alias("threshold"),
-                                score.alias("score"),
-                                metrics.predicted(score, threshold).alias("prediction")))
-    long = test.select(F.col(label).cast("double").alias("label"), F.inline(F.array(*structs)))
-    aucs = metrics.hard_and_score_auc(long, "label", "prediction", "score", ["model", "threshold"])
-    accs = metrics.accuracy(long, "label", "prediction", ["model"])
-    return aucs.join(accs.select("model", "accuracy"), "model").select(
-        "model", "threshold", F.col("n_rows").cast("bigint").alias("n_test"), "accuracy",
-        "auc_hard", "auc_score")
-
-
 def retention_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression against L2 and L1 linear SVMs on five imputed features.
 
@@ -560,21 +536,7 @@ def retention_tuned_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end tuned retention model: rows, positives and accuracy per split,
     with the winning parameters."""
     rows, result = tuned_search(spark, folder)
-    return _tuned_summary(spark, rows, result, "flag")
-
-
-def _tuned_summary(spark: SparkSession, rows: DataFrame, result, label: str) -> DataFrame:
-    model = result.refit
-    reg, ratio = result.settings[result.best]
-    pred = metrics.predicted(model.margin(), 0.0)
-    out = rows.groupBy("split").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(F.col(label) == 1.0).cast("bigint").alias("n_positive"),
-        F.avg((pred == F.col(label)).cast("double")).alias("accuracy"),
-    ).withColumns({"reg_param": F.lit(float(reg)), "elastic_net_param": F.lit(float(ratio))})
-    out = spark.createDataFrame(out.collect(), out.schema)
-    rows.unpersist()
-    return out
+    return tuned_summary(spark, rows, result, "flag")
 
 
 def retention_tuned_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,16 +546,6 @@ def retention_tuned_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return terms_frame(spark, result.refit.model)
 
 
-def grid_frame(spark: SparkSession, result) -> DataFrame:
-    rows = []
-    for i, ((reg, ratio), acc) in enumerate(zip(result.settings, result.accuracies)):
-        rows.append((i, float(reg), float(ratio), result.n_fit, result.n_validation, acc,
-                     i == result.best))
-    return spark.createDataFrame(
-        rows, "position int, reg_param double, elastic_net_param double, n_fit bigint, "
-              "n_validation bigint, accuracy double, best boolean")
-
-
 def retention_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of each of the 90 settings, marking the winner."""
     rows, result = tuned_search(spark, folder, refit=False)

@@ -17,7 +17,7 @@ from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import logistic_unpenalized
 from tabclass.operators.svm import SvmConfig, fit_svms
 from tabclass.operators.tuning import fit_encoders, grid, holdout_search
-from tabclass.plans.retention import compare_models, grid_frame, terms_frame
+from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
 from tabclass.plans.specs import (
     SURVIVAL_ENET_GRID,
     SURVIVAL_IMPUTED,
@@ -140,9 +140,8 @@ def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
 
 def survival_tuned_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end tuned survival model: rows, positives and accuracy per split."""
-    from tabclass.plans.retention import _tuned_summary
     rows, result = tuned_search(spark, folder)
-    return _tuned_summary(spark, rows, result, "label")
+    return tuned_summary(spark, rows, result, "label")
 
 
 def survival_tuned_coefficients(spark: SparkSession, folder: str) -> DataFrame:
