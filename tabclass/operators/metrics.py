@@ -122,32 +122,36 @@ def roc_points(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
-                       max_bins: int = 1000, quantile_bins: int = 250) -> DataFrame:
+                       max_bins: int = 1000, quantile_bins: int = 500,
+                       sketch_k: int = 4000) -> DataFrame:
     """AUC of each column from at most ``max_bins`` contiguous score bins.
 
-    Pass 1 (one aggregate) estimates each column's distinct count and its
-    ``quantile_bins``-quantile cut points. Columns with at most about
+    Pass 1 unpivots the scores and builds, per column, a KLL quantile sketch
+    (rank error about 1.7/``sketch_k``) and a distinct-count estimate; the
+    sketches merge across tasks, so the pass is one grouped aggregate with a
+    handful of rows per task crossing the shuffle. Columns with at most about
     ``max_bins`` distinct values use the values themselves as bins, which is
-    exact; the others are bucketed at the cut points by a JVM binary search,
-    so each bin holds about 1/``quantile_bins`` of the rows and ties inside a
-    bin shift the AUC by at most half that share. Pass 2 counts positives and
-    negatives per (column, bin) and computes the AUC of those counts.
+    exact; the others are bucketed at the ``quantile_bins``-quantile cut
+    points by a JVM binary search, so each bin holds about 1/``quantile_bins``
+    of the rows and ties inside a bin shift the AUC by at most half a bin's
+    share. Pass 2 counts positives and negatives per (column, bin) and
+    computes the AUC of those counts.
     """
     probs = [i / quantile_bins for i in range(1, quantile_bins + 1)]
-    aggs = []
-    for i, c in enumerate(cols):
-        v = present_value(F.col(c), df.schema[c].dataType).cast("double")
-        aggs.append(F.approx_count_distinct(v, 0.05).alias(f"d{i}"))
-        aggs.append(F.percentile_approx(v, probs, 10000).alias(f"q{i}"))
-    stats = df.agg(*aggs).collect()[0]
+    sketches = (long_scores(df, cols, label).groupBy("column").agg(
+        F.kll_sketch_agg_double("score", sketch_k).alias("sketch"),
+        F.approx_count_distinct("score", 0.05).alias("distinct")))
+    stats = {r["column"]: r for r in sketches.select(
+        "column", "distinct",
+        F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(p) for p in probs]))
+        .alias("cuts")).collect()}
     splits_by_col: dict[str, list[float] | None] = {}
-    for i, c in enumerate(cols):
-        distinct = stats[f"d{i}"] or 0
-        cuts = stats[f"q{i}"]
-        if distinct <= int(max_bins * 1.15) or not cuts:
+    for c in cols:
+        row = stats.get(c)
+        if row is None or (row["distinct"] or 0) <= int(max_bins * 1.15) or not row["cuts"]:
             splits_by_col[c] = None
         else:
-            inner = sorted(set(float(x) for x in cuts))[:-1]
+            inner = sorted(set(float(x) for x in row["cuts"]))[:-1]
             splits_by_col[c] = [float("-inf")] + inner + [float("inf")]
     present = df.select(F.col(label).cast("double").alias("label"), *[
         present_value(F.col(c), df.schema[c].dataType).cast("double").alias(f"v{i}")
