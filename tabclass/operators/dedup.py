@@ -37,15 +37,16 @@ def conflicting_extracts(df: DataFrame, key: Sequence[str], extracted: str,
                          outcome: str) -> DataFrame:
     """Keys delivered in several distinct extracts, with how their outcomes differ.
 
-    First collapses exact repeats to one row per (key, extract), then per key
-    counts extracts and distinct non-null outcomes and takes the outcome of
-    the latest extract.
+    One grouped aggregate with one shuffle: per key, the sets of distinct
+    extract times and of distinct non-null outcomes (partial sets are built
+    on the map side, so a key whose rows are many copies of one extract
+    shuffles one small set per task), the first and last extract times, and
+    the outcome of the latest extract, null included.
     """
-    per_extract = df.groupBy(*key, extracted).agg(F.first(F.col(outcome)).alias("__o"))
-    return (per_extract.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_extracts"),
-        F.count_distinct(F.col("__o")).cast("bigint").alias("n_outcomes"),
+    return (df.groupBy(*key).agg(
+        F.size(F.collect_set(F.col(extracted))).cast("bigint").alias("n_extracts"),
+        F.size(F.collect_set(F.col(outcome))).cast("bigint").alias("n_outcomes"),
         F.min(extracted).alias("first_extracted_at"),
         F.max(extracted).alias("last_extracted_at"),
-        F.max_by(F.col("__o"), F.col(extracted)).alias("last_outcome"))
+        F.max_by(F.col(outcome), F.col(extracted)).alias("last_outcome"))
         .filter(F.col("n_extracts") >= 2))
