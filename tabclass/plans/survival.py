@@ -123,8 +123,8 @@ def survival_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
     """The 180-setting hold-out search on the training split, and the refit.
 
-    Like the original survival program, it first reports the input's schema
-    and the non-null counts of the model columns.
+    It first reports the input's schema and the non-null counts of the model
+    columns among passengers with a known age, the checks read before tuning.
     """
     raw = passengers(spark, folder)
     schema_report(raw)

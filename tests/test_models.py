@@ -66,7 +66,7 @@ def test_grid_is_the_same_at_any_partitioning(spark):
     np.testing.assert_allclose(a.coefficients, b.coefficients, atol=1e-9)
 
 
-def _svm_reference(rows, penalty, reg, iterations=100, step=1.0, tol=0.001):
+def _svm_by_rule(rows, penalty, reg, iterations=100, step=1.0, tol=0.001):
     data = np.array(rows)
     x, y = data[:, :3], data[:, 4]
     z = 2 * y - 1
@@ -93,6 +93,6 @@ def test_svms_follow_the_subgradient_rule(spark):
     df, rows = _toy(spark)
     models = fit_svms(df, ["x1", "x2", "x3"], "y", [SvmConfig("l2", 0.01), SvmConfig("l1", 0.05)])
     for model, (penalty, reg) in zip(models, [("l2", 0.01), ("l1", 0.05)]):
-        w, taken = _svm_reference(rows, penalty, reg)
+        w, taken = _svm_by_rule(rows, penalty, reg)
         np.testing.assert_allclose(model.coefficients, w, rtol=1e-9, atol=1e-12)
         assert model.iterations == taken

@@ -104,7 +104,7 @@ def test_keyed_split_ignores_partitioning(spark):
     assert parts[0].join(parts[1], "k").count() == 0
 
 
-def test_keyed_unit_reference_value(spark):
+def test_keyed_unit_known_value(spark):
     row = spark.createDataFrame([(10002945245,)], "k long").select(keyed_unit(1, "k").alias("u")).first()
     import hashlib
     expected = int(hashlib.md5(b"1:10002945245").hexdigest()[:8], 16) / 2 ** 32
