@@ -164,3 +164,18 @@ def test_parse_matches_python_csv_reader(spark, sf001, table, columns):
                 assert math.isnan(a)
             else:
                 assert a == b, (key, a, b)
+
+
+def test_read_csv_round_trip_with_charset_alias(spark, tmp_path, sf0001):
+    from tabclass.sources.csv_files import read_csv, schema_report
+
+    passengers = spark.read.parquet(os.path.join(sf0001, "passengers.parquet"))
+    path = str(tmp_path / "passengers_csv")
+    passengers.write.option("header", "true").csv(path)
+    back = read_csv(spark, path, encoding="UTF8")
+    assert back.count() == passengers.count()
+    report = {r.column: r.type for r in schema_report(back).collect()}
+    assert report["PassengerId"] in ("int", "bigint") and report["Name"] == "string"
+    assert report["Age"] == "double"
+    typed = read_csv(spark, path, schema=passengers.schema)
+    assert typed.exceptAll(passengers).count() == 0
