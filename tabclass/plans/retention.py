@@ -600,6 +600,26 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
     return spark.read.parquet(path)
 
 
+def retention_tuned_accuracy_by_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows, positives and accuracy of the tuned retention model per school.
+
+    Shows whether the model serves schools alike; one school holds about a
+    tenth of all rows. A grouped aggregate with partial aggregation, so the
+    large school is combined on the map side before the shuffle.
+    """
+    rows, result = tuned_search(spark, folder)
+    model = result.refit
+    test = rows.filter(F.col("split") == "test")
+    pred = metrics.predicted(model.margin(), 0.0)
+    out = test.groupBy("schoolid").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(F.col("flag") == 1.0).cast("bigint").alias("n_positive"),
+        F.avg((pred == F.col("flag")).cast("double")).alias("accuracy"))
+    out = spark.createDataFrame(out.collect(), out.schema)
+    rows.unpersist()
+    return out
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating what some jobs return, over a view per table; the tests
 # compare each job with its statement.

@@ -173,6 +173,32 @@ def survival_misclassified(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def survival_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed survival per probability decile on test passengers.
+
+    Deciles come from quantile cut points of the tuned model's probabilities
+    (one sketch aggregate) and a JVM binary search, so no window has to order
+    all rows in one task. One row per decile: passengers, mean predicted
+    probability and observed survival rate.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    rows, result = tuned_search(spark, folder)
+    test = rows.filter(F.col("split") == "test").select(
+        F.col("label"), result.refit.probability().alias("probability"))
+    cuts = test.agg(F.percentile_approx("probability", [i / 10 for i in range(1, 10)], 10000)
+                    .alias("q")).collect()[0]["q"] or []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="probability", outputCol="bin").transform(test)
+    out = binned.groupBy(F.col("bin").cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"))
+    out = spark.createDataFrame(out.collect(), out.schema)
+    rows.unpersist()
+    return out
+
+
 def survival_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression against L2 and L1 linear SVMs on passenger survival."""
     df = labelled(passengers(spark, folder))

@@ -138,3 +138,16 @@ def test_model_comparison_rows(spark, sf001):
     assert set(rows) == {"logistic", "svm_l2", "svm_l1"}
     assert rows["svm_l1"].threshold == 0.0 and rows["svm_l2"].threshold == 0.5
     assert len({r.n_test for r in rows.values()}) == 1
+
+
+def test_added_reports_cover_every_test_row(spark, sf0001):
+    by_school = retention.retention_tuned_accuracy_by_school(spark, sf0001).collect()
+    tuned = {r.split: r for r in retention.retention_tuned_logistic(spark, sf0001).collect()}
+    assert sum(r.n_rows for r in by_school) == tuned["test"].n_rows
+    assert sum(r.n_positive for r in by_school) == tuned["test"].n_positive
+    weighted = sum(r.accuracy * r.n_rows for r in by_school) / tuned["test"].n_rows
+    assert weighted == pytest.approx(tuned["test"].accuracy)
+    deciles = survival.survival_calibration(spark, sf0001).collect()
+    surv = {r.split: r for r in survival.survival_tuned_logistic(spark, sf0001).collect()}
+    assert sum(r.n_rows for r in deciles) == surv["test"].n_rows
+    assert all(0.0 <= r.mean_probability <= 1.0 for r in deciles)
