@@ -84,24 +84,30 @@ def running_counts(stream: DataFrame, group: Column, target: str, checkpoint: st
 
 def running_profile(stream: DataFrame, cols: Sequence[str], target: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Running rows, nulls, NaNs and mean of present values for each column."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(cols):
+    """Running rows, nulls, NaNs and mean of present values for each column.
+
+    Rows are unpivoted to (column, value) and aggregated per column, so the
+    state holds one small row per column and the generated code stays small
+    however many columns are profiled.
+    """
+    structs = []
+    for c in cols:
         dtype = stream.schema[c].dataType
         x = F.col(c)
-        v = present_value(x, dtype).cast("double")
-        aggs += [F.count_if(x.isNull()).alias(f"z{i}"),
-                 F.count_if(is_nan_safe(x, dtype)).alias(f"q{i}"),
-                 F.sum(v).alias(f"s{i}"), F.count(v).alias(f"c{i}")]
-    totals = stream.agg(*aggs)
+        structs.append(F.struct(F.lit(c).alias("column"), x.isNull().alias("is_null"),
+                                is_nan_safe(x, dtype).alias("is_nan"),
+                                present_value(x, dtype).cast("double").alias("v")))
+    totals = (stream.select(F.inline(F.array(*structs)))
+              .groupBy("column").agg(
+                  F.count(F.lit(1)).alias("n_rows"), F.count_if("is_null").alias("n_null"),
+                  F.count_if("is_nan").alias("n_nan"), F.sum("v").alias("s"),
+                  F.count("v").alias("c")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        structs = [F.struct(F.lit(c).alias("column"), F.col("n").cast("bigint").alias("n_rows"),
-                            F.col(f"z{i}").cast("bigint").alias("n_null"),
-                            F.col(f"q{i}").cast("bigint").alias("n_nan"),
-                            F.try_divide(F.col(f"s{i}"), F.col(f"c{i}").cast("double")).alias("mean"))
-                   for i, c in enumerate(cols)]
-        overwrite_table(batch.select(F.inline(F.array(*structs))), target)
+        overwrite_table(batch.select(
+            "column", F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"),
+            F.col("n_nan").cast("bigint"),
+            F.try_divide(F.col("s"), F.col("c").cast("double")).alias("mean")), target)
 
     return _start(totals, write, checkpoint, trigger, output_mode="complete")
 
