@@ -362,8 +362,12 @@ def grid_accuracies(design: DataFrame, feature_cols: Sequence[str], label_col: s
                         np.arange(len(feature_cols)))
     thetas = np.array([[m.intercept] + list(m.coefficients) for m in models], dtype=float)
     stats = _partial_stats(design, feature_cols, label_col, std, thetas, "accuracy")
-    n = int(stats[0, 0]) if len(stats) else 0
-    accs = [float(s[1] / s[0]) if s[0] > 0 else None for s in stats]
+    # The summed counts are whole numbers; the vector sum can carry rounding
+    # (it is formed as mean times weight), and equal accuracies must compare
+    # equal for ties to go to the first setting.
+    counts = np.rint(stats)
+    n = int(counts[0, 0]) if len(counts) else 0
+    accs = [float(c[1] / c[0]) if c[0] > 0 else None for c in counts]
     return n, accs
 
 

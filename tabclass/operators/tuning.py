@@ -95,6 +95,30 @@ def grid(reg_values: Sequence[float], ratio_values: Sequence[float]) -> list[tup
     return [(r, a) for r in reg_values for a in ratio_values]
 
 
+def stored_holdout_search(train: DataFrame, name: str, key: str, label: str,
+                          one_hot: Sequence[str], indexed: Sequence[str],
+                          numeric: Sequence[str], settings: Sequence[tuple[float, float]],
+                          seed: int, ratio: float) -> GridResult:
+    """:func:`holdout_search` with its result saved and reused for the same rows.
+
+    The rows' content fingerprint (one aggregate) and the search parameters
+    name the saved result, so a job on unchanged rows skips the search.
+    """
+    from tabclass.operators import model_store
+
+    cols = [key, label, *one_hot, *indexed, *numeric]
+    tag = f"{list(settings)}:{seed}:{ratio}"
+    print_key = model_store.fingerprint(train, cols, tag)
+    spark = train.sparkSession
+    saved = model_store.load(spark, name, print_key)
+    if saved is not None:
+        return model_store.result_from_json(saved, one_hot, indexed, numeric)
+    result = holdout_search(train, key, label, one_hot, indexed, numeric, settings, seed, ratio,
+                            refit=True)
+    model_store.save(spark, name, print_key, model_store.result_to_json(result))
+    return result
+
+
 def holdout_search(train: DataFrame, key: str, label: str, one_hot: Sequence[str],
                    indexed: Sequence[str], numeric: Sequence[str],
                    settings: Sequence[tuple[float, float]], seed: int, ratio: float,

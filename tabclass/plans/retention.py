@@ -29,7 +29,7 @@ from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import LinearModel, logistic_unpenalized
 from tabclass.operators.splitting import with_keyed_split, with_random_split
 from tabclass.operators.svm import SvmConfig, fit_svms
-from tabclass.operators.tuning import fit_encoded, fit_encoders, grid, holdout_search
+from tabclass.operators.tuning import fit_encoded, fit_encoders, grid, stored_holdout_search
 from tabclass.plans.specs import (
     RETENTION_ACCEPTED,
     RETENTION_ENET_GRID,
@@ -522,13 +522,17 @@ def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuned model
 
-def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
-    """The 90-setting hold-out search on the training split, and the refit."""
+def tuned_search(spark: SparkSession, folder: str):
+    """The 90-setting hold-out search on the training split, and the refit.
+
+    The result is saved in the shared folder under a fingerprint of the
+    training rows, so the other tuned jobs on the same rows reuse it.
+    """
     rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
-    result = holdout_search(train, "studentid", "flag", RETENTION_ONE_HOT, RETENTION_INDEXED,
-                            RETENTION_NUMERIC, grid(RETENTION_REG_GRID, RETENTION_ENET_GRID),
-                            TUNE_SEED, TUNE_SHARE, refit=refit)
+    result = stored_holdout_search(
+        train, "retention_tuned", "studentid", "flag", RETENTION_ONE_HOT, RETENTION_INDEXED,
+        RETENTION_NUMERIC, grid(RETENTION_REG_GRID, RETENTION_ENET_GRID), TUNE_SEED, TUNE_SHARE)
     return rows, result
 
 
@@ -548,14 +552,14 @@ def retention_tuned_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of each of the 90 settings, marking the winner."""
-    rows, result = tuned_search(spark, folder, refit=False)
+    rows, result = tuned_search(spark, folder)
     rows.unpersist()
     return grid_frame(spark, result)
 
 
 def retention_coefficient_path(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients at every setting of the grid, fitted on the inner training rows."""
-    rows, result = tuned_search(spark, folder, refit=False)
+    rows, result = tuned_search(spark, folder)
     rows.unpersist()
     out = []
     for (reg, ratio), model in zip(result.settings, result.path):

@@ -32,9 +32,15 @@ from tabclass.streaming.sinks import BatchPartitionedTable, VersionedTable
 from tabclass.streaming.sources import table_stream
 
 
+# Version of the outputs' layout and state; a new layout starts from fresh
+# folders instead of resuming from a checkpoint of another shape.
+LAYOUT_VERSION = 3
+
+
 def _place(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, f"{job}-{tag}"), checkpoint_path(spark, f"{job}-{tag}")
+    name = f"{job}-l{LAYOUT_VERSION}-{tag}"
+    return table_path(spark, name), checkpoint_path(spark, name)
 
 
 def _run(query) -> None:

@@ -16,7 +16,7 @@ from tabclass.operators import cleaning, metrics, profiling
 from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import logistic_unpenalized
 from tabclass.operators.svm import SvmConfig, fit_svms
-from tabclass.operators.tuning import fit_encoders, grid, holdout_search
+from tabclass.operators.tuning import fit_encoders, grid, stored_holdout_search
 from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
 from tabclass.plans.specs import (
     SURVIVAL_ENET_GRID,
@@ -120,7 +120,7 @@ def survival_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.class_counts(passengers(spark, folder), "Survived")
 
 
-def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
+def tuned_search(spark: SparkSession, folder: str):
     """The 180-setting hold-out search on the training split, and the refit.
 
     It first reports the input's schema and the non-null counts of the model
@@ -132,9 +132,9 @@ def tuned_search(spark: SparkSession, folder: str, refit: bool = True):
                               SURVIVAL_MODEL_COLUMNS[1:]).collect()
     rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
-    result = holdout_search(train, "PassengerId", "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED,
-                            SURVIVAL_NUMERIC, grid(SURVIVAL_REG_GRID, SURVIVAL_ENET_GRID),
-                            TUNE_SEED, TUNE_SHARE, refit=refit)
+    result = stored_holdout_search(
+        train, "survival_tuned", "PassengerId", "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED,
+        SURVIVAL_NUMERIC, grid(SURVIVAL_REG_GRID, SURVIVAL_ENET_GRID), TUNE_SEED, TUNE_SHARE)
     return rows, result
 
 
@@ -153,7 +153,7 @@ def survival_tuned_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def survival_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of each of the 180 settings, marking the winner."""
-    rows, result = tuned_search(spark, folder, refit=False)
+    rows, result = tuned_search(spark, folder)
     rows.unpersist()
     return grid_frame(spark, result)
 

@@ -130,6 +130,12 @@ def test_tuned_survival_model_beats_majority_and_reports_terms(spark, sf001):
     assert len(grid) == 180 and sum(r.best for r in grid) == 1
     best = [r for r in grid if r.best][0]
     assert best.accuracy == max(r.accuracy for r in grid)
+    # Accuracies are ratios of whole counts over one hold-out: equal counts
+    # must give bit-identical values, and the earliest setting wins a tie.
+    counts = [round(r.accuracy * r.n_validation, 6) for r in grid]
+    assert all(abs(c - round(c)) < 1e-6 for c in counts)
+    assert best.position == min(r.position for r in grid
+                                if round(r.accuracy, 12) == round(best.accuracy, 12))
     assert best.position == min(r.position for r in grid if r.accuracy == best.accuracy)
 
 

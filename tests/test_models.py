@@ -96,3 +96,21 @@ def test_svms_follow_the_subgradient_rule(spark):
         w, taken = _svm_by_rule(rows, penalty, reg)
         np.testing.assert_allclose(model.coefficients, w, rtol=1e-9, atol=1e-12)
         assert model.iterations == taken
+
+
+def test_stored_search_round_trip(spark, sf0001):
+    from tabclass.operators import model_store
+    from tabclass.plans import survival
+
+    rows, first = survival.tuned_search(spark, sf0001)
+    text = model_store.result_to_json(first)
+    again = model_store.result_from_json(text, ["Pclass"], ["Sex"], ["Age", "SibSp", "Parch", "Fare"])
+    assert again.best == first.best and again.accuracies == first.accuracies
+    assert again.refit.model.coefficients == first.refit.model.coefficients
+    assert again.refit.layout.names == first.refit.layout.names
+    score = lambda r: sorted(x[0] for x in rows.select(r.refit.probability()).collect())
+    assert score(again) == score(first)
+    rows2, reused = survival.tuned_search(spark, sf0001)
+    assert reused.refit.model.coefficients == first.refit.model.coefficients
+    rows.unpersist()
+    rows2.unpersist()
