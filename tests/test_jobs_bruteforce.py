@@ -166,3 +166,22 @@ def test_survival_labeled_examples_means(spark, sf0001):
     assert np.isfinite(x).all() and len(got) == len(raw)
     age_mean = raw.Age[~raw.Age.isna()].mean()
     assert math.isclose(x[:, 1].mean(), age_mean, rel_tol=1e-9)
+
+
+def test_batch_scoring_rows_and_missing_inputs(spark, sf0001, students):
+    got = retention.retention_batch_scoring(spark, sf0001).toPandas()
+    newest = students.label_school_start_cal_year.max()
+    current = students[students.label_school_start_cal_year == newest]
+    latest = (current.sort_values("extracted_at")
+              .groupby(["studentid", "label_school_year"]).tail(1))
+    assert len(got) == len(latest)
+    assert set(zip(got.studentid, got.label_school_year)) == set(
+        zip(latest.studentid, latest.label_school_year))
+    missing = latest[RETENTION_INPUTS].isna().any(axis=1)
+    expected_null = dict(zip(zip(latest.studentid, latest.label_school_year), missing))
+    for _, row in got.iterrows():
+        is_null = row.probability is None or (isinstance(row.probability, float)
+                                              and math.isnan(row.probability))
+        assert is_null == expected_null[(row.studentid, row.label_school_year)]
+        if not is_null:
+            assert row.prediction == (1.0 if row.probability > 0.5 else 0.0)
