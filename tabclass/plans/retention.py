@@ -32,6 +32,7 @@ from tabclass.operators.svm import SvmConfig, fit_svms
 from tabclass.operators.tuning import fit_encoded, fit_encoders, grid, stored_holdout_search
 from tabclass.plans.specs import (
     RETENTION_ACCEPTED,
+    RETENTION_CSV_COLUMNS,
     RETENTION_ENET_GRID,
     RETENTION_ID_NUMERIC,
     RETENTION_IMPUTED,
@@ -731,6 +732,19 @@ RETENTION_NON_NULL_COUNTS_SQL = " UNION ALL ".join(
         "n_activities_done", "avg_ela_course_grade", "avg_math_course_grade",
         "avg_science_course_grade", "extracted_at"]))
 
+def _null_nan_sql(position: int, column: str, dtype: str) -> str:
+    nan = f"count(*) FILTER (WHERE {_nan_sql(column)})" if dtype == "double" else "0"
+    return (f"SELECT {position}::INT AS position, '{column}' AS \"column\", "
+            f"count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {column} IS NULL)::BIGINT AS n_null, "
+            f"({nan})::BIGINT AS n_nan, "
+            f"(count(*) - count(*) FILTER (WHERE {column} IS NULL) - {nan})::BIGINT AS n_present "
+            f"FROM student_years")
+
+
+RETENTION_NULL_NAN_COUNTS_SQL = " UNION ALL ".join(
+    _null_nan_sql(i, c, t) for i, (c, t) in enumerate(
+        [*RETENTION_CSV_COLUMNS, ("extracted_at", "timestamp")]))
+
 RETENTION_MISSING_BY_YEAR_SQL = " UNION ALL ".join(
     f"SELECT label_school_year, '{c}' AS \"column\", count(*)::BIGINT AS n_rows, "
     f"count(*) FILTER (WHERE {c} IS NULL OR {_nan_sql(c)})::BIGINT AS n_missing, "

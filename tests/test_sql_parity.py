@@ -29,6 +29,8 @@ CASES = {
                                   retention.RETENTION_NON_NULL_COUNTS_SQL),
     "retention_missing_by_year": (retention.retention_missing_by_year,
                                   retention.RETENTION_MISSING_BY_YEAR_SQL),
+    "retention_null_nan_counts": (retention.retention_null_nan_counts,
+                                  retention.RETENTION_NULL_NAN_COUNTS_SQL),
     "retention_score_table": (retention.retention_score_table,
                               retention.RETENTION_SCORE_TABLE_SQL),
     "retention_confusion_counts": (retention.retention_confusion_counts,
