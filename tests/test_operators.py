@@ -237,3 +237,19 @@ def test_scoring_helpers(spark):
     assert scored.columns[-3:] == ["margin", "probability", "prediction"]
     wrong = misclassified(scored, "y", "prediction", ["x"]).collect()
     assert [r.x for r in wrong] == [2.0]
+
+
+def test_cache_splits_releases_on_exit(spark):
+    ids = spark.range(100).withColumnRenamed("id", "k")
+    train, test = splitting.train_test_split(ids, [0.7, 0.3], 5, key="k")
+    with splitting.cache_splits(train, test) as (a, b):
+        assert a.is_cached and b.is_cached
+        assert a.count() + b.count() == 100
+    assert not a.is_cached and not b.is_cached
+
+
+def test_random_split_covers_every_row(spark):
+    ids = spark.range(1000).withColumnRenamed("id", "k")
+    out = splitting.with_random_split(ids, 1, 0.7)
+    counts = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    assert sum(counts.values()) == 1000 and set(counts) == {"train", "test"}
