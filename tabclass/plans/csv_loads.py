@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.plans.specs import PASSENGER_CSV_COLUMNS, RETENTION_CSV_COLUMNS
-from tabclass.session import table_path
+from tabclass.session import input_table_path
 from tabclass.sources import csv_lines
 from tabclass.sources.tables import passenger_csv, retention_csv
 
@@ -35,15 +35,15 @@ def load_csv_lines(lines: DataFrame, columns, typed_path: str, rejects_path: str
 def retention_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed student-year rows from the raw retention CSV lines (rejects written aside)."""
     return load_csv_lines(retention_csv(spark, folder), RETENTION_CSV_COLUMNS,
-                          table_path(spark, "retention_csv_typed"),
-                          table_path(spark, "retention_csv_quarantine"))
+                          input_table_path(spark, "retention_csv_typed", folder),
+                          input_table_path(spark, "retention_csv_quarantine", folder))
 
 
 def passenger_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed passenger rows from the raw passenger CSV lines (rejects written aside)."""
     return load_csv_lines(passenger_csv(spark, folder), PASSENGER_CSV_COLUMNS,
-                          table_path(spark, "passenger_csv_typed"),
-                          table_path(spark, "passenger_csv_quarantine"))
+                          input_table_path(spark, "passenger_csv_typed", folder),
+                          input_table_path(spark, "passenger_csv_quarantine", folder))
 
 
 def retention_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ from tabclass.plans.specs import (
     RETENTION_YEAR_NUMERIC,
 )
 from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
-from tabclass.session import reliable_checkpoint, spread, table_path
+from tabclass.session import input_table_path, reliable_checkpoint, spread
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -322,7 +322,7 @@ def retention_latest_extracts(spark: SparkSession, folder: str,
     sorted within each task by year and student, so files are written one
     year at a time and carry tight student ranges. A rerun overwrites it.
     """
-    path = out_path or table_path(spark, "retention_latest_extracts")
+    path = out_path or input_table_path(spark, "retention_latest_extracts", folder)
     latest = latest_extracts(spark, folder)
     (latest.sortWithinPartitions("label_school_start_cal_year", "studentid")
      .write.mode("overwrite").partitionBy("label_school_start_cal_year").parquet(path))
@@ -600,7 +600,7 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
                             prob.alias("probability")).withColumn(
         "prediction", F.when(F.col("probability").isNotNull(),
                              metrics.predicted(F.col("probability"), 0.5)))
-    path = out_path or table_path(spark, "retention_batch_scoring")
+    path = out_path or input_table_path(spark, "retention_batch_scoring", folder)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ application.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -62,6 +63,16 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
+def input_table_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Path of a table written from the tables in ``folder``.
+
+    The name carries a tag of the input folder, so jobs on different inputs
+    sharing one checkpoint folder never overwrite each other's output.
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return table_path(spark, f"{name}-{tag}")
+
+
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """Path of a streaming query's checkpoint, under the shared folder."""
     return f"{shared_dir(spark)}/streams/{name}"
