@@ -108,14 +108,14 @@ def stored_holdout_search(train: DataFrame, name: str, key: str, label: str,
 
     cols = [key, label, *one_hot, *indexed, *numeric]
     tag = f"{list(settings)}:{seed}:{ratio}"
-    print_key = model_store.fingerprint(train, cols, tag)
+    rows_key = model_store.fingerprint(train, cols, tag)
     spark = train.sparkSession
-    saved = model_store.load(spark, name, print_key)
+    saved = model_store.load(spark, name, rows_key)
     if saved is not None:
         return model_store.result_from_json(saved, one_hot, indexed, numeric)
     result = holdout_search(train, key, label, one_hot, indexed, numeric, settings, seed, ratio,
                             refit=True)
-    model_store.save(spark, name, print_key, model_store.result_to_json(result))
+    model_store.save(spark, name, rows_key, model_store.result_to_json(result))
     return result
 
 
