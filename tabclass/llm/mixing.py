@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabclass.llm.common import read_table, whole_text, word_count
 from tabclass.session import reliable_checkpoint
 
-SLOT_RANGE = 1 << 16
+SLOT_RANGE = 1 << 12
 
 
 def permuted(index: Column, size: Column, *key: Column, rounds: int = 16) -> Column:
@@ -83,7 +83,8 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
             .withColumn("all_slots", F.sum("slots").over(everything)).filter("slots > 0"))
     ranges = plan.withColumn("low", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1,
                                                          F.lit(SLOT_RANGE).cast("long"))))
-    i = ranges.repartition("source", "low").withColumn("i", F.explode(F.sequence(
+    parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    i = ranges.repartition(parts, "source", "low").withColumn("i", F.explode(F.sequence(
         F.col("low"), F.least(F.col("low") + SLOT_RANGE, F.col("slots")) - 1)))
     i = (i.withColumn("pass", F.floor(F.col("i") / F.col("blocks")))
          .withColumn("place", F.col("i") % F.col("blocks")))
@@ -149,7 +150,7 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """Words that the mix takes from each document it uses, repeats counted."""
-        slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take")
+        slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take").hint("merge")
         used = self.pieces().join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
         words = F.greatest(F.least("take", "high") - F.col("low"), F.lit(0))
         return used.groupBy("doc_id").agg(F.sum(words).alias("taken"))
@@ -170,7 +171,7 @@ class Mix:
         block = F.floor(F.col("start") / b) + F.col("n")
         blocks = cut.groupBy("source", block.alias("block")).agg(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("start", "words"))), lambda x: F.trim(x["words"])), " ").alias("text"))
-        slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take", "shard", "slot")
+        slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take", "shard", "slot").hint("merge")
         used = blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
         words = F.slice(F.split("text", " "), F.lit(1), F.col("take").cast("int"))
         return used.select("shard", "slot", "source", "block", F.size(words).cast("long").alias("n_words"),
