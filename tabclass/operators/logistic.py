@@ -339,6 +339,9 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
             trial = theta.copy()
             if len(pending):
                 trial[pending] = theta[pending] + step[pending, None] * direction[pending]
+        if len(pending):
+            raise RuntimeError(f"no convergence in {max_passes} passes for (reg, l1_ratio) in "
+                               f"{[settings[k] for k in pending]}; raise max_passes or tol")
         models = []
         for k, (reg, ratio) in enumerate(settings):
             w_std = np.zeros(len(feature_cols))

@@ -93,7 +93,22 @@ def roc_auc(scored: DataFrame, label: str, score: str, group: Sequence[str] = ()
 
 def column_aucs(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Exact AUC of each column used alone as a score: column, n_rows, n_positive, auc."""
-    return auc_from_counts(score_counts(long_scores(df, cols, label), ["column"]), ["column"])
+    return every_column(
+        auc_from_counts(score_counts(long_scores(df, cols, label), ["column"]), ["column"]), cols)
+
+
+def every_column(aucs: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per column; a column without any value has 0 rows and a null AUC."""
+    names = aucs.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(aucs, "column", "left").fillna(
+        0, [c for c in aucs.columns if c.startswith("n_")])
+
+
+def every_split(report: DataFrame) -> DataFrame:
+    """One row for each of train and test; an empty split has counts of 0 and null measures."""
+    names = report.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    counts = [c for c, kind in report.dtypes if kind == "bigint"]
+    return names.join(report, "split", "left").fillna(0, counts)
 
 
 def roc_points(scored: DataFrame, label: str, score: str) -> DataFrame:
@@ -129,8 +144,9 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
     Pass 1 unpivots the scores and builds, per column, a KLL quantile sketch
     (rank error about 1.7/``sketch_k``) and a distinct-count estimate; the
     sketches merge across tasks, so the pass is one grouped aggregate with a
-    handful of rows per task crossing the shuffle. Columns with at most about
-    ``max_bins`` distinct values use the values themselves as bins, which is
+    handful of rows per task crossing the shuffle. Columns with at most an
+    estimated three quarters of ``max_bins`` distinct values (five standard
+    errors below the limit) use the values themselves as bins, which is
     exact; the others are bucketed at the ``quantile_bins``-quantile cut
     points by a JVM binary search, so each bin holds about 1/``quantile_bins``
     of the rows and ties inside a bin shift the AUC by at most half a bin's
@@ -148,7 +164,7 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
     splits_by_col: dict[str, list[float] | None] = {}
     for c in cols:
         row = stats.get(c)
-        if row is None or (row["distinct"] or 0) <= int(max_bins * 1.15) or not row["cuts"]:
+        if row is None or (row["distinct"] or 0) <= int(max_bins * 0.75) or not row["cuts"]:
             splits_by_col[c] = None
         else:
             inner = sorted(set(float(x) for x in row["cuts"]))[:-1]
@@ -179,14 +195,14 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
     w = Window.partitionBy("column").orderBy("score").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     summed = counts.withColumn("cum_n", F.sum("n").over(w))
-    return summed.groupBy("column").agg(
+    return every_column(summed.groupBy("column").agg(
         F.sum(F.col("p") + F.col("n")).cast("bigint").alias("n_rows"),
         F.sum("p").alias("__pos"), F.sum("n").alias("__neg"),
         F.sum(F.col("p") * (F.col("cum_n") - F.col("n") / F.lit(2.0))).alias("__s"),
     ).select("column", "n_rows",
              F.when((F.col("__pos") > 0) & (F.col("__neg") > 0),
                     F.col("__s") / (F.col("__pos").cast("double") * F.col("__neg")))
-             .alias("auc"))
+             .alias("auc")), cols)
 
 
 def hard_and_score_auc(scored: DataFrame, label: str, prediction: str, score: str,

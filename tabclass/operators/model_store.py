@@ -21,6 +21,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabclass.operators.encoding import OneHotCodes, StringIndex, feature_layout
@@ -88,7 +89,9 @@ def load(spark: SparkSession, name: str, key: str) -> str | None:
     """The saved document for (name, key), or None when there is none."""
     try:
         rows = spark.read.text(_path(spark, name, key)).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0][0] if rows else None
 

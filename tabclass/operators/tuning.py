@@ -98,12 +98,15 @@ def grid(reg_values: Sequence[float], ratio_values: Sequence[float]) -> list[tup
 def stored_holdout_search(train: DataFrame, name: str, key: str, label: str,
                           one_hot: Sequence[str], indexed: Sequence[str],
                           numeric: Sequence[str], settings: Sequence[tuple[float, float]],
-                          seed: int, ratio: float) -> GridResult:
-    """:func:`holdout_search` with its result saved and reused for the same rows.
+                          seed: int, ratio: float, reuse_saved: bool = False) -> GridResult:
+    """:func:`holdout_search`, by default run anew on every call.
 
-    The rows' content fingerprint (one aggregate) and the search parameters
-    name the saved result, so a job on unchanged rows skips the search.
+    With ``reuse_saved`` the result is saved, and read back by later calls that
+    ask for it with the same rows (by their content) and search parameters.
     """
+    if not reuse_saved:
+        return holdout_search(train, key, label, one_hot, indexed, numeric, settings, seed, ratio,
+                              refit=True)
     from tabclass.operators import model_store
 
     cols = [key, label, *one_hot, *indexed, *numeric]

@@ -387,7 +387,8 @@ def retention_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy per split of always predicting the training majority label."""
-    return metrics.majority_accuracy(model_rows(spark, folder), "flag", "split")
+    return metrics.every_split(
+        metrics.majority_accuracy(model_rows(spark, folder), "flag", "split"))
 
 
 # ---------------------------------------------------------------- scoring a given model
@@ -421,14 +422,14 @@ def _scored_with_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and accuracy of the check model per split."""
-    return metrics.confusion_counts(_scored_with_split(spark, folder), "label", "prediction",
-                                    ["split"])
+    return metrics.every_split(metrics.confusion_counts(_scored_with_split(spark, folder), "label", "prediction",
+                                    ["split"]))
 
 
 def retention_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of the check model per split, from 0/1 predictions and from probabilities."""
-    return metrics.hard_and_score_auc(_scored_with_split(spark, folder), "label",
-                                      "prediction", "probability", ["split"])
+    return metrics.every_split(metrics.hard_and_score_auc(_scored_with_split(spark, folder), "label",
+                                      "prediction", "probability", ["split"]))
 
 
 def retention_roc_points(spark: SparkSession, folder: str) -> DataFrame:

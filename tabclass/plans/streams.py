@@ -2,14 +2,14 @@
 
 Each job streams its table's files with Structured Streaming, runs until all
 available input is processed (``availableNow``), and returns the table it
-maintains. Outputs and checkpoints live under the shared folder, in places
-named after the job and its input folder, so a rerun on the same input
-resumes from its checkpoint instead of reprocessing.
+maintains. Every call starts from new output and checkpoint folders under the
+shared folder, so its answer comes from the given table alone. To resume an
+earlier run, call the functions of ``tabclass.streaming.jobs`` with its folders.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,8 @@ from tabclass.streaming.sinks import BatchPartitionedTable, VersionedTable
 from tabclass.streaming.sources import table_stream
 
 
-# Version of the outputs' layout and state; a new layout starts from fresh
-# folders instead of resuming from a checkpoint of another shape.
-LAYOUT_VERSION = 3
-
-
-def _place(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    name = f"{job}-l{LAYOUT_VERSION}-{tag}"
+def _place(spark: SparkSession, job: str) -> tuple[str, str]:
+    name = f"{job}-{uuid.uuid4().hex}"
     return table_path(spark, name), checkpoint_path(spark, name)
 
 
@@ -52,7 +46,7 @@ def _run(query) -> None:
 def retention_extract_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert streamed extracts into a table keyed by (student, school year),
     keeping each key's latest extract."""
-    target, checkpoint = _place(spark, "retention_extract_stream_upsert", folder)
+    target, checkpoint = _place(spark, "retention_extract_stream_upsert")
     stream = table_stream(spark, folder, "student_years")
     _run(jobs.upsert_latest(stream, RETENTION_KEY, "extracted_at", target, checkpoint,
                             partition_col="label_school_year"))
@@ -61,7 +55,7 @@ def retention_extract_stream_upsert(spark: SparkSession, folder: str) -> DataFra
 
 def retention_stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running row counts per raw outcome value of streamed extracts."""
-    target, checkpoint = _place(spark, "retention_stream_status_counts", folder)
+    target, checkpoint = _place(spark, "retention_stream_status_counts")
     stream = table_stream(spark, folder, "student_years")
 
     def shape(counts: DataFrame) -> DataFrame:
@@ -75,7 +69,7 @@ def retention_stream_status_counts(spark: SparkSession, folder: str) -> DataFram
 
 def retention_stream_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Running rows, nulls, NaNs and means of the numeric columns of streamed extracts."""
-    target, checkpoint = _place(spark, "retention_stream_profile", folder)
+    target, checkpoint = _place(spark, "retention_stream_profile")
     stream = table_stream(spark, folder, "student_years")
     cols = numeric_columns(stream, RETENTION_ID_NUMERIC)
     _run(jobs.running_profile(stream, cols, target, checkpoint))
@@ -103,7 +97,7 @@ def retention_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     Missing features take the column means of the eligible rows, computed
     once before the stream starts.
     """
-    target, checkpoint = _place(spark, "retention_stream_scoring", folder)
+    target, checkpoint = _place(spark, "retention_stream_scoring")
     means = cleaning.fit_means(retention.eligible_rows(spark, folder), RETENTION_LINEAR_FEATURES)
     stream = table_stream(spark, folder, "student_years")
     _run(jobs.append_transformed(stream, stream_scorer(means), target, checkpoint))
@@ -112,7 +106,7 @@ def retention_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_stream(spark: SparkSession, folder: str, job: str, table: str, columns) -> DataFrame:
-    target, checkpoint = _place(spark, job, folder)
+    target, checkpoint = _place(spark, job)
     stream = table_stream(spark, folder, table)
     typed, rejects = f"{target}/typed", f"{target}/quarantine"
     _run(jobs.load_csv_stream(stream, columns, typed, rejects, checkpoint))

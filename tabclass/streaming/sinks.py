@@ -15,6 +15,10 @@ its id with ``overwrite``, so a replay replaces rather than repeats it:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +67,9 @@ class VersionedTable:
         """Newest committed version of each partition (optionally below a version)."""
         try:
             log = spark.read.parquet(self.log)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         if below is not None:
             log = log.filter(F.col("version") < below)
@@ -75,9 +81,14 @@ class VersionedTable:
     def _read_versions(self, spark: SparkSession, versions: dict[str, int]) -> DataFrame | None:
         if not versions:
             return None
-        paths = [f"{self.path}/v={v}/{self.PART}={p}" for p, v in versions.items()]
-        return (spark.read.option("basePath", self.path).parquet(*paths)
-                .drop("v", self.PART))
+        by_version: dict[int, list[str]] = {}
+        for part, version in versions.items():
+            by_version.setdefault(version, []).append(part)
+        part = F.col(self.PART).cast("string")
+        wanted = reduce(or_, [(F.col("v") == v) & part.isin(parts) for v, parts in by_version.items()])
+        return (spark.read.option("basePath", self.path)
+                .parquet(*[f"{self.path}/v={v}" for v in by_version])
+                .filter(wanted).drop("v", self.PART))
 
     def current(self, spark: SparkSession, below: int | None = None,
                 parts: list[str] | None = None) -> DataFrame | None:
