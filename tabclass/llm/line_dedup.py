@@ -22,19 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm.common import read_table, whole_text
+from tabclass.llm.common import mixed, read_table, whole_text
 from tabclass.session import reliable_checkpoint
 
 GRAM = 2
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scrambled 64-bit integers (the finaliser of a common hash)."""
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(33))
-
-
 def run_hashes(lines: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` lines, by its first line."""
     count = max(len(lines) - length + 1, 0)

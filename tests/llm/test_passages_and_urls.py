@@ -27,6 +27,13 @@ def test_repeated_windows_go_to_the_word(spark):
     assert drop_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    texts = ["a b c d e f g", "x a b c d y z q", None, "k l m n"]
+    rows = spark.createDataFrame([(i, t) for i, t in zip([None, 1, 1, 1], texts)], "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed, r.text) for r in drop_repeated_passages(rows, 4).collect())
+    assert got == [(0, 0, ""), (4, 0, "k l m n"), (7, 4, "e f g"), (8, 4, "x y z q")]
+
+
 def test_fixed_and_mined_rules(spark):
     urls = {1: "http://A.Example.com/en/1", 2: "https://www.example.com/en/x?q", 3: "http://x.com", 4: "http://x.com/#a", 5: None,
             6: "no scheme", 7: "ftp://b.net/fr/", 8: "http://net/es/1", 9: "http://badnet/es/", 10: "x://y://com/", 11: "http://é.org/casino/7"}
