@@ -74,10 +74,14 @@ def sections(texts: DataFrame, span: int) -> DataFrame:
 
 
 def section_windows(texts: DataFrame, chosen: DataFrame, span: int) -> DataFrame:
-    """The windows of the chosen sections: (anchor, window, text_key, start)."""
+    """The windows of the chosen sections: (anchor, window, text_key, start).
+
+    The join takes all columns of ``texts``, as the one that cuts the texts
+    does, so that both read the same shuffled texts.
+    """
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, own in zip(*batch.columns):
+            for _, text, key, own in zip(*batch.columns):
                 windows, anchors, _ = anchored_windows(text.as_py(), span)
                 at = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in own.as_py()])
                 yield pa.RecordBatch.from_arrays(
@@ -86,7 +90,7 @@ def section_windows(texts: DataFrame, chosen: DataFrame, span: int) -> DataFrame
                     ["anchor", "window", "text_key", "start"])
 
     by_text = chosen.groupBy("text_key").agg(F.collect_set(F.struct("start", "n")).alias("own"))
-    return texts.select("text_key", "text").join(by_text, "text_key").mapInArrow(
+    return texts.join(by_text, "text_key").select(*texts.columns, "own").mapInArrow(
         mapped, "anchor long, window long, text_key long, start int")
 
 
@@ -94,9 +98,10 @@ def repeated_windows(texts: DataFrame, span: int) -> DataFrame:
     """Repeated windows of every text: (text_key, repeats), repeats being an
     array of (start, n), so many windows from a first one on."""
     rows = reliable_checkpoint(sections(texts, span))
-    anchors = rows.groupBy("anchor").agg(
-        F.count("*").alias("places"), (F.min("section") != F.max("section")).alias("differ"))
-    shared = reliable_checkpoint(rows.join(anchors.filter("places > 1").select("anchor", "differ"), "anchor"))
+    anchors = reliable_checkpoint(rows.groupBy("anchor").agg(
+        F.count("*").alias("places"), (F.min("section") != F.max("section")).alias("differ")
+    ).filter("places > 1").select("anchor", "differ"))
+    shared = reliable_checkpoint(rows.join(anchors, "anchor"))
 
     alike = shared.filter("not differ").select("text_key", "start", "n")
     unlike = shared.filter("differ")
@@ -105,7 +110,7 @@ def repeated_windows(texts: DataFrame, span: int) -> DataFrame:
     copied = unlike.join(kinds.filter("copies > 1").select("anchor", "section"), ["anchor", "section"]).select(
         "text_key", "start", "n")
 
-    windows = reliable_checkpoint(section_windows(texts, kinds.select("first.*"), span))
+    windows = section_windows(texts, kinds.select("first.*"), span)
     again = windows.groupBy("anchor", "window").agg(F.count("*").alias("places")).filter("places > 1")
     partly = windows.join(again.select("anchor", "window"), ["anchor", "window"]).select(
         "text_key", "start", F.lit(1).alias("n"))
