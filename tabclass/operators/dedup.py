@@ -1,9 +1,7 @@
 """Repeated rows and superseded extracts.
 
-All three operators are hash aggregates on the row key with partial
-aggregation, so exact repeats collapse on the map side before the shuffle,
-and no key's rows need sorting. A key (one student's school year) holds only
-a few extracts, so no group is large.
+Each operator is one grouped aggregate on the row key with one shuffle. A key
+(one student's school year) holds only a few extracts, so no group is large.
 """
 
 from __future__ import annotations
@@ -18,10 +16,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` value for each key, all columns kept.
 
     Uses ``max_by`` over a struct of the row, so the latest extract wins even
-    when its values are null. Rows tied on (key, order) must be copies.
+    when its values are null. Rows tied on (key, order) must be copies. Rows are
+    dealt out by key first: whole rows are aggregated by sorting, which would
+    otherwise happen on both sides of the shuffle.
     """
     others = [c for c in df.columns if c not in key]
-    latest = df.groupBy(*key).agg(
+    latest = df.repartition(*key).groupBy(*key).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("__row"))
     return latest.select(*[F.col(k) for k in key], "__row.*").select(*df.columns)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -99,18 +99,22 @@ class StringIndex:
         ).cast("double"))
 
 
-def frequency_table(df: DataFrame, col: str) -> DataFrame:
+def frequency_table(df: DataFrame, col: str, max_values: int = 100_000) -> DataFrame:
     """Distinct values of a categorical column with counts and frequency index.
 
     The value counts are one grouped aggregate (partial aggregation handles a
-    dominant value); the ranking window runs over the small table of distinct
-    values only.
+    dominant value). A column with more than ``max_values`` distinct values is
+    not categorical and raises an error.
     """
     counts = df.groupBy(F.col(col).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("n_rows"))
-    w = Window.orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    return counts.select("value", F.col("n_rows").cast("bigint"),
-                         (F.row_number().over(w) - 1).cast("double").alias("index"))
+    found = counts.limit(max_values + 1).collect()
+    if len(found) > max_values:
+        raise ValueError(f"column {col} has more than {max_values} distinct values")
+    found.sort(key=lambda r: (-r["n_rows"], r["value"] is not None, r["value"] or ""))
+    return df.sparkSession.createDataFrame(
+        [(r["value"], r["n_rows"], float(i)) for i, r in enumerate(found)],
+        "value string, n_rows bigint, index double")
 
 
 def fit_string_index(df: DataFrame, cols: Sequence[str], handle_invalid: str = "keep") -> StringIndex:

@@ -48,7 +48,7 @@ from tabclass.plans.specs import (
     RETENTION_YEAR_NUMERIC,
 )
 from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
-from tabclass.session import input_table_path, reliable_checkpoint, spread
+from tabclass.session import input_table_path, spread
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -156,14 +156,19 @@ def retention_impute_train_means(spark: SparkSession, folder: str) -> DataFrame:
 def retention_imputed_rejoin(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed columns rebuilt as one-column frames inner-joined on the row key.
 
-    Repeats are collapsed once (a hash aggregate on the key) and the imputed
-    rows are checkpointed; the checkpoint keeps their hash partitioning on the
-    key, so the twelve frames join without another scan or shuffle.
+    Repeats are collapsed, and the imputed rows cached, dealt out and sorted by key.
+    The cache keeps partitioning and order, so the twelve frames join without
+    another scan, shuffle or sort. The result reads the cache, which therefore
+    stays until the session clears it.
     """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (eligible_rows(spark, folder)
                 .select(*RETENTION_ROW_ID, "flag", *RETENTION_IMPUTED)
                 .dropDuplicates(RETENTION_ROW_ID))
-    imputed = reliable_checkpoint(cleaning.impute_mean(distinct, RETENTION_IMPUTED))
+    imputed = (cleaning.impute_mean(distinct, RETENTION_IMPUTED)
+               .repartition(parts, *RETENTION_ROW_ID)
+               .sortWithinPartitions(*RETENTION_ROW_ID).persist(StorageLevel.MEMORY_AND_DISK))
+    imputed.count()  # only a filled cache tells the joins how it is partitioned
     frames = [imputed.select(*RETENTION_ROW_ID, "flag")]
     frames += [imputed.select(*RETENTION_ROW_ID, c) for c in RETENTION_IMPUTED]
     return cleaning.join_on_key(frames, RETENTION_ROW_ID)
@@ -453,7 +458,8 @@ def retention_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- model comparison
 
 def _comparison_models(spark: SparkSession, folder: str):
-    rows = spread(comparison_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = comparison_rows(spark, folder).select("split", "flag", *RETENTION_LINEAR_FEATURES)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     logistic = logistic_unpenalized(train, RETENTION_LINEAR_FEATURES, "flag")
     svm2, svm1 = fit_svms(train, RETENTION_LINEAR_FEATURES, "flag",
@@ -527,10 +533,11 @@ def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
 def tuned_search(spark: SparkSession, folder: str):
     """The 90-setting hold-out search on the training split, and the refit.
 
-    The result is saved in the shared folder under a fingerprint of the
-    training rows, so the other tuned jobs on the same rows reuse it.
+    Only the columns that the tuned jobs read are cached.
     """
-    rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = model_rows(spark, folder).select(
+        "studentid", "split", "flag", *dict.fromkeys(["schoolid", *RETENTION_INPUTS]))
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     result = stored_holdout_search(
         train, "retention_tuned", "studentid", "flag", RETENTION_ONE_HOT, RETENTION_INDEXED,
@@ -588,12 +595,8 @@ def retention_batch_scoring(spark: SparkSession, folder: str,
     model = result.refit
     raw = student_years(spark, folder)
     newest = raw.agg(F.max("label_school_start_cal_year")).collect()[0][0]
-    # The start year is fixed by the label year, which is part of the key, so
-    # filtering before the de-duplication keeps the same rows and lets the
-    # filter reach the Parquet scan.
-    current = dedup.latest_per_key(
-        raw.filter(F.col("label_school_start_cal_year") == F.lit(newest)),
-        RETENTION_KEY, "extracted_at")
+    current = dedup.latest_per_key(raw, RETENTION_KEY, "extracted_at").filter(
+        F.col("label_school_start_cal_year") == F.lit(newest))
     complete = reduce(lambda a, b: a & b, [~is_missing(F.col(c), current.schema[c].dataType)
                                            for c in RETENTION_INPUTS])
     prob = F.when(complete, model.probability())
@@ -621,7 +624,6 @@ def retention_tuned_accuracy_by_school(spark: SparkSession, folder: str) -> Data
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(F.col("flag") == 1.0).cast("bigint").alias("n_positive"),
         F.avg((pred == F.col("flag")).cast("double")).alias("accuracy"))
-    out = spark.createDataFrame(out.collect(), out.schema)
     rows.unpersist()
     return out
 

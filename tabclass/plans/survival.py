@@ -130,7 +130,8 @@ def tuned_search(spark: SparkSession, folder: str):
     schema_report(raw)
     profiling.non_null_counts(cleaning.complete_cases(raw, ["Age"]),
                               SURVIVAL_MODEL_COLUMNS[1:]).collect()
-    rows = spread(model_rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = model_rows(spark, folder).select("PassengerId", "Survived", "label", "split", *SURVIVAL_INPUTS)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     result = stored_holdout_search(
         train, "survival_tuned", "PassengerId", "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED,
@@ -168,29 +169,25 @@ def survival_misclassified(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored.withColumn("prediction", metrics.predicted(F.col("probability"), 0.5))
     wrong = scored.filter(F.col("prediction") != F.col("Survived").cast("double")).select(
         "PassengerId", "Age", "Sex", "Pclass", "Survived", "prediction", "probability")
-    out = wrong.sparkSession.createDataFrame(wrong.collect(), wrong.schema)
     rows.unpersist()
-    return out
+    return wrong
 
 
 def survival_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against observed survival per probability decile on test passengers.
 
     Deciles come from quantile cut points of the tuned model's probabilities
-    (one sketch aggregate) and a JVM binary search, so no window has to order
-    all rows in one task. One row per decile: passengers, mean predicted
-    probability and observed survival rate.
+    (one sketch aggregate), so no window has to order all rows in one task. One
+    row per decile: passengers, mean predicted probability and observed survival
+    rate. Where cut points coincide, the deciles between them have no row.
     """
-    from pyspark.ml.feature import Bucketizer
-
     rows, result = tuned_search(spark, folder)
     test = rows.filter(F.col("split") == "test").select(
         F.col("label"), result.refit.probability().alias("probability"))
     cuts = test.agg(F.percentile_approx("probability", [i / 10 for i in range(1, 10)], 10000)
                     .alias("q")).collect()[0]["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="probability", outputCol="bin").transform(test)
-    out = binned.groupBy(F.col("bin").cast("int").alias("decile")).agg(
+    decile = sum(((F.col("probability") >= F.lit(c)).cast("int") for c in cuts), F.lit(0))
+    out = test.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.avg("probability").alias("mean_probability"),
         F.avg("label").alias("observed_rate"))
@@ -206,7 +203,8 @@ def survival_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         keyed_unit(COMPARISON_SPLIT_SEED, "PassengerId") < F.lit(COMPARISON_TRAIN_SHARE),
         F.lit("train")).otherwise(F.lit("test")))
     means = cleaning.fit_means(rows.filter(F.col("split") == "train"), SURVIVAL_IMPUTED)
-    rows = spread(cleaning.fill_with_means(rows, means)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cleaning.fill_with_means(rows, means).select("split", "label", *SURVIVAL_LINEAR_FEATURES)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     logistic = logistic_unpenalized(train, SURVIVAL_LINEAR_FEATURES, "label")
     svm2, svm1 = fit_svms(train, SURVIVAL_LINEAR_FEATURES, "label",
