@@ -3,11 +3,25 @@ results, per-split accuracy of a tuned model, and model comparisons."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators import metrics
 from tabclass.operators.logistic import LinearModel
+from tabclass.session import table_path
+
+
+def new_reports_path(spark: SparkSession, job: str) -> str:
+    """A new folder for the reports of one run of ``job``, under the shared folder."""
+    return table_path(spark, f"reports/{job}/{uuid.uuid4().hex}")
+
+
+def write_reports(reports: dict[str, DataFrame], path: str) -> None:
+    """Write each report as a table of its name under ``path``."""
+    for name, report in reports.items():
+        report.write.parquet(f"{path}/{name}")
 
 
 def terms_frame(spark: SparkSession, model: LinearModel) -> DataFrame:

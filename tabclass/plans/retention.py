@@ -29,11 +29,11 @@ from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import LinearModel, logistic_unpenalized
 from tabclass.operators.splitting import with_keyed_split, with_random_split
 from tabclass.operators.svm import SvmConfig, fit_svms
-from tabclass.operators.tuning import fit_encoded, fit_encoders, grid, stored_holdout_search
+from tabclass.operators.tuning import fit_encoded, fit_encoders
+from tabclass.plans import workflows
 from tabclass.plans.specs import (
     RETENTION_ACCEPTED,
     RETENTION_CSV_COLUMNS,
-    RETENTION_ENET_GRID,
     RETENTION_ID_NUMERIC,
     RETENTION_IMPUTED,
     RETENTION_INDEXED,
@@ -43,11 +43,18 @@ from tabclass.plans.specs import (
     RETENTION_NUMERIC,
     RETENTION_ONE_HOT,
     RETENTION_POSITIVE,
-    RETENTION_REG_GRID,
     RETENTION_ROW_ID,
+    RETENTION_TUNED,
     RETENTION_YEAR_NUMERIC,
 )
-from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
+from tabclass.plans.reports import (
+    compare_models,
+    grid_frame,
+    new_reports_path,
+    terms_frame,
+    tuned_summary,
+    write_reports,
+)
 from tabclass.session import input_table_path, spread
 from tabclass.sources.tables import student_years
 
@@ -58,7 +65,6 @@ CHECK_WEIGHTS = [0.00001, 0.01, 0.03, -0.005, -0.02]
 
 # Seeds and training shares of the keyed splits.
 TUNED_SPLIT_SEED, TUNED_TRAIN_SHARE = 1, 0.7
-TUNE_SEED, TUNE_SHARE = 2, 0.7
 COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE = 11, 0.7
 FIXED_REG, FIXED_RATIO = 0.3, 0.8
 
@@ -93,13 +99,13 @@ def imputed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.impute_mean(rows, RETENTION_IMPUTED)
 
 
-def comparison_rows(spark: SparkSession, folder: str) -> DataFrame:
+def comparison_rows(spark: SparkSession, folder: str, impute_before_split: bool = False) -> DataFrame:
     """Eligible rows split by student (seed 11, 70%), the five features imputed
-    with means fitted on the training split only."""
+    with means of the training split, or of all rows with ``impute_before_split``."""
     rows = with_keyed_split(eligible_rows(spark, folder), "studentid",
                             COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE)
-    means = cleaning.fit_means(rows.filter(F.col("split") == "train"), RETENTION_LINEAR_FEATURES)
-    return cleaning.fill_with_means(rows, means)
+    known = rows if impute_before_split else rows.filter(F.col("split") == "train")
+    return cleaning.fill_with_means(rows, cleaning.fit_means(known, RETENTION_LINEAR_FEATURES))
 
 
 def check_model() -> LinearModel:
@@ -457,14 +463,19 @@ def retention_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model comparison
 
-def _comparison_models(spark: SparkSession, folder: str):
-    rows = comparison_rows(spark, folder).select("split", "flag", *RETENTION_LINEAR_FEATURES)
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+def _compared_models(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Fit the three linear models on the training rows and test them."""
+    rows = spread(rows.select("split", "flag", *RETENTION_LINEAR_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     logistic = logistic_unpenalized(train, RETENTION_LINEAR_FEATURES, "flag")
     svm2, svm1 = fit_svms(train, RETENTION_LINEAR_FEATURES, "flag",
                           [SvmConfig("l2", 0.01), SvmConfig("l1", 0.05)])
-    return rows, logistic, svm2, svm1
+    result = compare_models(spark, rows, "flag", RETENTION_LINEAR_FEATURES, [
+        ("logistic", logistic, 0.5, True), ("svm_l2", svm2, 0.5, False),
+        ("svm_l1", svm1, 0.0, False)])
+    result = spark.createDataFrame(result.collect(), result.schema)
+    rows.unpersist()
+    return result
 
 
 def retention_logistic_unpenalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,22 +507,29 @@ def retention_svm_l1(spark: SparkSession, folder: str) -> DataFrame:
     return _svm_frame(spark, model)
 
 
-def retention_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def retention_model_comparison(spark: SparkSession, folder: str,
+                               reports_path: str | None = None) -> DataFrame:
     """Logistic regression against L2 and L1 linear SVMs on five imputed features.
 
-    Also computes the input's column profile and class counts, the reports the
-    comparison is read with.
+    The input's column profile and class counts are written as tables
+    ``profile`` and ``class_counts`` under ``reports_path``, by default a new
+    folder.
     """
     raw = student_years(spark, folder)
-    profiling.describe(raw, RETENTION_INPUTS).collect()
-    profiling.class_counts(accepted(raw), "flag").collect()
-    rows, logistic, svm2, svm1 = _comparison_models(spark, folder)
-    result = compare_models(spark, rows, "flag", RETENTION_LINEAR_FEATURES, [
-        ("logistic", logistic, 0.5, True), ("svm_l2", svm2, 0.5, False),
-        ("svm_l1", svm1, 0.0, False)])
-    result = spark.createDataFrame(result.collect(), result.schema)
-    rows.unpersist()
-    return result
+    write_reports({"profile": profiling.describe(raw, RETENTION_INPUTS),
+                   "class_counts": profiling.class_counts(accepted(raw), "flag")},
+                  reports_path or new_reports_path(spark, "retention_comparison"))
+    return _compared_models(spark, comparison_rows(spark, folder))
+
+
+def retention_imputation_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Test results of the three models with means from training rows only, and
+    with means that test rows leak into."""
+    leak_free, leaking = (
+        _compared_models(spark, comparison_rows(spark, folder, impute_before_split=before)).select(
+            F.lit(name).alias("imputation"), "model", "n_test", "accuracy", "auc_hard", "auc_score")
+        for name, before in (("train_only", False), ("before_split", True)))
+    return leak_free.unionAll(leaking)
 
 
 def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -531,18 +549,8 @@ def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- tuned model
 
 def tuned_search(spark: SparkSession, folder: str):
-    """The 90-setting hold-out search on the training split, and the refit.
-
-    Only the columns that the tuned jobs read are cached.
-    """
-    rows = model_rows(spark, folder).select(
-        "studentid", "split", "flag", *dict.fromkeys(["schoolid", *RETENTION_INPUTS]))
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
-    result = stored_holdout_search(
-        train, "retention_tuned", "studentid", "flag", RETENTION_ONE_HOT, RETENTION_INDEXED,
-        RETENTION_NUMERIC, grid(RETENTION_REG_GRID, RETENTION_ENET_GRID), TUNE_SEED, TUNE_SHARE)
-    return rows, result
+    """The 90-setting hold-out search on the training split, and the refit."""
+    return workflows.tuned_search(student_years(spark, folder), RETENTION_TUNED, keep=["schoolid"])
 
 
 def retention_tuned_logistic(spark: SparkSession, folder: str) -> DataFrame:

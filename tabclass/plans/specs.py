@@ -7,7 +7,7 @@ logic, and every job reads them from here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Outcome values a retention row must hold exactly to be modelled; the first is the positive class.
 RETENTION_POSITIVE = "RETAINED"
@@ -73,10 +73,17 @@ SURVIVAL_ENET_GRID = frange(2, 19, 1, 0.05)          # 0.10 .. 0.95 by 0.05
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a tuned workflow needs to know about its table."""
+    """What the tuned workflow needs to know about its table.
+
+    Rows count when ``outcome`` is one of ``accepted``; ``label`` names the
+    column that is then 1.0 for ``positive`` and 0.0 otherwise.
+    """
 
     key: str
     label: str
+    outcome: str
+    accepted: list
+    positive: str | int
     one_hot: list[str]
     indexed: list[str]
     numeric: list[str]
@@ -86,7 +93,6 @@ class ModelSpec:
     tune_ratio: float
     reg_grid: list[float]
     enet_grid: list[float]
-    extra: dict = field(default_factory=dict)
 
     @property
     def inputs(self) -> list[str]:
@@ -95,13 +101,14 @@ class ModelSpec:
 
 RETENTION_TUNED = ModelSpec(
     key="studentid", label="flag",
+    outcome="retained_completed_sy", accepted=RETENTION_ACCEPTED, positive=RETENTION_POSITIVE,
     one_hot=RETENTION_ONE_HOT, indexed=RETENTION_INDEXED, numeric=RETENTION_NUMERIC,
     split_seed=1, train_weight=0.7, tune_seed=2, tune_ratio=0.7,
     reg_grid=RETENTION_REG_GRID, enet_grid=RETENTION_ENET_GRID,
 )
 
 SURVIVAL_TUNED = ModelSpec(
-    key="PassengerId", label="label",
+    key="PassengerId", label="label", outcome=SURVIVAL_LABEL, accepted=[0, 1], positive=1,
     one_hot=SURVIVAL_ONE_HOT, indexed=SURVIVAL_INDEXED, numeric=SURVIVAL_NUMERIC,
     split_seed=1, train_weight=0.8, tune_seed=2, tune_ratio=0.7,
     reg_grid=SURVIVAL_REG_GRID, enet_grid=SURVIVAL_ENET_GRID,

@@ -16,10 +16,17 @@ from tabclass.operators import cleaning, metrics, profiling
 from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import logistic_unpenalized
 from tabclass.operators.svm import SvmConfig, fit_svms
-from tabclass.operators.tuning import fit_encoders, grid, stored_holdout_search
-from tabclass.plans.reports import compare_models, grid_frame, terms_frame, tuned_summary
+from tabclass.operators.tuning import fit_encoders
+from tabclass.plans import workflows
+from tabclass.plans.reports import (
+    compare_models,
+    grid_frame,
+    new_reports_path,
+    terms_frame,
+    tuned_summary,
+    write_reports,
+)
 from tabclass.plans.specs import (
-    SURVIVAL_ENET_GRID,
     SURVIVAL_IMPUTED,
     SURVIVAL_INDEXED,
     SURVIVAL_INPUTS,
@@ -27,14 +34,13 @@ from tabclass.plans.specs import (
     SURVIVAL_MODEL_COLUMNS,
     SURVIVAL_NUMERIC,
     SURVIVAL_ONE_HOT,
-    SURVIVAL_REG_GRID,
+    SURVIVAL_TUNED,
 )
 from tabclass.sources.csv_files import schema_report
 from tabclass.session import spread
 from tabclass.sources.tables import passengers
 
 SPLIT_SEED, TRAIN_SHARE = 1, 0.8
-TUNE_SEED, TUNE_SHARE = 2, 0.7
 COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE = 11, 0.7
 
 
@@ -121,27 +127,23 @@ def survival_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tuned_search(spark: SparkSession, folder: str):
-    """The 180-setting hold-out search on the training split, and the refit.
+    """The 180-setting hold-out search on the training split, and the refit."""
+    return workflows.tuned_search(passengers(spark, folder), SURVIVAL_TUNED, keep=["Survived"])
 
-    It first reports the input's schema and the non-null counts of the model
-    columns among passengers with a known age, the checks read before tuning.
-    """
-    raw = passengers(spark, folder)
-    schema_report(raw)
-    profiling.non_null_counts(cleaning.complete_cases(raw, ["Age"]),
-                              SURVIVAL_MODEL_COLUMNS[1:]).collect()
-    rows = model_rows(spark, folder).select("PassengerId", "Survived", "label", "split", *SURVIVAL_INPUTS)
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
-    result = stored_holdout_search(
-        train, "survival_tuned", "PassengerId", "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED,
-        SURVIVAL_NUMERIC, grid(SURVIVAL_REG_GRID, SURVIVAL_ENET_GRID), TUNE_SEED, TUNE_SHARE)
-    return rows, result
 
+def survival_tuned_logistic(spark: SparkSession, folder: str, reports_path: str | None = None) -> DataFrame:
+    """End-to-end tuned survival model: rows, positives and accuracy per split.
 
-def survival_tuned_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    """End-to-end tuned survival model: rows, positives and accuracy per split."""
+    The input's schema, the non-null counts of the model's columns among
+    passengers with a known age, and the coefficients are written as tables
+    ``schema``, ``non_null_counts`` and ``coefficients`` under
+    ``reports_path``, by default a new folder.
+    """
     rows, result = tuned_search(spark, folder)
+    write_reports({"schema": schema_report(passengers(spark, folder)),
+                   "non_null_counts": survival_non_null_counts(spark, folder),
+                   "coefficients": terms_frame(spark, result.refit.model)},
+                  reports_path or new_reports_path(spark, "survival_tuned"))
     return tuned_summary(spark, rows, result, "label")
 
 
