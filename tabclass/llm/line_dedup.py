@@ -1,10 +1,13 @@
-"""Removing runs of lines that an earlier document already has.
+"""Removing lines that an earlier document already has.
 
-Lines are hashed, and every two neighbouring lines form a gram. Of any two
+Lines are hashed. Each line with enough words is a fingerprint of its own, so
+it is found between any neighbours, and so are two lines that have enough words
+only together. Shorter lines recur by chance and go only as part of a run. For
+these runs every two neighbouring lines form a gram. Of any two
 neighbouring grams the one with the smaller hash is selected, so every run of
 three lines holds a selected gram, and equal runs select the same ones: these
-window minima are the fingerprints. Occurrences of a fingerprint meet by its
-hash. A match is extended by a line to the left and to the right, which closes
+window minima are fingerprints too. Occurrences of a fingerprint meet by its
+hash. A window minimum is extended by a line to the left and to the right, which closes
 the gap to the next fingerprint of a longer run. All but the first occurrence
 of a match are deleted.
 
@@ -26,6 +29,8 @@ from tabclass.llm.common import mixed, read_table, whole_text
 from tabclass.session import reliable_checkpoint
 
 GRAM = 2
+ENOUGH_WORDS = 3
+CHARS_PER_WORD = 10
 
 
 def run_hashes(lines: np.ndarray, length: int) -> np.ndarray:
@@ -45,18 +50,28 @@ def selected_grams(grams: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(grams) - 1) + (grams[1:] <= grams[:-1]))
 
 
+def words_in(line: str) -> int:
+    """Words of a line, or a tenth of its characters if that is more, as in scripts without spaces."""
+    return max(len(line.split()), len(line) // CHARS_PER_WORD)
+
+
 def fingerprint_matches(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first line and number of lines of each fingerprint and of its
-    extensions by one line."""
+    """Hash, first line and number of lines of each fingerprint and of the
+    window minima's extensions by one line."""
     from xxhash import xxh64_intdigest
 
-    lines = np.array([xxh64_intdigest(x.strip()) for x in text.split("\n")], dtype=np.uint64)
+    stripped = [x.strip() for x in text.split("\n")]
+    lines = np.array([xxh64_intdigest(x) for x in stripped], dtype=np.uint64)
+    words = np.array([words_in(x) for x in stripped])
+    alone = np.flatnonzero(words >= ENOUGH_WORDS)
+    together = (words[1:] + words[:-1] >= ENOUGH_WORDS) & (np.minimum(words[1:], words[:-1]) < ENOUGH_WORDS)
     grams, longer = run_hashes(lines, GRAM), run_hashes(lines, GRAM + 1)
     chosen = selected_grams(grams)
     left, right = chosen[chosen > 0] - 1, chosen[chosen < len(grams) - 1]
-    runs = np.union1d(left, right)
-    return (np.concatenate([grams[chosen], longer[runs]]), np.concatenate([chosen, runs]),
-            np.repeat([GRAM, GRAM + 1], [len(chosen), len(runs)]))
+    runs, pairs = np.union1d(left, right), np.union1d(chosen, np.flatnonzero(together))
+    return (np.concatenate([run_hashes(lines, 1)[alone], grams[pairs], longer[runs]]),
+            np.concatenate([alone, pairs, runs]),
+            np.repeat([1, GRAM, GRAM + 1], [len(alone), len(pairs), len(runs)]))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -75,17 +90,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     runs = reliable_checkpoint(docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
                                .mapInArrow(mapped, "key long, doc_id long, line int, length int"))
     first = runs.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    first = first.filter("n > 1").select("key", "first")
+    # Stored apart, so that the join can split the rows of a very common line over tasks.
+    first = reliable_checkpoint(first.filter("n > 1").select("key", "first"))
     return (runs.join(first, "key").filter(F.struct("doc_id", "line") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set(F.struct("line", "length")).alias("runs")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) without the lines
-    of runs that occurred earlier.
+    that occurred earlier.
 
-    Every later copy of a run of three or more lines is deleted; one of two
-    lines is deleted where it is a fingerprint or all of a text's lines. Lines
+    Every later copy of a line of three or more words is deleted, as is every
+    later copy of a run of three or more lines, or of two lines that have three
+    words together. Other short lines stay, but for pairs of them that are
+    window minima. Thirty characters count as three words. Lines
     are equal up to white space at their ends. Earlier means a smaller
     ``doc_id``, or an earlier line of the same text. All rows stay; a text
     that is deleted whole becomes empty. Texts without repeats are unchanged,

@@ -39,6 +39,15 @@ def test_later_runs_go_and_nothing_else(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_single_lines_go_between_any_neighbours(spark):
+    long = "a line that says the same thing in every text"
+    texts = {1: f"one\n{long}\ntwo", 2: f"three\n  {long}\nfour", 3: long, 4: f"{long}\nfive", 5: "one", 6: "six\none\nseven",
+             7: "語" * 40, 8: "eight\n" + "語" * 40, 9: "nine\nso it\nends\nten", 10: "eleven\nso it\nends\ntwelve"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == texts | {2: "three\nfour", 3: "", 4: "five", 8: "eight", 10: "eleven\ntwelve"}
+
+
 def slow_edits(pattern, text):
     row = list(range(len(pattern) + 1))
     best = row[-1]
