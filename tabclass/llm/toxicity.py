@@ -2,7 +2,10 @@
 
 Labels exist for documents only. A document counts as toxic when at least one
 of its sentences is, so each sentence gets a probability from the terms in it
-and the document's is their noisy-or, ``1 - product(1 - p)``. Training fits the
+and the document's is their noisy-or, ``1 - product(1 - p)``. What a sentence
+would have without any known term, the bias, enters that product once per
+document, and each sentence adds only what its terms raise it by; so a text does
+not become toxic by its length. Training fits the
 sentence model through that formula to the document labels; scoring then also
 tells which sentence offends most.
 """
@@ -41,8 +44,9 @@ class SentenceModel:
         """Probability that the text is toxic, its most toxic sentence, and
         that sentence's probability. ``known`` keeps the weighted terms of
         words already seen."""
-        clean, worst, worst_odds = 0, None, self.bias
-        log_none = 0.0
+        worst, worst_odds = None, self.bias
+        base = float(np.logaddexp(0, self.bias))
+        log_none = -base
         for sentence in SENTENCE_END.split(text.lower()):
             terms = None
             for word in LETTERS.findall(sentence):
@@ -54,13 +58,11 @@ class SentenceModel:
                 if found:
                     terms = {*found} if terms is None else terms.union(found)
             if terms is None:
-                clean += 1
                 continue
             odds = self.bias + sum(self.weights[t] for t in terms)
-            log_none -= float(np.logaddexp(0, odds))
+            log_none -= max(float(np.logaddexp(0, odds)) - base, 0.0)
             if odds > worst_odds:
                 worst, worst_odds = sentence.strip(), odds
-        log_none -= clean * float(np.logaddexp(0, self.bias))
         return float(-np.expm1(log_none)), worst, float(1 / (1 + np.exp(-worst_odds)))
 
 
@@ -100,8 +102,7 @@ def fit_sentence_model(labelled: DataFrame, max_documents: int = 8000, max_terms
     vocabulary = [r.term for r in counts.filter(lean > 3).orderBy(lean.desc(), "term").limit(max_terms).select("term").collect()]
     known = F.array(*[F.lit(t) for t in vocabulary]) if vocabulary else F.array().cast("array<string>")
     hits = F.transform("sentences", lambda s: F.array_intersect(s, known))
-    bag_rows = bags.select("toxic", F.size("sentences").alias("n"),
-                           F.filter(hits, lambda s: F.size(s) > 0).alias("hits")).collect()
+    bag_rows = bags.select("toxic", F.filter(hits, lambda s: F.size(s) > 0).alias("hits")).collect()
     bags.unpersist()
     return _fit(bag_rows, vocabulary, base, steps)
 
@@ -110,7 +111,6 @@ def _fit(bags: list, vocabulary: list[str], base: float, steps: int) -> Sentence
     """Gradient descent (Adam) on the documents' log loss, with a small L2 penalty."""
     place = {t: i for i, t in enumerate(vocabulary)}
     toxic = np.array([b.toxic for b in bags], dtype=float)
-    clean = np.array([b.n - len(b.hits) for b in bags], dtype=float)
     bag_of = np.array([i for i, b in enumerate(bags) for _ in b.hits], dtype=np.int64)
     sentence_of, term_of = [], []
     for i, hit in enumerate(h for b in bags for h in b.hits):
@@ -118,16 +118,19 @@ def _fit(bags: list, vocabulary: list[str], base: float, steps: int) -> Sentence
         term_of += [place[t] for t in hit]
     sentence_of, term_of = np.array(sentence_of, dtype=np.int64), np.array(term_of, dtype=np.int64)
     theta = np.zeros(len(vocabulary) + 1)
-    theta[-1] = np.log(base / 10 / max(np.mean([b.n for b in bags]), 1))
+    theta[-1] = np.log(base / 10)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        odds = theta[-1] + np.bincount(sentence_of, theta[term_of], len(bag_of))
-        none = np.bincount(bag_of, np.logaddexp(0, odds), len(bags)) + clean * np.logaddexp(0, theta[-1])
+        raised = np.bincount(sentence_of, theta[term_of], len(bag_of))
+        odds, counts = theta[-1] + raised, raised >= 0
+        none = np.logaddexp(0, theta[-1]) + np.bincount(
+            bag_of, counts * (np.logaddexp(0, odds) - np.logaddexp(0, theta[-1])), len(bags))
         p = np.clip(-np.expm1(-none), 1e-9, 1.0)
         slope = (1 - toxic) - toxic * (1 - p) / p
-        by_sentence = slope[bag_of] / (1 + np.exp(-odds)) if len(bag_of) else np.zeros(0)
+        by_sentence = counts * slope[bag_of] / (1 + np.exp(-odds)) if len(bag_of) else np.zeros(0)
+        once = slope.sum() - (counts * slope[bag_of]).sum()
         grad = np.append(np.bincount(term_of, by_sentence[sentence_of], len(vocabulary)),
-                         by_sentence.sum() + (slope * clean).sum() / (1 + np.exp(-theta[-1]))) / len(bags)
+                         by_sentence.sum() + once / (1 + np.exp(-theta[-1]))) / len(bags)
         grad[:-1] += 1e-4 * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad ** 2
         theta -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-9)

@@ -24,5 +24,8 @@ def test_learns_the_offending_sentence(spark):
         assert (r.toxicity.score >= 0.3) == bool(r.toxic), r
         if r.toxic:
             assert any(b in r.toxicity.sentence for b in bad)
+    clean = ". ".join(" ".join(random.choices(words, k=8)) for _ in range(20_000))
+    assert model.score(clean, {})[0] < 0.3
+    assert model.score("zz zz. " * 20_000, {})[0] == model.score("", {})[0]
     assert with_toxicity(docs.limit(0), model).count() == 0
     assert fit_sentence_model(docs.filter("toxic = 0")).weights == {}
