@@ -144,10 +144,10 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
     Pass 1 unpivots the scores and builds, per column, a KLL quantile sketch
     (rank error about 1.7/``sketch_k``) and a distinct-count estimate; the
     sketches merge across tasks, so the pass is one grouped aggregate with a
-    handful of rows per task crossing the shuffle. Columns with at most an
-    estimated three quarters of ``max_bins`` distinct values (five standard
-    errors below the limit) use the values themselves as bins, which is
-    exact; the others are bucketed at the ``quantile_bins``-quantile cut
+    handful of rows per task crossing the shuffle. Columns whose estimate is
+    near ``max_bins`` (five standard errors or more to each side) have their distinct
+    values counted exactly. Columns with at most ``max_bins`` distinct values
+    use the values themselves as bins, which is exact; the others are bucketed at the ``quantile_bins``-quantile cut
     points by a JVM binary search, so each bin holds about 1/``quantile_bins``
     of the rows and ties inside a bin shift the AUC by at most half a bin's
     share. Pass 2 counts positives and negatives per (column, bin) and
@@ -161,10 +161,15 @@ def binned_column_aucs(df: DataFrame, cols: Sequence[str], label: str,
         "column", "distinct",
         F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(p) for p in probs]))
         .alias("cuts")).collect()}
+    distinct = {c: r["distinct"] or 0 for c, r in stats.items()}
+    near = [c for c in cols if 0.75 * max_bins < distinct.get(c, 0) <= 1.35 * max_bins]
+    if near:
+        distinct |= {r["column"]: r["n"] for r in long_scores(df, near, label).select("column", "score").distinct()
+                     .groupBy("column").agg(F.count("*").alias("n")).collect()}
     splits_by_col: dict[str, list[float] | None] = {}
     for c in cols:
         row = stats.get(c)
-        if row is None or (row["distinct"] or 0) <= int(max_bins * 0.75) or not row["cuts"]:
+        if row is None or distinct[c] <= max_bins or not row["cuts"]:
             splits_by_col[c] = None
         else:
             inner = sorted(set(float(x) for x in row["cuts"]))[:-1]

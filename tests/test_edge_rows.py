@@ -23,6 +23,13 @@ def test_many_values_stay_within_the_bins(spark):
     assert found.n_rows == 1105 and abs(found.auc - 0.5) < 0.01
 
 
+@pytest.mark.parametrize("size", [760, 915, 1000])
+def test_up_to_the_limit_the_values_are_the_bins(spark, size):
+    rows = spark.range(3 * size).selectExpr(f"cast(id % {size} as double) a", "cast(id * id % 7 < 3 as double) label")
+    exact = metrics.column_aucs(rows, ["a"], "label").first().auc
+    assert metrics.binned_column_aucs(rows, ["a"], "label").first().auc == pytest.approx(exact, abs=1e-12)
+
+
 def test_an_empty_split_keeps_its_row(spark):
     rows = spark.createDataFrame([("train", 1.0, 1.0)], "split string, label double, prediction double")
     got = {r.split: (r.tp, r.accuracy) for r in metrics.every_split(
