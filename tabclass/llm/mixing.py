@@ -157,25 +157,31 @@ class Mix:
 
     def texts(self) -> DataFrame:
         """The mixed text, a row per slot: (shard, slot, source, block, n_words,
-        text), words joined by one space."""
+        text, doc_ids), words joined by one space. ``doc_ids`` are the documents
+        whose words the slot uses, in the order of the text."""
         b = self.block_words
         lead = F.least(F.lit(b) - F.col("start") % b, F.col("size"))
         spaced = F.trim(F.regexp_replace(whole_text(F.col("text")), r"[\x20\x09-\x0D]+", " "))
         placed = self.starts().join(self.docs.select("doc_id", "text"), "doc_id").select(
-            "source", "start", lead.alias("lead"), spaced.alias("text"))
+            "doc_id", "source", "start", lead.alias("lead"), spaced.alias("text"))
         head = F.regexp_substr("text", F.concat(F.lit(r"^(?: ?[^ ]++){"), F.col("lead"), F.lit("}")))
         placed = placed.withColumn("head", head)
         rest = F.expr("substring(text, length(head) + 1)")
-        cut = placed.select("source", "start", F.posexplode(F.concat(
+        cut = placed.select("doc_id", "source", "start", F.posexplode(F.concat(
             F.array("head"), F.regexp_extract_all(rest, F.lit(rf"(?: ?[^ ]++){{1,{b}}}"), F.lit(0)))).alias("n", "words"))
         block = F.floor(F.col("start") / b) + F.col("n")
-        blocks = cut.groupBy("source", block.alias("block")).agg(F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("start", "words"))), lambda x: F.trim(x["words"])), " ").alias("text"))
+        low = F.when(F.col("n") == 0, F.col("start") % b).otherwise(0).alias("low")
+        blocks = cut.groupBy("source", block.alias("block")).agg(
+            F.array_sort(F.collect_list(F.struct("start", "words", low, "doc_id"))).alias("pieces")).select(
+            "source", "block", F.array_join(F.transform("pieces", lambda x: F.trim(x["words"])), " ").alias("text"),
+            F.transform("pieces", lambda x: F.struct(x["low"].alias("low"), x["doc_id"].alias("doc_id"))).alias("owners"))
         slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take", "shard", "slot").hint("merge")
         used = blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
         words = F.slice(F.split("text", " "), F.lit(1), F.col("take").cast("int"))
         return used.select("shard", "slot", "source", "block", F.size(words).cast("long").alias("n_words"),
-                           F.array_join(words, " ").alias("text"))
+                           F.array_join(words, " ").alias("text"),
+                           F.transform(F.filter("owners", lambda x: x["low"] < F.col("take")),
+                                       lambda x: x["doc_id"]).alias("doc_ids"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,7 @@ def test_mix_meets_targets_and_keeps_words(spark):
     for r in texts:
         words = r.text.split()
         assert len(words) == r.n_words <= 16
+        assert r.doc_ids == list(dict.fromkeys(int(w[1:].split("_")[0]) if w != "one" else 902 for w in words))
         for w in words:
             counts[int(w[1:].split("_")[0]) if w != "one" else 902] += 1
     assert counts == {i: n for i, n in taken.items() if n}
