@@ -4,7 +4,8 @@ An item that occurs in a text with at most ``e`` character edits leaves at
 least one of any ``e + 1`` pieces of it unchanged. Each item is therefore cut
 into that many pieces; one automaton finds every exact piece in a document, and
 only the surroundings of a hit are compared with the whole item, by Myers'
-bit-parallel edit distance.
+bit-parallel edit distance. Short items count only unedited and between word
+borders, as parts of words and edited short words occur anywhere.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ class Matcher:
         surroundings."""
         if self.empty:
             return []
-        text = plain(text)
+        text = f" {plain(text)} "
         spans: dict[Item, list[list[int]]] = {}
         for end, (length, places) in self.automaton.iter(text):
             for item, place in places:
@@ -102,7 +103,8 @@ class Matcher:
                     own.append([start, stop])
         found = []
         for item, own in spans.items():
-            edits = [e for a, b in own if (e := edits_within(item.text, text[max(a, 0):b], item.budget)) is not None]
+            # Without a budget the one piece is the whole item.
+            edits = [0] if not item.budget else [e for a, b in own if (e := edits_within(item.text, text[max(a, 0):b], item.budget)) is not None]
             if edits:
                 found.append((item.item_id, min(edits)))
         return sorted(found)
@@ -111,14 +113,16 @@ class Matcher:
 def benchmark_items(benchmark: DataFrame, edit_share: float, min_chars: int) -> list[Item]:
     """The items worth looking for, checked to be small enough for every task.
 
-    Null items and those with fewer than ``min_chars`` characters of plain
-    text are left out, as short ones occur anywhere.
+    Items with fewer than ``min_chars`` characters of plain text have no edit
+    budget and a space at either end, so that they match whole words only. Null
+    items and those without letters and digits are left out.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {size} characters; pass it in parts of {MAX_BENCHMARK_CHARS}")
     texts = {(r.item_id, plain(r.text or "")) for r in benchmark.select("item_id", "text").collect()}
-    return [Item(i, t, int(len(t) * edit_share)) for i, t in sorted(texts, key=str) if len(t) >= min_chars]
+    return [Item(i, t, int(len(t) * edit_share)) if len(t) >= min_chars else Item(i, f" {t} ", 0)
+            for i, t in sorted(texts, key=str) if t]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, min_chars: int = 40,
@@ -127,7 +131,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     an array of (item_id, edits).
 
     An item counts when at most ``edit_share`` of its characters are edited,
-    after lower-casing and ignoring punctuation. Texts are searched whole; null
+    after lower-casing and ignoring punctuation; one with fewer than
+    ``min_chars`` characters counts only as unedited whole words. Texts are searched whole; null
     and empty ones have no leaks, nor has any text when the benchmark is empty.
     ``leaks`` replaces a column of that name.
     """

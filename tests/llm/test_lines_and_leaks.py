@@ -76,3 +76,11 @@ def test_edit_distance_and_leaks(spark):
     got = {r.doc_id: {x.item_id for x in r.leaks} for r in with_leaks(docs, benchmark).collect()}
     assert got == {1: {0}, 2: set(), 3: {1}, 4: set(), 5: set(), 6: {4}, 7: set(), 8: {2, 3}}
     assert all(not r.leaks for r in with_leaks(docs, benchmark.limit(0)).collect())
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who is it?"), (2, "ten"), (3, "?!"), (4, None)], "item_id long, text string")
+    texts = {1: "who is it", 2: "He asked: who is... IT? Often.", 3: "who is item ten", 4: "who is at", 5: "", 6: "ten ten"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
+    assert got == {1: [(1, 0)], 2: [(1, 0)], 3: [(2, 0)], 4: [], 5: [], 6: [(2, 0)]}
