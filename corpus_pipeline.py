@@ -20,9 +20,11 @@ MOST_TOXIC = 0.3
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is under the limit."""
+    """Documents whose toxicity score is under the limit. Those without an id
+    are given a negative one, by which later stages can tell them apart."""
     model = toxicity.fit_sentence_model(toxicity.training_rows(docs, read_table(spark, sf_dir, "labels")))
-    return toxicity.with_toxicity(docs, model).filter(F.col("toxicity.score") < MOST_TOXIC).select(docs.columns)
+    civil = toxicity.with_toxicity(docs, model).filter(F.col("toxicity.score") < MOST_TOXIC).select(docs.columns)
+    return civil.withColumn("doc_id", F.coalesce("doc_id", -1 - F.monotonically_increasing_id()))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +33,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    stays = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi")
+    """Of each group of near-duplicates, the document with the smallest id.
+    Documents without an id all stay."""
+    goes = simhash.near_duplicates(docs).groupBy("doc_id").agg(
+        F.every(F.col("doc_id") != F.col("component_id")).alias("goes")).filter("goes").select("doc_id")
+    return docs.join(goes, "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                      pa.array(lines.astype(np.int32)), pa.array(lengths.astype(np.int32))],
                     ["key", "doc_id", "line", "length"])
 
-    runs = reliable_checkpoint(docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
+    runs = reliable_checkpoint(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
                                .mapInArrow(mapped, "key long, doc_id long, line int, length int"))
     first = runs.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     # Stored apart, so that the join can split the rows of a very common line over tasks.
@@ -107,7 +107,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     are equal up to white space at their ends. Earlier means a smaller
     ``doc_id``, or an earlier line of the same text. All rows stay; a text
     that is deleted whole becomes empty. Texts without repeats are unchanged,
-    null stays null, and rows with the same id count as one document.
+    null stays null, and rows with the same id count as one document. Rows
+    without an id are neither compared nor changed.
     """
     @F.pandas_udf("string")
     def without(texts, runs):
