@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators.logistic import LinearModel
@@ -39,20 +39,20 @@ class SvmConfig:
     tol: float = 0.001
 
 
-def _double_literal(value: float) -> str:
-    """Exact SQL text of a double (shortest round-trip decimal)."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+def _signed_weights(weights: np.ndarray) -> Column:
+    """w and then -w as one array. Unlike single numbers an array is no part of the
+    generated code, so all iterations run the code compiled for the first one."""
+    values = ", ".join(f"CAST('{float(w)!r}' AS DOUBLE)" for w in np.concatenate([weights, -weights]))
+    return F.expr(f"array({values})")
 
 
-def _subgradient_sums(weights: np.ndarray) -> list[str]:
-    """SQL of the per-feature subgradient sums at ``weights`` over columns x0.. and z.
-
-    Built as text so that each iteration costs one parse on the JVM side
-    rather than hundreds of small expression-building calls.
-    """
-    margin = " + ".join(f"{_double_literal(w)} * x{j}" for j, w in enumerate(weights))
-    active = f"z * ({margin}) < 1.0"
-    return [f"sum(CASE WHEN {active} THEN -z * x{j} ELSE 0.0D END)" for j in range(len(weights))]
+def _subgradient_columns(number: int, d: int) -> tuple[Column, list[Column]]:
+    """Whether a row lies inside the margin of machine ``number``, z (w.x) < 1,
+    and the machine's subgradient sums. ``side`` says where the half of the
+    signed weights for the row's label begins."""
+    margin = " + ".join(f"w{number}[side + {j}] * x{j}" for j in range(d))
+    return F.expr(f"{margin} < 1.0D").alias(f"in{number}"), [
+        F.expr(f"sum(CASE WHEN in{number} THEN -z * x{j} ELSE 0.0D END)").alias(f"g{number}_{j}") for j in range(d)]
 
 
 def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
@@ -62,23 +62,23 @@ def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
     names = list(names) if names is not None else list(feature_cols)
     d = len(feature_cols)
     data = train.select(*[F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(feature_cols)],
-                        (F.lit(2.0) * F.col(label_col).cast("double") - F.lit(1.0)).alias("z"))
+                        (F.lit(2.0) * F.col(label_col).cast("double") - F.lit(1.0)).alias("z"),
+                        F.when(F.col(label_col) == 1, 0).otherwise(d).alias("side"))
     if persist:
         data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         weights = [np.zeros(d) for _ in configs]
         done = [False] * len(configs)
         steps = [0] * len(configs)
+        n_rows, columns = F.count("*").alias("n"), [_subgradient_columns(m, d) for m in range(len(configs))]
         max_iter = max((c.iterations for c in configs), default=0)
         for t in range(1, max_iter + 1):
             live = [m for m, c in enumerate(configs) if not done[m] and t <= c.iterations]
             if not live:
                 break
-            aggs = [F.count(F.lit(1)).alias("n")]
-            for m in live:
-                aggs += [F.expr(text).alias(f"g{m}_{j}")
-                         for j, text in enumerate(_subgradient_sums(weights[m]))]
-            row = data.agg(*aggs).collect()[0]
+            weighted = data.select("*", *[_signed_weights(weights[m]).alias(f"w{m}") for m in live])
+            row = weighted.select("*", *[columns[m][0] for m in live]).agg(
+                n_rows, *[g for m in live for g in columns[m][1]]).collect()[0]
             n = row["n"]
             if not n:
                 raise ValueError("cannot train an SVM on an empty table")

@@ -1,5 +1,5 @@
 """Reports shared by the retention and survival jobs: coefficients, grid
-results, per-split accuracy of a tuned model, and model comparisons."""
+results and per-split accuracy of a tuned model."""
 
 from __future__ import annotations
 
@@ -54,26 +54,3 @@ def tuned_summary(spark: SparkSession, rows: DataFrame, result, label: str) -> D
     out = spark.createDataFrame(out.collect(), out.schema)
     rows.unpersist()
     return out
-
-
-def compare_models(spark: SparkSession, rows: DataFrame, label: str, features: list[str],
-                   models: list[tuple[str, LinearModel, float, bool]]) -> DataFrame:
-    """Test metrics per model: threshold, rows, accuracy, hard AUC and score AUC.
-
-    ``models`` holds (name, model, threshold, on_probability). All models are
-    scored in one projection of the test rows and evaluated together.
-    """
-    test = rows.filter(F.col("split") == "test")
-    cols = [F.col(c).cast("double") for c in features]
-    structs = []
-    for name, model, threshold, on_probability in models:
-        score = model.probability(cols) if on_probability else model.margin(cols)
-        structs.append(F.struct(F.lit(name).alias("model"), F.lit(threshold).alias("threshold"),
-                                score.alias("score"),
-                                metrics.predicted(score, threshold).alias("prediction")))
-    long = test.select(F.col(label).cast("double").alias("label"), F.inline(F.array(*structs)))
-    aucs = metrics.hard_and_score_auc(long, "label", "prediction", "score", ["model", "threshold"])
-    accs = metrics.accuracy(long, "label", "prediction", ["model"])
-    return aucs.join(accs.select("model", "accuracy"), "model").select(
-        "model", "threshold", F.col("n_rows").cast("bigint").alias("n_test"), "accuracy",
-        "auc_hard", "auc_score")

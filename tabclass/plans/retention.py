@@ -30,7 +30,7 @@ from tabclass.operators.logistic import LinearModel, logistic_unpenalized
 from tabclass.operators.splitting import with_keyed_split, with_random_split
 from tabclass.operators.svm import SvmConfig, fit_svms
 from tabclass.operators.tuning import fit_encoded, fit_encoders
-from tabclass.plans import workflows
+from tabclass.plans import comparison, workflows
 from tabclass.plans.specs import (
     RETENTION_ACCEPTED,
     RETENTION_CSV_COLUMNS,
@@ -48,14 +48,13 @@ from tabclass.plans.specs import (
     RETENTION_YEAR_NUMERIC,
 )
 from tabclass.plans.reports import (
-    compare_models,
     grid_frame,
     new_reports_path,
     terms_frame,
     tuned_summary,
     write_reports,
 )
-from tabclass.session import input_table_path, spread
+from tabclass.session import input_table_path
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -102,10 +101,7 @@ def imputed_rows(spark: SparkSession, folder: str) -> DataFrame:
 def comparison_rows(spark: SparkSession, folder: str, impute_before_split: bool = False) -> DataFrame:
     """Eligible rows split by student (seed 11, 70%), the five features imputed
     with means of the training split, or of all rows with ``impute_before_split``."""
-    rows = with_keyed_split(eligible_rows(spark, folder), "studentid",
-                            COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE)
-    known = rows if impute_before_split else rows.filter(F.col("split") == "train")
-    return cleaning.fill_with_means(rows, cleaning.fit_means(known, RETENTION_LINEAR_FEATURES))
+    return comparison.comparison_rows(student_years(spark, folder), comparison.RETENTION_COMPARISON, impute_before_split)
 
 
 def check_model() -> LinearModel:
@@ -463,21 +459,6 @@ def retention_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model comparison
 
-def _compared_models(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Fit the three linear models on the training rows and test them."""
-    rows = spread(rows.select("split", "flag", *RETENTION_LINEAR_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
-    logistic = logistic_unpenalized(train, RETENTION_LINEAR_FEATURES, "flag")
-    svm2, svm1 = fit_svms(train, RETENTION_LINEAR_FEATURES, "flag",
-                          [SvmConfig("l2", 0.01), SvmConfig("l1", 0.05)])
-    result = compare_models(spark, rows, "flag", RETENTION_LINEAR_FEATURES, [
-        ("logistic", logistic, 0.5, True), ("svm_l2", svm2, 0.5, False),
-        ("svm_l1", svm1, 0.0, False)])
-    result = spark.createDataFrame(result.collect(), result.schema)
-    rows.unpersist()
-    return result
-
-
 def retention_logistic_unpenalized(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of unpenalised logistic regression on the five imputed features."""
     rows = comparison_rows(spark, folder)
@@ -519,17 +500,19 @@ def retention_model_comparison(spark: SparkSession, folder: str,
     write_reports({"profile": profiling.describe(raw, RETENTION_INPUTS),
                    "class_counts": profiling.class_counts(accepted(raw), "flag")},
                   reports_path or new_reports_path(spark, "retention_comparison"))
-    return _compared_models(spark, comparison_rows(spark, folder))
+    return spark.createDataFrame(
+        comparison.compare_classifiers(raw, comparison.RETENTION_COMPARISON).metrics, comparison.METRICS)
 
 
 def retention_imputation_leakage(spark: SparkSession, folder: str) -> DataFrame:
     """Test results of the three models with means from training rows only, and
     with means that test rows leak into."""
-    leak_free, leaking = (
-        _compared_models(spark, comparison_rows(spark, folder, impute_before_split=before)).select(
-            F.lit(name).alias("imputation"), "model", "n_test", "accuracy", "auc_hard", "auc_score")
-        for name, before in (("train_only", False), ("before_split", True)))
-    return leak_free.unionAll(leaking)
+    raw = student_years(spark, folder)
+    rows = [(name, model, *measures) for name, before in (("train_only", False), ("before_split", True))
+            for model, _, *measures in comparison.compare_classifiers(
+                raw, comparison.RETENTION_COMPARISON, impute_before_split=before).metrics]
+    return spark.createDataFrame(rows, "imputation string, model string, n_test bigint, accuracy double, "
+                                       "auc_hard double, auc_score double")
 
 
 def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,19 +7,15 @@ Every job takes a ``SparkSession`` and the folder holding the tables, reads
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import keyed_unit
 from tabclass.operators import cleaning, metrics, profiling
 from tabclass.operators.encoding import fit_one_hot, frequency_table
-from tabclass.operators.logistic import logistic_unpenalized
-from tabclass.operators.svm import SvmConfig, fit_svms
 from tabclass.operators.tuning import fit_encoders
-from tabclass.plans import workflows
+from tabclass.plans import comparison, workflows
 from tabclass.plans.reports import (
-    compare_models,
     grid_frame,
     new_reports_path,
     terms_frame,
@@ -37,11 +33,9 @@ from tabclass.plans.specs import (
     SURVIVAL_TUNED,
 )
 from tabclass.sources.csv_files import schema_report
-from tabclass.session import spread
 from tabclass.sources.tables import passengers
 
 SPLIT_SEED, TRAIN_SHARE = 1, 0.8
-COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE = 11, 0.7
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -200,23 +194,8 @@ def survival_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def survival_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression against L2 and L1 linear SVMs on passenger survival."""
-    df = labelled(passengers(spark, folder))
-    rows = df.withColumn("split", F.when(
-        keyed_unit(COMPARISON_SPLIT_SEED, "PassengerId") < F.lit(COMPARISON_TRAIN_SHARE),
-        F.lit("train")).otherwise(F.lit("test")))
-    means = cleaning.fit_means(rows.filter(F.col("split") == "train"), SURVIVAL_IMPUTED)
-    rows = cleaning.fill_with_means(rows, means).select("split", "label", *SURVIVAL_LINEAR_FEATURES)
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
-    logistic = logistic_unpenalized(train, SURVIVAL_LINEAR_FEATURES, "label")
-    svm2, svm1 = fit_svms(train, SURVIVAL_LINEAR_FEATURES, "label",
-                          [SvmConfig("l2", 0.01), SvmConfig("l1", 0.05)])
-    result = compare_models(spark, rows, "label", SURVIVAL_LINEAR_FEATURES, [
-        ("logistic", logistic, 0.5, True), ("svm_l2", svm2, 0.5, False),
-        ("svm_l1", svm1, 0.0, False)])
-    result = spark.createDataFrame(result.collect(), result.schema)
-    rows.unpersist()
-    return result
+    return spark.createDataFrame(comparison.compare_classifiers(
+        passengers(spark, folder), comparison.SURVIVAL_COMPARISON).metrics, comparison.METRICS)
 
 
 # ---------------------------------------------------------------- reference SQL

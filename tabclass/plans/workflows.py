@@ -93,7 +93,7 @@ def outcome_training_report(spark: SparkSession, folder: str, reports_path: str
     """The full run report of the tuned classifier on both sets of raw CSV lines."""
     path = reports_path or new_reports_path(spark, "outcome_training")
     retention, survival = (
-        training_report(load(spark, folder), spec, f"{path}/{name}").select(F.lit(name).alias("dataset"), "*")
+        training_report(load(spark, folder).drop("file_name", "line_no"), spec, f"{path}/{name}").select(F.lit(name).alias("dataset"), "*")
         for name, load, spec in (("retention", retention_csv_load, RETENTION_TUNED),
                                  ("survival", passenger_csv_load, SURVIVAL_TUNED)))
     return retention.unionAll(survival)

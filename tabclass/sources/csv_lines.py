@@ -29,15 +29,16 @@ from pyspark.sql import functions as F
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _FIELD_PATTERN = f",({_FIELD})"
-_INT_PATTERN = "^-?[0-9]+$"
-_DOUBLE_PATTERN = r"^(?:-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)$"
+# \z is the very end of a text; $ would also match before a last carriage return or line separator.
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DOUBLE_PATTERN = r"^(?:-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\z"
 
 TYPES = ("int", "bigint", "double", "string")
 
 
 def clean_text(line: Column) -> Column:
     """The line without a leading byte order mark or a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> tuple[Column, Column]:

@@ -179,3 +179,14 @@ def test_read_csv_round_trip_with_charset_alias(spark, tmp_path, sf0001):
     assert report["Age"] == "double"
     typed = read_csv(spark, path, schema=passengers.schema)
     assert typed.exceptAll(passengers).count() == 0
+
+
+@pytest.mark.parametrize("ending", ["\r\r", "\u0085", " ", " ", "\n"])
+def test_control_characters_after_a_number_reject_the_line(spark, ending):
+    lines = spark.createDataFrame([("f", 2, f"1,2.5{ending}"), ("f", 3, f"1{ending},2.5"), ("f", 4, "1,2.5\r")],
+                                  "file_name string, line_no bigint, line string")
+    typed, rejects = csv_lines.parse_lines(lines, [("a", "int"), ("b", "double")])
+    assert [(r.line_no, r.a, r.b) for r in typed.collect()] == [(4, 1, 2.5)]
+    assert {r.line_no: r.bad_column for r in rejects.collect()} == {2: "b", 3: "a"}
+    kinds = {r["column"]: r.type for r in csv_lines.infer_types(lines, ["a", "b"]).collect()}
+    assert kinds == {"a": "string", "b": "string"}
