@@ -27,9 +27,11 @@ from tabclass.functions.expressions import (
 from tabclass.operators import cleaning, dedup, metrics, profiling
 from tabclass.operators.encoding import fit_one_hot, frequency_table
 from tabclass.operators.logistic import LinearModel, logistic_unpenalized
+from tabclass.operators.normal_imputation import fit_normal, impute_normal
 from tabclass.operators.splitting import with_keyed_split, with_random_split
 from tabclass.operators.svm import SvmConfig, fit_svms
 from tabclass.operators.tuning import fit_encoded, fit_encoders
+from tabclass.operators.uncertainty import clustered_errors
 from tabclass.plans import comparison, workflows
 from tabclass.plans.specs import (
     RETENTION_ACCEPTED,
@@ -54,7 +56,7 @@ from tabclass.plans.reports import (
     tuned_summary,
     write_reports,
 )
-from tabclass.session import input_table_path
+from tabclass.session import input_table_path, spread
 from tabclass.sources.tables import student_years
 
 # A fixed five-feature logistic model used to check scoring jobs:
@@ -155,6 +157,15 @@ def retention_impute_train_means(spark: SparkSession, folder: str) -> DataFrame:
         *RETENTION_ROW_ID, "split", "flag", *RETENTION_IMPUTED)
 
 
+def retention_multivariate_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven columns' missing values filled from each row's other values, by the
+    normal distribution that fits the training rows' present values best."""
+    rows = with_keyed_split(eligible_rows(spark, folder), "studentid",
+                            COMPARISON_SPLIT_SEED, COMPARISON_TRAIN_SHARE)
+    model = fit_normal(rows.filter(F.col("split") == "train"), RETENTION_IMPUTED)
+    return impute_normal(rows.select(*RETENTION_ROW_ID, "split", "flag", *RETENTION_IMPUTED), model)
+
+
 def retention_imputed_rejoin(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed columns rebuilt as one-column frames inner-joined on the row key.
 
@@ -467,6 +478,21 @@ def retention_logistic_unpenalized(spark: SparkSession, folder: str) -> DataFram
     return terms_frame(spark, model)
 
 
+def retention_coefficient_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpenalised model's weights with standard errors that take a student's
+    rows as one cluster, and 95% intervals; null where the features are dependent."""
+    train = comparison_rows(spark, folder).filter(F.col("split") == "train").select(
+        "studentid", "flag", *RETENTION_LINEAR_FEATURES)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    model = logistic_unpenalized(train, RETENTION_LINEAR_FEATURES, "flag")
+    errors = clustered_errors(train, model, RETENTION_LINEAR_FEATURES, "flag", "studentid")
+    train.unpersist()
+    rows = [(i, term, w, *((e, w / e if e else None, w - 1.96 * e, w + 1.96 * e) if e is not None else (None,) * 4))
+            for (i, term, w), e in zip(model.terms(), errors or [None] * len(model.terms()))]
+    return spark.createDataFrame(rows, "position int, term string, value double, std_error double, z double, "
+                                       "low double, high double")
+
+
 def _svm_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
     rows = [(i, n, w, model.iterations) for i, n, w in model.terms(with_intercept=False)]
     return spark.createDataFrame(rows, "position int, term string, weight double, iterations int")
