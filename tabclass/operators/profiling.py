@@ -33,7 +33,7 @@ def _numeric_stats() -> list[Column]:
             F.stddev_samp("d").alias("stddev"), F.min("d").alias("min"), F.max("d").alias("max")]
 
 
-def _named_positions(spark, cols: Sequence[str]) -> DataFrame:
+def named_positions(spark, cols: Sequence[str]) -> DataFrame:
     names = F.array(*[F.lit(c) for c in cols])
     return spark.range(len(cols)).select(
         F.col("id").cast("int").alias("position"),
@@ -87,7 +87,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     for extra in parts[1:]:
         stats = stats.unionByName(extra)
     # Every column gets a row, with null statistics when the table is empty.
-    out = _named_positions(spark, cols).join(stats, "position", "left")
+    out = named_positions(spark, cols).join(stats, "position", "left")
     return out.select(
         "position", "column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "stddev", "min", "max", "min_text", "max_text")

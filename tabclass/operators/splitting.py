@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import keyed_unit, split_label
+from tabclass.operators.ranking import running_sums
 
 
 def with_keyed_split(df: DataFrame, key: str, seed: int, train_weight: float,
@@ -43,6 +44,21 @@ def train_test_split(df: DataFrame, weights: Sequence[float], seed: int,
     return [labelled.filter(F.col("__part") == n).drop("__part") for n in names]
 
 
+def with_class_ranks(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
+    """Add ``class_rank`` and ``class_rows``: the row's place, from 0, among the rows of its
+    label in the order of the keyed hash, and how many there are.
+
+    A split at a share of the rank gives every class its share to the row, and the rank
+    modulo k deals k folds whose sizes per class differ by one row at most, at any
+    partitioning. Equal hashes go by key. No class is sorted in one task.
+    """
+    staged = df.withColumns({"__u": keyed_unit(seed, key), "__one": F.lit(1)})
+    ranked = running_sums(staged, [label], F.struct("__u", key).asc(), ["__one"])
+    sizes = df.groupBy(F.col(label).alias("__label")).agg(F.count("*").alias("class_rows"))
+    return ranked.join(F.broadcast(sizes), F.col(label) == F.col("__label")).select(
+        *df.columns, (F.col("cum___one") - 1).alias("class_rank"), "class_rows")
+
+
 def with_random_split(df: DataFrame, seed: int, train_weight: float,
                       split_col: str = "split") -> DataFrame:
     """Add ``split`` from a seeded uniform draw per row, as ``randomSplit`` does.

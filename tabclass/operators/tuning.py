@@ -147,3 +147,38 @@ def holdout_search(train: DataFrame, key: str, label: str, one_hot: Sequence[str
         reg, ratio_best = settings[best]
         refit_model = fit_encoded(train, one_hot, indexed, numeric, label, reg, ratio_best)
     return GridResult(list(settings), accs, fitted.n_rows, n_val, best, fitted.models, refit_model)
+
+
+@dataclass
+class CrossValidation:
+    """Rows predicted rightly per fold and setting, the rows of each fold, the first
+    setting with the most right predictions over all folds, and its refit."""
+
+    settings: list[tuple[float, float]]
+    fold_rows: list[int]
+    correct: list[list[int]]
+    best: int
+    refit: EncodedModel
+
+
+def cross_validated_search(train: DataFrame, fold: str, n_folds: int, label: str, one_hot: Sequence[str],
+                           indexed: Sequence[str], numeric: Sequence[str],
+                           settings: Sequence[tuple[float, float]]) -> CrossValidation:
+    """Fit every setting, encoders included, on all folds but one and predict that one.
+
+    ``fold`` numbers the folds from 0. All settings share each pass over a fold's rows.
+    The winner is refitted on all of ``train``, which is read often and should be cached.
+    """
+    fold_rows, correct = [], []
+    for held_out in range(n_folds):
+        rest = train.filter(F.col(fold) != held_out)
+        _, _, layout = fit_encoders(rest, one_hot, indexed, numeric)
+        design, cols = design_matrix(rest, layout, label)
+        models = fit_logistic_grid(design, cols, "__label", list(settings), layout.names).models
+        n, accuracies = grid_accuracies(design_matrix(train.filter(F.col(fold) == held_out), layout, label)[0], cols, "__label", models)
+        fold_rows.append(n)
+        correct.append([round(n * (a or 0.0)) for a in accuracies])
+    totals = [sum(c) for c in zip(*correct)]
+    best = totals.index(max(totals))
+    return CrossValidation(list(settings), fold_rows, correct, best,
+                           fit_encoded(train, one_hot, indexed, numeric, label, *settings[best]))

@@ -7,11 +7,15 @@ are written as Parquet tables, and a rerun overwrites them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabclass.operators.incremental_profile import file_figures, merged_profile, stored_figures
 from tabclass.plans.specs import PASSENGER_CSV_COLUMNS, RETENTION_CSV_COLUMNS
-from tabclass.session import input_table_path
+from tabclass.session import input_table_path, table_path
 from tabclass.sources import csv_lines
 from tabclass.sources.tables import passenger_csv, retention_csv
 
@@ -66,3 +70,29 @@ def passenger_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Column types the passenger CSV text supports, and empty-field counts."""
     return csv_lines.infer_types(passenger_csv(spark, folder),
                                  [name for name, _ in PASSENGER_CSV_COLUMNS])
+
+
+def update_profile(lines: DataFrame, columns, store: str) -> DataFrame:
+    """Profile of all CSV files so far, of which only new ones are read.
+
+    ``lines`` has the lines of any files, whole ones. Figures of files that ``store``
+    doesn't know are added to it; then the stored figures are merged. Without
+    new files nothing changes. One run at a time may use a store.
+    """
+    known = stored_figures(lines.sparkSession, store)
+    if known is not None:
+        lines = lines.join(known.select(F.col("file").alias("file_name")).distinct(), "file_name", "left_anti")
+    names = [name for name, _ in columns]
+    typed = csv_lines.parse_lines(lines, columns)[0]
+    if known is None or not lines.isEmpty():
+        # A file without accepted lines has a row too, so that it isn't read again.
+        files = lines.select(F.col("file_name").alias("file")).distinct()
+        files.join(file_figures(typed, names, "file_name"), "file", "left").write.mode("append").parquet(store)
+    return merged_profile(stored_figures(lines.sparkSession, store), names)
+
+
+def retention_profile_update(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Column profile of the retention CSV files, kept in ``store`` for later runs to
+    add to; by default in a new folder."""
+    return update_profile(retention_csv(spark, folder), RETENTION_CSV_COLUMNS,
+                          store or table_path(spark, f"profiles/retention_csv/{uuid.uuid4().hex}"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import (
@@ -603,20 +603,27 @@ def retention_logistic_fixed(spark: SparkSession, folder: str) -> DataFrame:
     return terms_frame(spark, model.model)
 
 
+def current_students(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest extract of each student in the newest school year."""
+    raw = student_years(spark, folder)
+    newest = raw.agg(F.max("label_school_start_cal_year")).collect()[0][0]
+    return dedup.latest_per_key(raw, RETENTION_KEY, "extracted_at").filter(
+        F.col("label_school_start_cal_year") == F.lit(newest))
+
+
+def has_all_inputs(rows: DataFrame) -> Column:
+    """Whether none of a row's 22 inputs is null or NaN."""
+    return reduce(lambda a, b: a & b, [~is_missing(F.col(c), rows.schema[c].dataType) for c in RETENTION_INPUTS])
+
+
 def retention_batch_scoring(spark: SparkSession, folder: str,
                             out_path: str | None = None) -> DataFrame:
     """Score the latest extracts of the newest school year with the tuned model
     and write probabilities and predictions to a table (a rerun overwrites it)."""
     rows, result = tuned_search(spark, folder)
     rows.unpersist()
-    model = result.refit
-    raw = student_years(spark, folder)
-    newest = raw.agg(F.max("label_school_start_cal_year")).collect()[0][0]
-    current = dedup.latest_per_key(raw, RETENTION_KEY, "extracted_at").filter(
-        F.col("label_school_start_cal_year") == F.lit(newest))
-    complete = reduce(lambda a, b: a & b, [~is_missing(F.col(c), current.schema[c].dataType)
-                                           for c in RETENTION_INPUTS])
-    prob = F.when(complete, model.probability())
+    current = current_students(spark, folder)
+    prob = F.when(has_all_inputs(current), result.refit.probability())
     scored = current.select("studentid", "label_school_year", "schoolid",
                             prob.alias("probability")).withColumn(
         "prediction", F.when(F.col("probability").isNotNull(),

@@ -7,13 +7,15 @@ Every job takes a ``SparkSession`` and the folder holding the tables, reads
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import keyed_unit
 from tabclass.operators import cleaning, metrics, profiling
 from tabclass.operators.encoding import fit_one_hot, frequency_table
-from tabclass.operators.tuning import fit_encoders
+from tabclass.operators.splitting import with_class_ranks
+from tabclass.operators.tuning import cross_validated_search, fit_encoders, grid
 from tabclass.plans import comparison, workflows
 from tabclass.plans.reports import (
     grid_frame,
@@ -32,6 +34,7 @@ from tabclass.plans.specs import (
     SURVIVAL_ONE_HOT,
     SURVIVAL_TUNED,
 )
+from tabclass.session import spread
 from tabclass.sources.csv_files import schema_report
 from tabclass.sources.tables import passengers
 
@@ -169,6 +172,42 @@ def survival_misclassified(spark: SparkSession, folder: str) -> DataFrame:
     return wrong
 
 
+def survival_cross_validation(spark: SparkSession, folder: str, reports_path: str | None = None) -> DataFrame:
+    """The survival model tuned by three-fold cross-validation on exactly stratified folds.
+
+    Four fifths of each class are training rows. One row per fold, predicted by the
+    winning setting's fit on the other two, and one per split, predicted by its refit. The
+    accuracy of every setting on every fold is written as table ``accuracies`` under
+    ``reports_path``, by default a new folder.
+    """
+    spec, folds = SURVIVAL_TUNED, 3
+    rows = cleaning.complete_cases(labelled(passengers(spark, folder)), SURVIVAL_INPUTS, nan_is_missing=True)
+    rank, size = F.col("class_rank"), F.col("class_rows")
+    rows = with_class_ranks(rows, "label", spec.key, SPLIT_SEED).select(
+        "label", *SURVIVAL_INPUTS, F.when(rank < F.floor(4 * size / 5), "train").otherwise("test").alias("split"),
+        (rank % folds).cast("int").alias("fold"))
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("split") == "train")
+    settings = grid(spec.reg_grid, spec.enet_grid)
+    found = cross_validated_search(train, "fold", folds, "label", SURVIVAL_ONE_HOT, SURVIVAL_INDEXED, SURVIVAL_NUMERIC, settings)
+
+    positive = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count_if(F.col("label") == 1.0).alias("n")).collect()}
+    report = [(f"fold_{i}", n, positive.get(i, 0), found.correct[i][found.best] / n if n else None)
+              for i, n in enumerate(found.fold_rows)]
+    hit = (metrics.predicted(found.refit.margin(), 0.0) == F.col("label")).cast("double")
+    splits = {r["split"]: r for r in rows.groupBy("split").agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == 1.0).alias("p"), F.avg(hit).alias("accuracy")).collect()}
+    rows.unpersist()
+    report += [(s, *((splits[s]["n"], splits[s]["p"], splits[s]["accuracy"]) if s in splits else (0, 0, None))) for s in ("train", "test")]
+    accuracies = [(i, reg, ratio, n, found.correct[i][k] / n if n else None)
+                  for i, n in enumerate(found.fold_rows) for k, (reg, ratio) in enumerate(settings)]
+    write_reports({"accuracies": spark.createDataFrame(
+        accuracies, "fold int, reg_param double, elastic_net_param double, n_rows bigint, accuracy double")},
+        reports_path or new_reports_path(spark, "survival_cross_validation"))
+    return spark.createDataFrame([(*r, *settings[found.best]) for r in report],
+                                 "part string, n_rows bigint, n_positive bigint, accuracy double, reg_param double, elastic_net_param double")
+
+
 def survival_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against observed survival per probability decile on test passengers.
 
