@@ -5,7 +5,8 @@ least one of any ``e + 1`` pieces of it unchanged. Each item is therefore cut
 into that many pieces; one automaton finds every exact piece in a document, and
 only the surroundings of a hit are compared with the whole item, by Myers'
 bit-parallel edit distance. Short items count only unedited and between word
-borders, as parts of words and edited short words occur anywhere.
+borders, as parts of words and edited short words occur anywhere. Items of a word
+or two are not looked for at all.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tabclass.llm.common import read_table, whole_text
 
 BREAKS = re.compile(r"[\W_]+")
 MAX_BENCHMARK_CHARS = 50_000_000
+#: Plain text below this, such as a one-word answer, occurs anywhere and is no sign of a leak.
+TELLING_CHARS = 15
 
 
 def plain(text: str) -> str:
@@ -115,14 +118,14 @@ def benchmark_items(benchmark: DataFrame, edit_share: float, min_chars: int) ->
 
     Items with fewer than ``min_chars`` characters of plain text have no edit
     budget and a space at either end, so that they match whole words only. Null
-    items and those without letters and digits are left out.
+    items and those with fewer than ``TELLING_CHARS`` characters are left out.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {size} characters; pass it in parts of {MAX_BENCHMARK_CHARS}")
     texts = {(r.item_id, plain(r.text or "")) for r in benchmark.select("item_id", "text").collect()}
     return [Item(i, t, int(len(t) * edit_share)) if len(t) >= min_chars else Item(i, f" {t} ", 0)
-            for i, t in sorted(texts, key=str) if t]
+            for i, t in sorted(texts, key=str) if len(t) >= TELLING_CHARS]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, min_chars: int = 40,
@@ -132,7 +135,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
 
     An item counts when at most ``edit_share`` of its characters are edited,
     after lower-casing and ignoring punctuation; one with fewer than
-    ``min_chars`` characters counts only as unedited whole words. Texts are searched whole; null
+    ``min_chars`` characters counts only as unedited whole words, and one with fewer than
+    ``TELLING_CHARS`` doesn't count. Texts are searched whole; null
     and empty ones have no leaks, nor has any text when the benchmark is empty.
     ``leaks`` replaces a column of that name.
     """

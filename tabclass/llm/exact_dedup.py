@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +22,15 @@ from tabclass.session import table_path
 class DigestIndex:
     """Digests of accepted texts, kept under ``path`` between runs.
 
-    ``buckets`` is fixed when the index is created and has to be given again
-    when it is reopened; by default it is the session's number of shuffle
-    partitions.
+    ``buckets`` is fixed when the index is created, by default as the session's number
+    of shuffle partitions. It is kept beside the digests, and an index that is reopened
+    in any session has the buckets that it was created with; asking for others is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = spark, path
         self.table = "digest_index_" + hashlib.md5(path.encode("utf-8")).hexdigest()
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.kept_buckets(buckets)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} "
@@ -37,6 +38,20 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
             f"LOCATION '{location}'")
 
+    def kept_buckets(self, wanted: int | None) -> int:
+        """The number of buckets stored with the index; a new index stores ``wanted``."""
+        note = f"{self.path}/_buckets"
+        try:
+            kept = int(self.spark.read.text(note).first()[0])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            kept = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.createDataFrame([(str(kept),)], "value string").coalesce(1).write.text(note)
+        if wanted not in (None, kept):
+            raise ValueError(f"the index has {kept} buckets, not {wanted}")
+        return kept
+
     def append_new(self, digests: DataFrame) -> None:
         """Add the texts of ``digests`` (doc_id, digest) that the index lacks."""
         batch = digests.groupBy("digest").agg(

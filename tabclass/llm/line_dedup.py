@@ -5,11 +5,10 @@ it is found between any neighbours, and so are two lines that have enough words
 only together. Shorter lines recur by chance and go only as part of a run. For
 these runs every two neighbouring lines form a gram. Of any two
 neighbouring grams the one with the smaller hash is selected, so every run of
-three lines holds a selected gram, and equal runs select the same ones: these
-window minima are fingerprints too. Occurrences of a fingerprint meet by its
-hash. A window minimum is extended by a line to the left and to the right, which closes
-the gap to the next fingerprint of a longer run. All but the first occurrence
-of a match are deleted.
+three lines holds a selected gram, and equal runs select the same ones. These
+window minima are extended by a line to the left and to the right, which gives every run
+of three lines; longer runs are covered by those that overlap. Occurrences of a
+fingerprint meet by its hash, and all but the first are deleted.
 
 The extended matches are compared by their own hashes, so occurrences are only
 ever held against the first one, never against each other.
@@ -68,7 +67,7 @@ def fingerprint_matches(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams, longer = run_hashes(lines, GRAM), run_hashes(lines, GRAM + 1)
     chosen = selected_grams(grams)
     left, right = chosen[chosen > 0] - 1, chosen[chosen < len(grams) - 1]
-    runs, pairs = np.union1d(left, right), np.union1d(chosen, np.flatnonzero(together))
+    runs, pairs = np.union1d(left, right), np.flatnonzero(together)
     return (np.concatenate([run_hashes(lines, 1)[alone], grams[pairs], longer[runs]]),
             np.concatenate([alone, pairs, runs]),
             np.repeat([1, GRAM, GRAM + 1], [len(alone), len(pairs), len(runs)]))

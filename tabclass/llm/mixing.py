@@ -17,10 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclass.llm.common import read_table, whole_text, word_count
+from tabclass.llm.common import WHITE_SPACE, read_table, whole_text, word_count
 from tabclass.session import reliable_checkpoint
 
 SLOT_RANGE = 1 << 12
+#: A word with the white space before it.
+SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"
+BETWEEN_DOCUMENTS = "\n\n"
 
 
 def permuted(index: Column, size: Column, *key: Column, rounds: int = 16) -> Column:
@@ -157,33 +160,36 @@ class Mix:
 
     def texts(self) -> DataFrame:
         """The mixed text, a row per slot: (shard, slot, source, block, n_words,
-        text, doc_ids), words joined by one space. ``doc_ids`` are the documents
-        whose words the slot uses, in the order of the text."""
+        text, doc_ids). Words keep the white space between them, so lines and
+        paragraphs stay; documents are set apart by an empty line. ``doc_ids`` are the
+        documents whose words the slot uses, in the order of the text."""
         b = self.block_words
         lead = F.least(F.lit(b) - F.col("start") % b, F.col("size"))
-        spaced = F.trim(F.regexp_replace(whole_text(F.col("text")), r"[\x20\x09-\x0D]+", " "))
         placed = self.starts().join(self.docs.select("doc_id", "text"), "doc_id").select(
-            "doc_id", "source", "start", lead.alias("lead"), spaced.alias("text"))
-        head = F.regexp_substr("text", F.concat(F.lit(r"^(?: ?[^ ]++){"), F.col("lead"), F.lit("}")))
-        placed = placed.withColumn("head", head)
+            "doc_id", "source", "start", whole_text(F.col("text")).alias("text"), first_words("text", lead).alias("head"))
         rest = F.expr("substring(text, length(head) + 1)")
         cut = placed.select("doc_id", "source", "start", F.posexplode(F.concat(
-            F.array("head"), F.regexp_extract_all(rest, F.lit(rf"(?: ?[^ ]++){{1,{b}}}"), F.lit(0)))).alias("n", "words"))
+            F.array("head"), F.regexp_extract_all(rest, F.lit(f"(?:{SPACED_WORD}){{1,{b}}}"), F.lit(0)))).alias("n", "words"))
         block = F.floor(F.col("start") / b) + F.col("n")
         low = F.when(F.col("n") == 0, F.col("start") % b).otherwise(0).alias("low")
         blocks = cut.groupBy("source", block.alias("block")).agg(
             F.array_sort(F.collect_list(F.struct("start", "words", low, "doc_id"))).alias("pieces")).select(
-            "source", "block", F.array_join(F.transform("pieces", lambda x: F.trim(x["words"])), " ").alias("text"),
+            "source", "block", F.array_join(F.transform(
+                "pieces", lambda x: F.ltrim(x["words"], F.lit(WHITE_SPACE))), BETWEEN_DOCUMENTS).alias("text"),
             F.transform("pieces", lambda x: F.struct(x["low"].alias("low"), x["doc_id"].alias("doc_id"))).alias("owners"))
         slots = self.slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "take", "shard", "slot").hint("merge")
-        used = blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-        words = F.slice(F.split("text", " "), F.lit(1), F.col("take").cast("int"))
-        return used.select("shard", "slot", "source", "block", F.size(words).cast("long").alias("n_words"),
-                           F.array_join(words, " ").alias("text"),
+        used = blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).withColumn(
+            "text", first_words("text", F.col("take")))
+        return used.select("shard", "slot", "source", "block", word_count(F.col("text")).alias("n_words"), "text",
                            F.transform(F.filter("owners", lambda x: x["low"] < F.col("take")),
                                        lambda x: x["doc_id"]).alias("doc_ids"))
 
 
+def first_words(text: str, most: Column) -> Column:
+    """The text up to the end of its word number ``most``, or whole if it has fewer."""
+    return F.regexp_substr(text, F.concat(F.lit(f"^(?:{SPACED_WORD}){{1,"), most.cast("string"), F.lit("}")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the mix takes: a row per document."""
     mix = Mix(read_table(spark, folder, "documents"))

@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from tabclass.llm.exact_dedup import DigestIndex, drop_known_texts
 from tabclass.llm.mixing import Mix
 
@@ -28,6 +30,22 @@ def test_exact_copies_and_later_batches(spark, tmp_path):
     assert drop_known_texts(docs.limit(0), index).count() == 0
 
 
+def test_an_index_reopened_in_another_session_keeps_its_buckets(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    first = DigestIndex(spark, str(tmp_path / "index"))
+    drop_known_texts(docs, first).count()
+    spark.sql(f"DROP TABLE {first.table}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 7)
+    try:
+        again = DigestIndex(spark, str(tmp_path / "index"))
+        assert drop_known_texts(docs, again).count() == again.rows().count() == 40
+        with pytest.raises(ValueError, match="4 buckets"):
+            DigestIndex(spark, str(tmp_path / "index"), 7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def filled(sizes: dict, weights, most: int) -> dict:
     """Targets by sharing, capping and sharing the excess again."""
     total, names = sum(sizes.values()), sorted(sizes, key=lambda s: (s is None, s))
@@ -71,3 +89,11 @@ def test_mix_meets_targets_and_keeps_words(spark):
     assert counts == {i: n for i, n in taken.items() if n}
     assert len({(r.shard, r.slot) for r in texts}) == len(texts)
     assert Mix(spark.createDataFrame([], SCHEMA)).taken().count() == 0
+
+
+def test_the_mix_keeps_lines_and_sets_documents_apart(spark):
+    code = "def f(x):\n    if x:\n        return 1\n\n    return 2"
+    docs = spark.createDataFrame([(1, code, "a"), (2, " \n Two\twords \n", "a"), (3, "end", "a")], "doc_id long, text string, source string")
+    (row,) = Mix(docs, block_words=64).texts().collect()
+    assert sorted(row.text.split("\n\n")) == sorted(["Two\twords", "end", *code.split("\n\n")]) and code in row.text
+    assert row.n_words == 11 and sorted(row.doc_ids) == [1, 2, 3]

@@ -48,6 +48,14 @@ def test_single_lines_go_between_any_neighbours(spark):
     assert got == texts | {2: "three\nfour", 3: "", 4: "five", 8: "eight", 10: "eleven\ntwelve"}
 
 
+def test_short_lines_go_only_in_runs_of_three(spark):
+    random.seed(7)
+    texts = {2 * i + k: f"own{2 * i + k}\nred{i}\nblue{i}\nlast{2 * i + k}" for i in range(100) for k in (0, 1)}
+    texts |= {300: "one\ntwo\nsix", 301: "two\none\ntwo\nsix\nten"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == texts | {301: "two\nten"}
+
+
 def slow_edits(pattern, text):
     row = list(range(len(pattern) + 1))
     best = row[-1]
@@ -79,8 +87,8 @@ def test_edit_distance_and_leaks(spark):
 
 
 def test_short_items_are_found_as_whole_words(spark):
-    benchmark = spark.createDataFrame([(1, "Who is it?"), (2, "ten"), (3, "?!"), (4, None)], "item_id long, text string")
-    texts = {1: "who is it", 2: "He asked: who is... IT? Often.", 3: "who is item ten", 4: "who is at", 5: "", 6: "ten ten"}
+    benchmark = spark.createDataFrame([(1, "Who is at the door?"), (2, "ten"), (3, "?!"), (4, None), (5, "Yes")], "item_id long, text string")
+    texts = {1: "who is at the door", 2: "He asked: who is... AT the door? Yes.", 3: "who is at the doors", 4: "yes ten", 5: "", 6: "ten ten"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
-    assert got == {1: [(1, 0)], 2: [(1, 0)], 3: [(2, 0)], 4: [], 5: [], 6: [(2, 0)]}
+    assert got == {1: [(1, 0)], 2: [(1, 0)], 3: [], 4: [], 5: [], 6: []}

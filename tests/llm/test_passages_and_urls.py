@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import combinations
+
+from pyspark.sql import functions as F
 
 from tabclass.llm.substring_dedup import drop_repeated_passages
 from tabclass.llm.url_filter import judge_urls
@@ -40,14 +43,43 @@ def test_fixed_and_mined_rules(spark):
     rules = {1: "example.com/en/", 2: "www.example.com/en/", 4: "com/", 7: "net/fr/", 8: "net/es/"}
     block = {1, 7, 8, 11, 50}
     more = {i: f"http://h{i}.org/{'casino' if i % 3 == 0 else 'news'}/{i}" for i in range(20, 80)}
-    pages = spark.createDataFrame([(i, u, 0.1) for i, u in (urls | more).items()], "page_id long, url string, confidence double")
-    labels = spark.createDataFrame([(i, i % 3 == 0) for i in range(20, 70)] + [(1, None)], "page_id long, unwanted boolean")
-    got = {r.page_id: r for r in judge_urls(pages, labels, min_support=0.05).collect()}
+    pages = spark.createDataFrame([(i, u, i % 3 == 0 if 20 <= i < 70 else None) for i, u in (urls | more).items()],
+                                  "page_id long, url string, confidence boolean")
+    got = {r.page_id: r for r in judge_urls(pages, F.col("confidence"), min_support=0.05).collect()}
     assert got.keys() == (urls | more).keys()
     assert {i: got[i].rule for i in urls if got[i].rule} == rules
     assert {i for i in urls if got[i].verdict == "block"} == block & urls.keys()
     assert all((got[i].verdict == "block") == (i % 3 == 0) for i in more)
     assert (got[1].host, got[1].path, got[3].path, got[5].host, got[10].host) == ("a.example.com", "/en/1", "", "", "y:")
-    plain = judge_urls(pages, labels.limit(0)).collect()
+    plain = judge_urls(pages, F.lit(None).cast("boolean")).collect()
     assert {r.page_id for r in plain if r.verdict == "block"} == {1, 7, 8}
-    assert judge_urls(pages.limit(0), labels).count() == 0
+    assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_mined_rules_against_all_combinations(spark):
+    random.seed(4)
+    words = ["shop", "news", "win", "bonus", "mail", "faq"]
+    rows = []
+    for i in range(400):
+        own = random.sample(words, random.randint(0, 4))
+        rows.append((i, "http://site.org/" + "/".join(own), ("win" in own and "bonus" in own) or random.random() < 0.1 if i < 300 else None))
+    tokens = {i: {"host org", "host site.org", *(f"path {w}" for w in url.split("/")[3:] if w)} for i, url, _ in rows}
+    taught = [(tokens[i], bad) for i, _, bad in rows if bad is not None]
+    everything = sorted(set().union(*tokens.values()))
+    rules = []
+    for size in range(1, len(everything) + 1):
+        for combo in map(set, combinations(everything, size)):
+            hits = [bad for own, bad in taught if combo <= own]
+            if sum(hits) >= 0.02 * len(taught) and sum(hits) >= 0.8 * len(hits):
+                rules.append(combo)
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, F.col("bad"), rules=[], min_support=0.02).collect()}
+    assert rules and got == {i: "block" if any(r <= own for r in rules) else "allow" for i, own in tokens.items()}
+
+
+def test_long_paths_take_no_longer(spark):
+    long = "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200))
+    rows = [(1, f"http://a.net/es/{long}"), (2, f"http://b.org/{long}"), (3, "http://c.org/x")]
+    rows += [(i, "http://a.com/es/" + "/".join(long.split("/")[:i])) for i in range(10, 60)]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[1] == "block" and got[3] == got[10] == "allow"
