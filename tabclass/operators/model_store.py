@@ -99,3 +99,22 @@ def load(spark: SparkSession, name: str, key: str) -> str | None:
 def save(spark: SparkSession, name: str, key: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(
         "overwrite").text(_path(spark, name, key))
+
+
+def save_model(spark: SparkSession, model: EncodedModel, path: str, one_hot: Sequence[str], indexed: Sequence[str],
+               numeric: Sequence[str]) -> None:
+    """Save a model with its encoders and the roles of its columns as one document under ``path``."""
+    document = json.dumps({
+        "version": STORE_VERSION, "one_hot": list(one_hot), "indexed": list(indexed), "numeric": list(numeric),
+        "model": _model_dict(model.model), "maxima": model.codes.maxima, "labels": model.index.labels, "counts": model.index.counts})
+    spark.createDataFrame([(document,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[EncodedModel, list[str]]:
+    """The model saved under ``path`` and the names of its input columns. Nothing else is read."""
+    d = json.loads(spark.read.text(path).first()[0])
+    if d["version"] != STORE_VERSION:
+        raise ValueError(f"the model was saved by version {d['version']}, this is {STORE_VERSION}")
+    codes, index = OneHotCodes(d["maxima"]), StringIndex(d["labels"], d["counts"])
+    roles = d["one_hot"], d["indexed"], d["numeric"]
+    return EncodedModel(_model_from(d["model"]), codes, index, feature_layout(codes, index, *roles)), sum(roles, [])

@@ -49,8 +49,8 @@ def tuned_summary(spark: SparkSession, rows: DataFrame, result, label: str) -> D
     out = rows.groupBy("split").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(F.col(label) == 1.0).cast("bigint").alias("n_positive"),
-        F.avg((pred == F.col(label)).cast("double")).alias("accuracy"),
-    ).withColumns({"reg_param": F.lit(float(reg)), "elastic_net_param": F.lit(float(ratio))})
+        F.avg((pred == F.col(label)).cast("double")).alias("accuracy"))
+    out = metrics.every_split(out).withColumns({"reg_param": F.lit(float(reg)), "elastic_net_param": F.lit(float(ratio))})
     out = spark.createDataFrame(out.collect(), out.schema)
     rows.unpersist()
     return out

@@ -166,13 +166,13 @@ def retention_multivariate_imputation(spark: SparkSession, folder: str) -> DataF
     return impute_normal(rows.select(*RETENTION_ROW_ID, "split", "flag", *RETENTION_IMPUTED), model)
 
 
-def retention_imputed_rejoin(spark: SparkSession, folder: str) -> DataFrame:
-    """Imputed columns rebuilt as one-column frames inner-joined on the row key.
+def rejoined_columns(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """One-column imputed frames inner-joined on the row key, and the cached rows that
+    they read, for the caller to release.
 
     Repeats are collapsed, and the imputed rows cached, dealt out and sorted by key.
     The cache keeps partitioning and order, so the twelve frames join without
-    another scan, shuffle or sort. The result reads the cache, which therefore
-    stays until the session clears it.
+    another scan, shuffle or sort.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (eligible_rows(spark, folder)
@@ -184,7 +184,19 @@ def retention_imputed_rejoin(spark: SparkSession, folder: str) -> DataFrame:
     imputed.count()  # only a filled cache tells the joins how it is partitioned
     frames = [imputed.select(*RETENTION_ROW_ID, "flag")]
     frames += [imputed.select(*RETENTION_ROW_ID, c) for c in RETENTION_IMPUTED]
-    return cleaning.join_on_key(frames, RETENTION_ROW_ID)
+    return cleaning.join_on_key(frames, RETENTION_ROW_ID), imputed
+
+
+def retention_imputed_rejoin(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Imputed columns rebuilt as one-column frames inner-joined on the row key.
+
+    The result is written as a table, which a rerun replaces, and no cache is left.
+    """
+    path = out_path or input_table_path(spark, "retention_imputed_rejoin", folder)
+    joined, cached = rejoined_columns(spark, folder)
+    joined.write.mode("overwrite").parquet(path)
+    cached.unpersist()
+    return spark.read.parquet(path)
 
 
 def retention_drop_first_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,10 +561,10 @@ def retention_baseline_logistic(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_keyed_split(rows, "studentid", TUNED_SPLIT_SEED, TUNED_TRAIN_SHARE)
     model = logistic_unpenalized(rows.filter(F.col("split") == "train"), feats, "flag")
     pred = metrics.predicted(model.margin([F.col(c).cast("double") for c in feats]), 0.0)
-    return rows.groupBy("split").agg(
+    return metrics.every_split(rows.groupBy("split").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(F.col("flag") == 1.0).cast("bigint").alias("n_positive"),
-        F.avg((pred == F.col("flag")).cast("double")).alias("accuracy"))
+        F.avg((pred == F.col("flag")).cast("double")).alias("accuracy")))
 
 
 # ---------------------------------------------------------------- tuned model

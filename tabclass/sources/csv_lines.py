@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _QUOTED = '"(?:[^"]++|"")*+"'
@@ -36,6 +36,17 @@ _DOUBLE_PATTERN = r"^(?:-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\
 TYPES = ("int", "bigint", "double", "string")
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the CSV files under ``path`` for the functions below.
+
+    Only line feeds end a line, so carriage returns are judged by the same rules as
+    in stored lines. Line numbers are unknown (0): a file's first line is known by being the header.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"),
+                        F.col("value").alias("line"))
+
+
 def clean_text(line: Column) -> Column:
     """The line without a leading byte order mark or a trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")

@@ -84,7 +84,7 @@ class VersionedTable:
         by_version: dict[int, list[str]] = {}
         for part, version in versions.items():
             by_version.setdefault(version, []).append(part)
-        part = F.col(self.PART).cast("string")
+        part = F.substring(self.PART, 2, 1 << 30)
         wanted = reduce(or_, [(F.col("v") == v) & part.isin(parts) for v, parts in by_version.items()])
         return (spark.read.option("basePath", self.path)
                 .parquet(*[f"{self.path}/v={v}" for v in by_version])
@@ -96,8 +96,9 @@ class VersionedTable:
 
     def commit(self, spark: SparkSession, version: int, table: DataFrame) -> None:
         """Write ``table`` as version ``version`` of the partitions it holds."""
-        staged = table.withColumn(self.PART, self._part_value())
-        parts = [r[0] for r in staged.select(self.PART).distinct().collect()]
+        # With a letter in front a value like 0708 stays a text when Spark reads the folders.
+        staged = table.withColumn(self.PART, F.concat(F.lit("v"), self._part_value()))
+        parts = self.touched_parts(table)
         (staged.write.mode("overwrite").partitionBy(self.PART)
          .parquet(f"{self.path}/v={version}"))
         spark.createDataFrame([(version, p) for p in parts], "version bigint, part string") \

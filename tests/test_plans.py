@@ -21,7 +21,7 @@ def plan_lines(df):
 
 
 def test_rejoin_reads_its_cache_without_shuffles_or_sorts(spark, sf0001, no_broadcast):
-    joined = retention.retention_imputed_rejoin(spark, sf0001)
+    joined, cached = retention.rejoined_columns(spark, sf0001)
     depth, above = None, []
     for line in plan_lines(joined):
         at = len(line) - len(line.lstrip(" :+-"))
@@ -31,7 +31,7 @@ def test_rejoin_reads_its_cache_without_shuffles_or_sorts(spark, sf0001, no_broa
         above.append(line)
     assert sum("SortMergeJoin" in x for x in above) == 11
     assert not [x for x in above if "Exchange" in x or " Sort " in x]
-    spark.catalog.clearCache()
+    cached.unpersist()
 
 
 def test_latest_rows_are_sorted_once(spark, sf0001):

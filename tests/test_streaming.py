@@ -146,3 +146,10 @@ def test_registered_stream_jobs_match_batch(spark, sf0001):
                       F.avg(F.when(~F.isnan("income"), F.col("income"))).alias("m")).collect()[0]
     assert profile["income"].n_rows == income.n and profile["income"].n_null == income.z
     assert profile["income"].mean == pytest.approx(income.m, rel=1e-12)
+
+
+def test_a_year_that_looks_like_a_number_survives_a_restart(spark, tmp_path):
+    table = VersionedTable(str(tmp_path / "table"), "year")
+    table.commit(spark, 0, spark.createDataFrame([(1, "0708"), (2, None)], "id int, year string"))
+    again = VersionedTable(str(tmp_path / "table"), "year")
+    assert sorted((r.id, r.year) for r in again.read(spark).collect()) == [(1, "0708"), (2, None)]
