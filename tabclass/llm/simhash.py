@@ -129,7 +129,9 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
             rows = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
             yield pd.DataFrame({"a": rows[:, 0], "b": rows[:, 1]})
 
-    groups = (candidate_keys(distinct, max_bits).groupBy("start", "part", "value")
+    # Fingerprints are few bytes, so their table may have few partitions; each one turns into many keys.
+    dealt = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    groups = (candidate_keys(dealt, max_bits).groupBy("start", "part", "value")
               .agg(F.collect_list("fp").alias("members")).filter(F.size("members") > 1))
     return groups.select("start", "members").mapInPandas(mapped, "a long, b long").distinct()
 
