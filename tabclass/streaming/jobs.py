@@ -38,27 +38,21 @@ def upsert_latest(stream: DataFrame, key: Sequence[str], order: str, target: str
                   partition_col: str | None = None) -> StreamingQuery:
     """Keep, per key, the row with the greatest ``order`` seen so far.
 
-    Each micro-batch is first reduced to its latest row per key, then merged
-    with the newest committed versions of the partitions it touches (when
-    ``partition_col`` is a key column, such as the school year) into new
-    versions; untouched partitions are not read or written. An older or equal
+    Each micro-batch is reduced to its latest row per key and added to the
+    table, whose readers merge by key. From time to time a batch also merges
+    partitions it touches (by ``partition_col``, a key column such as the
+    school year); others are neither read nor written. An older or equal
     row arriving later changes nothing; a late newer one replaces the old row
     however late it comes (no watermark drops it).
     """
     if partition_col is not None and partition_col not in key:
         raise ValueError("the partition column must be part of the key")
     table = VersionedTable(target, partition_col)
-    columns = stream.columns
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = latest_per_key(batch, key, order).persist()
         try:
-            parts = table.touched_parts(fresh)
-            previous = table.current(spark, below=batch_id, parts=parts)
-            merged = fresh if previous is None else latest_per_key(
-                previous.select(*columns).unionByName(fresh), key, order)
-            table.commit(spark, batch_id, merged)
+            table.upsert(batch.sparkSession, batch_id, fresh, key, order)
         finally:
             fresh.unpersist()
 

@@ -153,3 +153,21 @@ def test_a_year_that_looks_like_a_number_survives_a_restart(spark, tmp_path):
     table.commit(spark, 0, spark.createDataFrame([(1, "0708"), (2, None)], "id int, year string"))
     again = VersionedTable(str(tmp_path / "table"), "year")
     assert sorted((r.id, r.year) for r in again.read(spark).collect()) == [(1, "0708"), (2, None)]
+
+
+def test_a_batch_writes_its_own_rows_and_merges_at_intervals(spark, tmp_path):
+    table, kept = VersionedTable(str(tmp_path / "table"), "year"), {}
+    written = []
+    for version in range(12):
+        batch = [(i, year, version * 10 if i % 3 else -version) for year in ("0708", None)[:1 + version % 2]
+                 for i in range(version, version + (40 if version == 0 else 6))]
+        for i, year, at in batch:
+            kept[i, year] = max(at, kept.get((i, year), at))
+        rows = spark.createDataFrame(batch, "id int, year string, at int")
+        for _ in range(1 + (version == 5)):  # one batch is replayed
+            table.upsert(spark, version, rows, ["id", "year"], "at", most_versions=5)
+        written.append((spark.read.parquet(f"{table.path}/v={version}").count(), len(batch)))
+        got = table.read(spark).collect()
+        assert len(got) == len(kept) and {(r.id, r.year): r.at for r in got} == kept
+    assert [n == own for n, own in written[:3]] == [True] * 3
+    assert any(n > own for n, own in written)
