@@ -1,12 +1,15 @@
 """Archives and token files: exact round trips."""
 
 import hashlib
+import io
 import random
+import zlib
 
 import numpy as np
+import pytest
 
 from tabclass.llm.token_counts import document_tokens
-from tabclass.llm.warc import read_chunks, stored_payloads, write_archive
+from tabclass.llm.warc import read_chunks, record_chunks, stored_payloads, write_archive
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -29,6 +32,35 @@ def test_archive_round_trip(spark, tmp_path):
         assert payloads[f"urn:page:{i}"] == (b"" if again else data)
 
 
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    """Pages without an id, with a repeated one, and one of more than 16 MiB."""
+    long = "0123456789abcdef" * (1 << 20) + "end"
+    pages = [(None, "a" * 2000), (None, "a" * 2000), (1, "a" * 2000), (2, "a" * 2000), (2, "a" * 2000), (2, "b"), (3, long), (4, None)]
+    write_archive(spark.createDataFrame([(i, "u", t) for i, t in pages], "page_id long, url string, html string"), str(tmp_path / "a"))
+    n_records = 0
+    for file in (tmp_path / "a").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            record, rest = member.decompress(rest), member.unused_data
+            assert member.eof and (not record or record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n"))
+            n_records += bool(record)
+    assert n_records == len(pages)
+    got = [tuple(r) for r in stored_payloads(read_chunks(spark, str(tmp_path / "a"), with_data=False)).collect()]
+    want = [(i, len(t or ""), hashlib.sha1((t or "").encode()).hexdigest(), *(("revisit", 2) if i == 1 else ("response", None)))
+            for i, t in pages]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_damaged_payload_is_an_error():
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:%s\r\n"
+              b"Content-Length: 5\r\n\r\nhello\r\n\r\n")
+    good = record % hashlib.sha1(b"hello").hexdigest().encode()
+    assert len(list(record_chunks(io.BytesIO(good + good), 2))) == 6
+    with pytest.raises(ValueError, match="declared digest"):
+        list(record_chunks(io.BytesIO(good.replace(b"hello", b"hallo")), 2))
+
+
 def test_token_files(spark, tmp_path):
     random.seed(7)
     want = {}
