@@ -99,61 +99,89 @@ def _standardizer(design: DataFrame, feature_cols: Sequence[str],
     return _Standardizer(n, mean, std, active, ybar)
 
 
-def _partial_stats(design: DataFrame, feature_cols: Sequence[str], label_col: str,
-                   std: _Standardizer, thetas: np.ndarray, mode: str) -> np.ndarray:
-    """One pass over the data: summed statistics per setting (rows of ``thetas``).
+@dataclass
+class _Share:
+    """What one pass computes for one model table: the positions of its features,
+    their scaling, a row of weights per setting and, if rows are dealt into
+    folds, the fold left out of fitting and used to measure accuracy."""
+
+    positions: np.ndarray
+    std: _Standardizer
+    thetas: np.ndarray
+    fold: int | None = None
+
+
+def _add_stats(acc: np.ndarray, x: np.ndarray, y: np.ndarray, std: _Standardizer,
+               thetas: np.ndarray, mode: str) -> None:
+    """Add the statistics of some rows to ``acc``, one row per setting."""
+    active, dim = std.active, thetas.shape[1]
+    a = np.empty((x.shape[0], dim))
+    a[:, 0] = 1.0
+    a[:, 1:] = (x[:, active] - std.mean[active]) / std.std[active]
+    eta = a @ thetas.T
+    if mode == "accuracy":
+        acc[:, 0] += x.shape[0]
+        acc[:, 1] += ((eta > 0).astype(np.float64) == y[:, None]).sum(axis=0)
+        return
+    p = 1.0 / (1.0 + np.exp(-eta))
+    acc[:, 0] += (np.logaddexp(0.0, eta) - y[:, None] * eta).sum(axis=0)
+    acc[:, 1:1 + dim] += (a.T @ (p - y[:, None])).T
+    wts = p * (1.0 - p)
+    upper = np.triu_indices(dim)
+    for k in range(len(thetas)):
+        acc[k, 1 + dim:] += ((a * wts[:, k:k + 1]).T @ a)[upper]
+
+
+def _shared_stats(design: DataFrame, feature_cols: Sequence[str], label_col: str,
+                  shares: Sequence[_Share], mode: str, fold_col: str | None = None) -> list[np.ndarray]:
+    """One pass over the data: summed statistics per share and setting.
 
     ``mode='newton'``: [loss, gradient (D), upper Hessian (D(D+1)/2)];
     ``mode='accuracy'``: [rows, correct predictions (margin > 0 <=> label 1)].
     """
     feats = list(feature_cols)
-    active = std.active
-    mu = std.mean[active]
-    sd = std.std[active]
-    k_count, dim = thetas.shape
-    iu = np.triu_indices(dim)
-    size = 1 + dim + len(iu[0]) if mode == "newton" else 2
+    dims = [s.thetas.shape[1] for s in shares]
+    shapes = [(len(s.thetas), 1 + d + d * (d + 1) // 2 if mode == "newton" else 2) for s, d in zip(shares, dims)]
 
     def task(batches):
         import pandas as pd
 
-        acc = np.zeros((k_count, size))
+        sums = [np.zeros(shape) for shape in shapes]
         seen = False
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             seen = True
-            x = pdf[feats].to_numpy(dtype=np.float64)[:, active]
+            x = pdf[feats].to_numpy(dtype=np.float64)
             y = pdf[label_col].to_numpy(dtype=np.float64)
-            a = np.empty((x.shape[0], dim))
-            a[:, 0] = 1.0
-            a[:, 1:] = (x - mu) / sd
-            eta = a @ thetas.T
-            if mode == "accuracy":
-                acc[:, 0] += x.shape[0]
-                acc[:, 1] += ((eta > 0).astype(np.float64) == y[:, None]).sum(axis=0)
-                continue
-            p = 1.0 / (1.0 + np.exp(-eta))
-            acc[:, 0] += (np.logaddexp(0.0, eta) - y[:, None] * eta).sum(axis=0)
-            acc[:, 1:1 + dim] += (a.T @ (p - y[:, None])).T
-            wts = p * (1.0 - p)
-            for k in range(k_count):
-                h = (a * wts[:, k:k + 1]).T @ a
-                acc[k, 1 + dim:] += h[iu]
+            for share, acc in zip(shares, sums):
+                if share.fold is None:
+                    _add_stats(acc, x[:, share.positions], y, share.std, share.thetas, mode)
+                    continue
+                own = (pdf[fold_col].to_numpy() == share.fold) == (mode == "accuracy")
+                _add_stats(acc, x[own][:, share.positions], y[own], share.std, share.thetas, mode)
         if seen:
-            yield pd.DataFrame({"k": np.arange(k_count, dtype=np.int32),
-                                "v": list(acc)})
+            rows = [row for acc in sums for row in acc]
+            yield pd.DataFrame({"k": np.arange(len(rows), dtype=np.int32), "v": rows})
 
-    partial = design.select(*feats, label_col).mapInPandas(task, "k int, v array<double>")
+    partial = design.select(*feats, label_col, *([fold_col] if fold_col else [])).mapInPandas(task, "k int, v array<double>")
     summed = (partial.select("k", array_to_vector("v").alias("v"))
               .groupBy("k").agg(Summarizer.sum(F.col("v")).alias("s"))
               .collect())
-    out = np.zeros((k_count, size))
+    out = [np.zeros(shape) for shape in shapes]
+    rows = [row for acc in out for row in acc]
     for r in summed:
-        out[r["k"]] = r["s"].toArray()
+        rows[r["k"]][:] = r["s"].toArray()
     return out
 
 
+def _partial_stats(design: DataFrame, feature_cols: Sequence[str], label_col: str,
+                   std: _Standardizer, thetas: np.ndarray, mode: str) -> np.ndarray:
+    """:func:`_shared_stats` of one model table with all rows and features."""
+    share = _Share(np.arange(len(feature_cols)), std, thetas)
+    return _shared_stats(design, feature_cols, label_col, [share], mode)[0]
+
+
 def _unpack(stats: np.ndarray, dim: int, n: int):
     iu = np.triu_indices(dim)
     k_count = stats.shape[0]
@@ -266,6 +294,82 @@ class GridFit:
     passes: int
 
 
+class _GridSolver:
+    """Proximal Newton steps for every setting on one table, fed by sums over its rows.
+
+    ``trial`` holds the weights of the ``pending`` settings for which
+    :meth:`update` needs the next sums.
+    """
+
+    def __init__(self, std: _Standardizer, settings: Sequence[tuple[float, float]], tol: float) -> None:
+        self.std, self.settings, self.tol = std, list(settings), tol
+        count, self.dim = len(self.settings), 1 + len(std.active)
+        self.lam1 = np.array([r * a for r, a in settings], dtype=float)
+        self.lam2 = np.array([r * (1.0 - a) for r, a in settings], dtype=float)
+        self.theta = np.zeros((count, self.dim))
+        if 0.0 < std.label_mean < 1.0:
+            self.theta[:, 0] = np.log(std.label_mean / (1.0 - std.label_mean))
+        self.obj = np.full(count, np.inf)
+        self.grad = np.zeros((count, self.dim))
+        self.hess = np.zeros((count, self.dim, self.dim))
+        self.step = np.ones(count)
+        self.direction = np.zeros((count, self.dim))
+        self.decrease = np.zeros(count)
+        self.done = np.zeros(count, dtype=bool)
+        self.pending = np.arange(count)
+        self.trial = self.theta.copy()
+        self.passes = 0
+
+    def update(self, stats: np.ndarray) -> None:
+        pending, lam1, lam2 = self.pending, self.lam1, self.lam2
+        loss, g, h = _unpack(stats, self.dim, self.std.n)
+        f_trial = loss + _penalty(self.trial, lam1[pending], lam2[pending])
+        # A little slack absorbs rounding in the summed loss near the optimum.
+        slack = 1e-13 * np.maximum(1.0, np.abs(self.obj[pending])) if self.passes else 0.0
+        accept = f_trial <= self.obj[pending] + 1e-4 * self.step[pending] * self.decrease[pending] + slack if self.passes \
+            else np.ones(len(pending), dtype=bool)
+        self.passes += 1
+        fresh = []
+        for i, k in enumerate(pending):
+            if accept[i] or self.step[k] < 1e-6:
+                self.theta[k], self.obj[k], self.grad[k], self.hess[k] = self.trial[i], f_trial[i], g[i], h[i]
+                self.step[k] = 1.0
+                fresh.append(k)
+            else:
+                self.step[k] *= 0.5
+        if fresh:
+            self._turn(np.array(fresh))
+        self.pending = np.where(~self.done)[0]
+        self.trial = self.theta[self.pending] + self.step[self.pending, None] * self.direction[self.pending]
+
+    def _turn(self, fresh: np.ndarray) -> None:
+        """New Newton directions; settings with nothing left to gain are done."""
+        theta, grad, lam1, lam2 = self.theta[fresh], self.grad[fresh], self.lam1[fresh], self.lam2[fresh]
+        d = _newton_directions(grad, self.hess[fresh], theta, lam1, lam2)
+        self.direction[fresh] = d
+        self.decrease[fresh] = (np.einsum("kd,kd->k", grad, d)
+                                + _penalty(theta + d, lam1, lam2) - _penalty(theta, lam1, lam2))
+        scale = np.maximum(1.0, np.abs(theta).max(axis=1))
+        tiny_gain = -self.decrease[fresh] <= 1e-15 * np.maximum(1.0, np.abs(self.obj[fresh]))
+        ends = fresh[(np.abs(d).max(axis=1) <= self.tol * scale) | tiny_gain]
+        self.theta[ends] += self.direction[ends]
+        self.done[ends] = True
+
+    def models(self, names: Sequence[str]) -> list[LinearModel]:
+        """The fitted models in original units."""
+        if len(self.pending):
+            raise RuntimeError(f"no convergence in {self.passes} passes for (reg, l1_ratio) in "
+                               f"{[self.settings[k] for k in self.pending]}; raise max_passes or tol")
+        std, models = self.std, []
+        for (reg, ratio), theta in zip(self.settings, self.theta):
+            w = np.zeros(len(names))
+            w[std.active] = theta[1:] / std.std[std.active]
+            b = theta[0] - float(np.dot(w, std.mean))
+            models.append(LinearModel(list(names), [float(x) for x in w], float(b), "logistic",
+                                      {"reg_param": reg, "elastic_net_param": ratio, "converged": True}, self.passes))
+        return models
+
+
 def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col: str,
                       settings: Sequence[tuple[float, float]], names: Sequence[str] | None = None,
                       tol: float = 1e-10, max_passes: int = 200,
@@ -280,91 +384,80 @@ def fit_logistic_grid(design: DataFrame, feature_cols: Sequence[str], label_col:
     if persist:
         data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        std = _standardizer(data, feature_cols, label_col)
-        k_all = len(settings)
-        dim = 1 + len(std.active)
-        lam1 = np.array([r * a for r, a in settings], dtype=float)
-        lam2 = np.array([r * (1.0 - a) for r, a in settings], dtype=float)
-        ybar = std.label_mean
-        theta = np.zeros((k_all, dim))
-        if 0.0 < ybar < 1.0:
-            theta[:, 0] = np.log(ybar / (1.0 - ybar))
-        obj = np.full(k_all, np.inf)
-        grad = np.zeros((k_all, dim))
-        hess = np.zeros((k_all, dim, dim))
-        step = np.ones(k_all)
-        direction = np.zeros((k_all, dim))
-        decrease = np.zeros(k_all)
-        done = np.zeros(k_all, dtype=bool)
-        trial = theta.copy()
-        pending = np.arange(k_all)
-        first = True
-        passes = 0
-        while len(pending) and passes < max_passes:
-            stats = _partial_stats(data, feature_cols, label_col, std, trial[pending], "newton")
-            passes += 1
-            loss, g, h = _unpack(stats, dim, std.n)
-            f_trial = loss + _penalty(trial[pending], lam1[pending], lam2[pending])
-            # A little slack absorbs rounding in the summed loss near the optimum.
-            slack = 1e-13 * np.maximum(1.0, np.abs(obj[pending])) if not first else 0.0
-            accept = np.ones(len(pending), dtype=bool) if first else (
-                f_trial <= obj[pending] + 1e-4 * step[pending] * decrease[pending] + slack)
-            first = False
-            for i, k in enumerate(pending):
-                if accept[i] or step[k] < 1e-6:
-                    theta[k] = trial[k]
-                    obj[k] = f_trial[i]
-                    grad[k] = g[i]
-                    hess[k] = h[i]
-                    step[k] = 1.0
-                    direction[k] = np.nan  # needs a new Newton direction
-                else:
-                    step[k] *= 0.5
-            fresh = np.array([k for k in pending if np.isnan(direction[k, 0])], dtype=int)
-            if len(fresh):
-                d = _newton_directions(grad[fresh], hess[fresh], theta[fresh],
-                                       lam1[fresh], lam2[fresh])
-                direction[fresh] = d
-                new_pen = _penalty(theta[fresh] + d, lam1[fresh], lam2[fresh])
-                decrease[fresh] = (np.einsum("kd,kd->k", grad[fresh], d)
-                                   + new_pen - _penalty(theta[fresh], lam1[fresh], lam2[fresh]))
-                scale = np.maximum(1.0, np.abs(theta[fresh]).max(axis=1))
-                tiny_gain = -decrease[fresh] <= 1e-15 * np.maximum(1.0, np.abs(obj[fresh]))
-                small = (np.abs(d).max(axis=1) <= tol * scale) | tiny_gain
-                for k, is_small in zip(fresh, small):
-                    if is_small:
-                        theta[k] = theta[k] + direction[k]
-                        done[k] = True
-            pending = np.array([k for k in range(k_all) if not done[k]], dtype=int)
-            trial = theta.copy()
-            if len(pending):
-                trial[pending] = theta[pending] + step[pending, None] * direction[pending]
-        if len(pending):
-            raise RuntimeError(f"no convergence in {max_passes} passes for (reg, l1_ratio) in "
-                               f"{[settings[k] for k in pending]}; raise max_passes or tol")
-        models = []
-        for k, (reg, ratio) in enumerate(settings):
-            w_std = np.zeros(len(feature_cols))
-            w_std[std.active] = theta[k, 1:]
-            w = np.zeros(len(feature_cols))
-            w[std.active] = w_std[std.active] / std.std[std.active]
-            b = theta[k, 0] - float(np.dot(w, std.mean))
-            models.append(LinearModel(names, [float(x) for x in w], float(b), "logistic",
-                                      {"reg_param": reg, "elastic_net_param": ratio,
-                                       "converged": bool(done[k])}, passes))
-        return GridFit(list(settings), models, std.n, passes)
+        solver = _GridSolver(_standardizer(data, feature_cols, label_col), settings, tol)
+        while len(solver.pending) and solver.passes < max_passes:
+            solver.update(_partial_stats(data, feature_cols, label_col, solver.std, solver.trial, "newton"))
+        return GridFit(list(settings), solver.models(names), solver.std.n, solver.passes)
     finally:
         if persist:
             data.unpersist()
 
 
+def _standardizers_without(data: DataFrame, feature_cols: Sequence[str], label_col: str, fold_col: str,
+                           positions: Sequence[np.ndarray]) -> list[_Standardizer]:
+    """Scaling of the features over all folds but one, for each fold, from one pass."""
+    cols = [F.col(c) for c in (*feature_cols, label_col)]
+    found = data.groupBy(fold_col).agg(F.count("*").alias("n"), *[
+        F.array(*[f(c) for c in cols]).alias(name)
+        for name, f in (("mean", F.avg), ("spread", F.var_pop), ("low", F.min), ("high", F.max))]).collect()
+    out = []
+    for fold, own in enumerate(positions):
+        rest = [r for r in found if r[fold_col] != fold]
+        if not rest:
+            raise ValueError(f"no rows outside fold {fold}")
+        n = np.array([r["n"] for r in rest], dtype=float)[:, None]
+        mean, spread_, low, high = (np.array([r[name] for r in rest], dtype=float) for name in ("mean", "spread", "low", "high"))
+        total = n.sum()
+        centre = (n * mean).sum(axis=0) / total
+        std = np.sqrt((n * (spread_ + (mean - centre) ** 2)).sum(axis=0) / max(total - 1, 1))
+        varies = low.min(axis=0) < high.max(axis=0)
+        out.append(_Standardizer(int(total), centre[own], std[own], np.where(varies[own])[0], float(centre[-1])))
+    return out
+
+
+def cross_validate_grid(design: DataFrame, feature_cols: Sequence[str], label_col: str, fold_col: str,
+                        fold_features: Sequence[Sequence[str]], settings: Sequence[tuple[float, float]],
+                        tol: float = 1e-10, max_passes: int = 200) -> tuple[list[int], list[list[int]], int]:
+    """Fit every setting on all folds but one, for each fold, and predict that one.
+
+    ``fold_features`` names the feature columns that the fits without fold 0, 1, ...
+    use. All folds and settings share each pass over the rows. Returns the rows of each
+    fold, its right predictions per setting, and the number of fitting passes.
+    """
+    data = spread(design.select(*feature_cols, label_col, fold_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        place = {c: i for i, c in enumerate(feature_cols)}
+        positions = [np.array([place[c] for c in own], dtype=int) for own in fold_features]
+        solvers = [_GridSolver(std, settings, tol)
+                   for std in _standardizers_without(data, feature_cols, label_col, fold_col, positions)]
+        passes = 0
+        while (todo := [f for f, s in enumerate(solvers) if len(s.pending)]) and passes < max_passes:
+            shares = [_Share(positions[f], solvers[f].std, solvers[f].trial, f) for f in todo]
+            for f, stats in zip(todo, _shared_stats(data, feature_cols, label_col, shares, "newton", fold_col)):
+                solvers[f].update(stats)
+            passes += 1
+        shares = []
+        for f, solver in enumerate(solvers):
+            models = solver.models(fold_features[f])
+            shares.append(_Share(positions[f], _unscaled(len(positions[f])), _weights(models), f))
+        counts = [np.rint(c).astype(int) for c in _shared_stats(data, feature_cols, label_col, shares, "accuracy", fold_col)]
+        return [int(c[0, 0]) for c in counts], [c[:, 1].tolist() for c in counts], passes
+    finally:
+        data.unpersist()
+
+
+def _unscaled(n_features: int) -> _Standardizer:
+    return _Standardizer(0, np.zeros(n_features), np.ones(n_features), np.arange(n_features))
+
+
+def _weights(models: Sequence[LinearModel]) -> np.ndarray:
+    return np.array([[m.intercept] + list(m.coefficients) for m in models], dtype=float)
+
+
 def grid_accuracies(design: DataFrame, feature_cols: Sequence[str], label_col: str,
                     models: Sequence[LinearModel]) -> tuple[int, list[float]]:
     """Rows and accuracy (prediction = margin > 0) of every model, in one pass."""
-    std = _Standardizer(0, np.zeros(len(feature_cols)), np.ones(len(feature_cols)),
-                        np.arange(len(feature_cols)))
-    thetas = np.array([[m.intercept] + list(m.coefficients) for m in models], dtype=float)
-    stats = _partial_stats(design, feature_cols, label_col, std, thetas, "accuracy")
+    stats = _partial_stats(design, feature_cols, label_col, _unscaled(len(feature_cols)), _weights(models), "accuracy")
     # The summed counts are whole numbers; the vector sum can carry rounding
     # (it is formed as mean times weight), and equal accuracies must compare
     # equal for ties to go to the first setting.

@@ -26,7 +26,7 @@ from tabclass.operators.encoding import (
     fit_one_hot,
     fit_string_index,
 )
-from tabclass.operators.logistic import LinearModel, fit_logistic_grid, grid_accuracies
+from tabclass.operators.logistic import LinearModel, cross_validate_grid, fit_logistic_grid, grid_accuracies
 
 
 @dataclass
@@ -166,18 +166,23 @@ def cross_validated_search(train: DataFrame, fold: str, n_folds: int, label: str
                            settings: Sequence[tuple[float, float]]) -> CrossValidation:
     """Fit every setting, encoders included, on all folds but one and predict that one.
 
-    ``fold`` numbers the folds from 0. All settings share each pass over a fold's rows.
-    The winner is refitted on all of ``train``, which is read often and should be cached.
+    ``fold`` numbers the folds from 0. All folds and settings share each pass over the
+    rows: features that are encoded alike for several folds are laid out once. The
+    winner is refitted on all of ``train``, which is read often and should be cached.
     """
-    fold_rows, correct = [], []
+    columns: dict[tuple, Column] = {}
+    fold_features = []
     for held_out in range(n_folds):
-        rest = train.filter(F.col(fold) != held_out)
-        _, _, layout = fit_encoders(rest, one_hot, indexed, numeric)
-        design, cols = design_matrix(rest, layout, label)
-        models = fit_logistic_grid(design, cols, "__label", list(settings), layout.names).models
-        n, accuracies = grid_accuracies(design_matrix(train.filter(F.col(fold) == held_out), layout, label)[0], cols, "__label", models)
-        fold_rows.append(n)
-        correct.append([round(n * (a or 0.0)) for a in accuracies])
+        _, index, layout = fit_encoders(train.filter(F.col(fold) != held_out), one_hot, indexed, numeric)
+        learned = {f"{c}_index": tuple(values) for c, values in index.labels.items()}
+        keys = [(name, learned.get(name)) for name in layout.names]
+        columns |= dict(zip(keys, layout.columns))
+        fold_features.append(keys)
+    names = {key: f"f{i}" for i, key in enumerate(columns)}
+    design = train.select(*[c.cast("double").alias(names[key]) for key, c in columns.items()],
+                          F.col(label).cast("double").alias("__label"), F.col(fold).alias("__fold"))
+    fold_rows, correct, _ = cross_validate_grid(
+        design, list(names.values()), "__label", "__fold", [[names[k] for k in keys] for keys in fold_features], settings)
     totals = [sum(c) for c in zip(*correct)]
     best = totals.index(max(totals))
     return CrossValidation(list(settings), fold_rows, correct, best,

@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tabclass.operators import logistic
 from tabclass.operators.logistic import fit_logistic_grid, grid_accuracies
 from tabclass.operators.svm import SvmConfig, fit_svms
 
@@ -114,3 +115,19 @@ def test_stored_search_round_trip(spark, sf0001):
     assert reused.refit.model.coefficients == first.refit.model.coefficients
     rows.unpersist()
     rows2.unpersist()
+
+
+def test_folds_share_the_passes_of_the_slowest(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 2))
+    y = rng.random(600) < 1 / (1 + np.exp(-2 * x[:, 0] - 0.5))
+    rows = spark.createDataFrame([(float(a), float(b), 0.1, float(c), i % 4) for i, ((a, b), c) in enumerate(zip(x, y))],
+                                 "a double, b double, constant double, y double, fold int")
+    settings, features = [(0.0, 0.0), (0.1, 1.0)], ["a", "b", "constant"]
+    own = [features[:2 + fold % 2] for fold in range(4)]
+    sizes, hits, passes = logistic.cross_validate_grid(rows, features, "y", "fold", own, settings)
+    fits = [logistic.fit_logistic_grid(rows.filter(F.col("fold") != fold), own[fold], "y", settings) for fold in range(4)]
+    assert sizes == [150] * 4 and passes <= max(f.passes for f in fits) + 1
+    for fold, fit in enumerate(fits):
+        _, accuracies = logistic.grid_accuracies(rows.filter(F.col("fold") == fold), own[fold], "y", fit.models)
+        assert hits[fold] == [round(150 * a) for a in accuracies]
