@@ -12,7 +12,10 @@ is the key they meet under; the whole chain is checked before the full
 distance.
 
 Copies share a fingerprint and are compared once. Under each key a search from
-member to member returns one link per fingerprint, never all pairs.
+member to member returns one link per fingerprint, never all pairs. Fingerprints
+under a crowded key, as a much-varied page gives, are linked another way: two that
+differ in four bits have a value between them that is two bits from either, and
+only a fixed number of fingerprints is that near to one value.
 """
 
 from __future__ import annotations
@@ -22,13 +25,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.llm.common import read_table, whole_text
 from tabclass.llm.components import connected_components
 from tabclass.session import reliable_checkpoint
 
+KEY = ["start", "part", "value"]
+MOST_BITS = 6
+
 
 def fingerprint(text: str, shingle_words: int) -> int:
     """SimHash of a text: a bit is set if it is in over half of the shingles'
@@ -114,9 +120,29 @@ def linked_members(members: np.ndarray, start: int, max_bits: int) -> np.ndarray
     return first
 
 
-def links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def links_through_middles(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """The same links as ``links``, without keys: (a, b).
+
+    Every fingerprint is set down at all values up to half of ``max_bits`` away.
+    Those that meet at a value are linked to the smallest of them, so a value has
+    at most as many rows as there are ways to change that many bits.
+    """
+    met = step = distinct.select("fp", F.col("fp").alias("middle"), F.lit(0).alias("n_changed"), F.lit(0).alias("next_bit"))
+    for _ in range(max_bits - max_bits // 2):
+        step = step.filter("next_bit < 64").select("*", F.explode(F.sequence("next_bit", F.lit(63))).alias("bit")).select(
+            "fp", F.expr("middle ^ shiftleft(1L, bit)").alias("middle"), F.col("n_changed") + 1, F.col("bit") + 1)
+        met = met.union(step := step.toDF(*met.columns))
+    smallest = F.min(F.when(F.col("n_changed") <= max_bits // 2, F.col("fp"))).over(Window.partitionBy("middle"))
+    return met.select(smallest.alias("a"), F.col("fp").alias("b")).filter("a <> b").distinct()
+
+
+def links(distinct: DataFrame, max_bits: int, most_members: int = 10_000) -> DataFrame:
     """Links that join all fingerprints at ``max_bits`` or fewer differing
-    bits into their components: (a, b)."""
+    bits into their components: (a, b).
+
+    A key with more than ``most_members`` fingerprints is too much for one task;
+    its fingerprints are linked through the values between them.
+    """
     def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
@@ -131,9 +157,13 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     # Fingerprints are few bytes, so their table may have few partitions; each one turns into many keys.
     dealt = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
-    groups = (candidate_keys(dealt, max_bits).groupBy("start", "part", "value")
+    keys = candidate_keys(dealt, max_bits)
+    crowded = reliable_checkpoint(keys.groupBy(*KEY).count().filter(F.col("count") > most_members).select(*KEY))
+    groups = (keys.join(crowded, KEY, "left_anti").groupBy(*KEY)
               .agg(F.collect_list("fp").alias("members")).filter(F.size("members") > 1))
-    return groups.select("start", "members").mapInPandas(mapped, "a long, b long").distinct()
+    rest = keys.join(crowded, KEY, "left_semi").select("fp").distinct()
+    return groups.select("start", "members").mapInPandas(mapped, "a long, b long").union(
+        links_through_middles(rest, max_bits)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -144,7 +174,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     links, the document's own included. Null, empty and blank texts have
     fingerprint 0 and are linked like any other. Repeated rows give repeated
     results; other columns are ignored; an empty table gives an empty result.
+    ``max_bits`` is at most 6: further apart, fingerprints of unrelated texts meet.
     """
+    if not 0 <= max_bits <= MOST_BITS:
+        raise ValueError(f"max_bits must be from 0 to {MOST_BITS}, not {max_bits}")
     prints = reliable_checkpoint(fingerprints(docs, shingle_words))
     distinct = reliable_checkpoint(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(links(distinct.select("fp"), max_bits))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 
 from tabclass.llm.components import connected_components
@@ -42,12 +43,23 @@ def test_links_join_what_brute_force_joins(spark):
                 x ^= 1 << b
             prints.add(x)
     signed = {x: x - (1 << 64) if x >> 63 else x for x in prints}
-    for limit in (4, 1, 0):
-        found = links(spark.createDataFrame([(v,) for v in signed.values()], "fp long"), limit).collect()
+    table = spark.createDataFrame([(v,) for v in signed.values()], "fp long")
+    for limit, most_members in ((4, 10_000), (4, 3), (3, 3), (1, 10_000), (1, 2), (0, 10_000)):
+        found = links(table, limit, most_members).collect()
         near = [(signed[a], signed[b]) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= limit]
         assert components(signed.values(), [(r.a, r.b) for r in found]) == components(signed.values(), near)
 
 
+def test_a_crowded_key_is_not_collected(spark):
+    """All variants of one fingerprint share keys; no list of members holds them all."""
+    centre = 0x0123456789ABCDEF
+    prints = [centre] + [centre ^ 1 << a ^ 1 << b for a in range(40) for b in range(a)]
+    found = links(spark.createDataFrame([(v,) for v in prints], "fp long"), 4, most_members=50)
+    assert set(components(prints, [(r.a, r.b) for r in found.collect()]).values()) == {min(prints)}
+    with pytest.raises(ValueError, match="max_bits"):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), max_bits=9)
+
+
 def test_fingerprints_and_groups(spark):
     random.seed(3)
     words = [f"w{i}" for i in range(500)]
