@@ -29,6 +29,7 @@ def parquet_stream(spark: SparkSession, folder: str, pattern: str | None = None,
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream table ``name`` of ``folder`` (its Parquet file, and any that follow it)."""
-    schema = spark.read.parquet(table_file(folder, name)).schema
-    return parquet_stream(spark, folder, f"{name}.parquet", schema=schema)
+    """Stream table ``name`` of ``folder``: one Parquet file, or a folder of them that may still grow."""
+    table = table_file(folder, name)
+    # A plain path must be a folder here; a pattern, even one with a single match, may name a file too.
+    return parquet_stream(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}", schema=spark.read.parquet(table).schema)

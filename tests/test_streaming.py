@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.operators import cleaning, dedup
-from tabclass.plans import retention, streams
+from tabclass.plans import csv_loads, retention, streams
 from tabclass.plans.specs import PASSENGER_CSV_COLUMNS, RETENTION_KEY, RETENTION_LINEAR_FEATURES
 from tabclass.sources import csv_lines
 from tabclass.streaming import jobs
@@ -171,3 +171,17 @@ def test_a_batch_writes_its_own_rows_and_merges_at_intervals(spark, tmp_path):
         assert len(got) == len(kept) and {(r.id, r.year): r.at for r in got} == kept
     assert [n == own for n, own in written[:3]] == [True] * 3
     assert any(n > own for n, own in written)
+
+
+def _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, table, job, batch):
+    """``job`` on a table kept as a folder of files gives the rows of ``batch``."""
+    rows = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+    rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    got, expected = job(spark, str(tmp_path)), batch(spark, sf0001)
+    assert got.columns == expected.columns and got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_passenger_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
+    _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "passenger_csv", streams.passenger_csv_stream_load,
+                                        csv_loads.passenger_csv_load)
