@@ -185,3 +185,8 @@ def _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, table, job, bat
 def test_passenger_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
     _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "passenger_csv", streams.passenger_csv_stream_load,
                                         csv_loads.passenger_csv_load)
+
+
+def test_retention_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
+    _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "retention_csv", streams.retention_csv_stream_load,
+                                        csv_loads.retention_csv_load)
