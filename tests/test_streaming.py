@@ -190,3 +190,8 @@ def test_passenger_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
 def test_retention_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
     _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "retention_csv", streams.retention_csv_stream_load,
                                         csv_loads.retention_csv_load)
+
+
+def test_stream_upsert_reads_a_folder_of_files(spark, tmp_path, sf0001):
+    _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "student_years", streams.retention_extract_stream_upsert,
+                                        retention.latest_extracts)
