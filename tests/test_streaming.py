@@ -195,3 +195,12 @@ def test_retention_csv_stream_reads_a_folder_of_files(spark, tmp_path, sf0001):
 def test_stream_upsert_reads_a_folder_of_files(spark, tmp_path, sf0001):
     _matches_batch_on_a_folder_of_files(spark, tmp_path, sf0001, "student_years", streams.retention_extract_stream_upsert,
                                         retention.latest_extracts)
+
+
+def test_stream_profile_reads_a_folder_of_files(spark, tmp_path, sf0001, student_rows):
+    student_rows.repartition(3).write.parquet(f"{tmp_path}/student_years.parquet")
+    got = {r.column: r for r in streams.retention_stream_profile(spark, str(tmp_path)).collect()}
+    expected = {r.column: r for r in streams.retention_stream_profile(spark, sf0001).collect()}
+    assert got.keys() == expected.keys() and got["income"].n_rows == student_rows.count()
+    for c, own in expected.items():
+        assert got[c][:4] == own[:4] and got[c].mean == pytest.approx(own.mean, rel=1e-12)
