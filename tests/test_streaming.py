@@ -204,3 +204,12 @@ def test_stream_profile_reads_a_folder_of_files(spark, tmp_path, sf0001, student
     assert got.keys() == expected.keys() and got["income"].n_rows == student_rows.count()
     for c, own in expected.items():
         assert got[c][:4] == own[:4] and got[c].mean == pytest.approx(own.mean, rel=1e-12)
+
+
+def test_stream_scoring_reads_a_folder_of_files(spark, tmp_path, sf0001, student_rows):
+    student_rows.repartition(3).write.parquet(f"{tmp_path}/student_years.parquet")
+    # The means that fill gaps are summed in another order, so scores may differ in their last digits.
+    got, expected = (rows.withColumns({c: F.round(c, 9) for c in ("margin", "probability")}) for rows in (
+        streams.retention_stream_scoring(spark, str(tmp_path)), retention.retention_score_table(spark, sf0001)))
+    assert got.count() == expected.count() > 0
+    assert got.select(*expected.columns).exceptAll(expected).count() == 0
