@@ -213,3 +213,9 @@ def test_stream_scoring_reads_a_folder_of_files(spark, tmp_path, sf0001, student
         streams.retention_stream_scoring(spark, str(tmp_path)), retention.retention_score_table(spark, sf0001)))
     assert got.count() == expected.count() > 0
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_stream_status_counts_read_a_folder_of_files(spark, tmp_path, student_rows):
+    student_rows.repartition(3).write.parquet(f"{tmp_path}/student_years.parquet")
+    got = {r.status: r.n_rows for r in streams.retention_stream_status_counts(spark, str(tmp_path)).collect()}
+    assert got == {r[0]: r[1] for r in student_rows.groupBy("retained_completed_sy").count().collect()}
