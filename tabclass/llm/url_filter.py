@@ -8,7 +8,9 @@ in an inverted index. Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,16 +75,54 @@ def mine_rules(labelled: DataFrame, groups: DataFrame, min_support: float, min_c
     """Combinations of token groups that go with unwanted pages: (names, confidence).
 
     ``labelled`` has ``page``, ``tokens`` and ``unwanted``. A combination needs
-    ``min_support`` as a share of the labelled pages. A page teaches by its ``most_tokens``
-    rarest groups, as the number of combinations doubles with each.
+    ``min_support`` as a share of the labelled pages. The number of combinations doubles with
+    each group of a page, so where pages have more than ``most_tokens``, they are first
+    divided by the rarest group of a combination, as FP-growth does for its conditional trees.
+    Combinations are left out only if a part of them matches the same pages, or no wanted ones.
     """
-    rarest = F.slice(F.array_sort(F.collect_set(F.struct("pages", "name"))), 1, most_tokens)
-    found = labelled.select("page", "unwanted", F.explode_outer("tokens").alias("token")).join(groups, "token", "left").groupBy(
-        "page", "unwanted").agg(F.transform(F.filter(rarest, lambda g: g["name"].isNotNull()), lambda g: g["name"]).alias("names"))
-    baskets = found.select(F.when(F.col("unwanted"), F.array_append("names", F.lit(UNWANTED))).otherwise(F.col("names")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.filter(F.col("consequent")[0] == UNWANTED).select(
-        F.col("antecedent").alias("names"), "confidence")
+    least = math.ceil(min_support * labelled.count())
+    groups_of_page = F.array_sort(F.collect_set(F.struct("pages", "name")))
+    baskets = labelled.select("page", "unwanted", F.explode("tokens").alias("token")).join(groups, "token").groupBy(
+        "page", "unwanted").agg(F.transform(groups_of_page, lambda g: g["name"]).alias("names"))
+    short, rules = short_baskets(baskets.select("unwanted", F.array().cast("array<string>").alias("head"), "names"), least, most_tokens)
+    items = F.transform("names", lambda name: F.struct("head", name.alias("name")))
+    unwanted = F.struct(F.array().cast("array<string>").alias("head"), F.lit(UNWANTED).alias("name"))
+    short = reliable_checkpoint(short.select(F.when(F.col("unwanted"), F.array_append(items, unwanted)).otherwise(items).alias("items")))
+    # Half a page less than needed, so that rounding can't ask for one more.
+    support = max(least - 0.5, 0.0) / max(short.count(), 1)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(short)
+    found = model.associationRules.filter(F.col("consequent")[0]["name"] == UNWANTED).select(
+        F.concat(F.col("antecedent")[0]["head"], F.transform("antecedent", lambda item: item["name"])).alias("names"), "confidence")
+    return reduce(DataFrame.unionByName, [r.filter(F.col("confidence") >= min_confidence) for r in rules], found)
+
+
+def short_baskets(baskets: DataFrame, least: int, most_tokens: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Baskets (unwanted, head, names) of at most ``most_tokens`` names, and the rules found on the way.
+
+    A basket says which ``names``, rarest first, a page has besides those of ``head``. Where a
+    head has a longer one, each of its baskets gives way to one per name, which joins the head
+    and keeps the names after it. ``least`` unwanted pages make a rule.
+    """
+    short, rules = [], []
+    while True:
+        baskets = reliable_checkpoint(baskets)
+        long = baskets.groupBy("head").agg(F.max(F.size("names")).alias("most")).filter(F.col("most") > most_tokens).select("head")
+        short.append(baskets.join(long, "head", "left_anti"))
+        baskets = baskets.join(long, "head", "left_semi")
+        if baskets.isEmpty():
+            return reduce(DataFrame.unionByName, short), rules
+        divided = baskets.select("unwanted", "head", "names", F.posexplode("names").alias("at", "name")).select(
+            "unwanted", F.array_append("head", F.col("name")).alias("head"), F.expr("slice(names, at + 2, size(names))").alias("names"))
+        counts = (F.count("*").alias("n"), F.count_if("unwanted").alias("n_unwanted"))
+        heads = reliable_checkpoint(divided.groupBy("head").agg(*counts).filter(F.col("n_unwanted") >= least))
+        rules.append(heads.select(F.col("head").alias("names"), (F.col("n_unwanted") / F.col("n")).alias("confidence")))
+        # A head without wanted pages can't get better, and a name that all its pages have changes nothing.
+        mixed = heads.filter("n_unwanted < n").select("head", F.col("n").alias("n_head"))
+        telling = divided.select("unwanted", "head", F.explode("names").alias("name")).groupBy("head", "name").agg(*counts).join(
+            mixed, "head").filter((F.col("n_unwanted") >= least) & (F.col("n") < F.col("n_head"))).groupBy("head").agg(
+            F.collect_set("name").alias("telling"))
+        baskets = divided.join(telling, "head").select(
+            "unwanted", "head", F.array_intersect("names", "telling").alias("names")).filter(F.size("names") > 0)
 
 
 def judge_urls(pages: DataFrame, unwanted: Column | None = None, rules: Sequence[tuple[str, str, str]] = SITE_RULES,
