@@ -46,6 +46,12 @@ from tabclass.functions.expressions import dot, sigmoid
 from tabclass.session import spread
 
 
+#: Rows whose feature products are held at once, a few MB for dozens of features.
+ROWS_AT_ONCE = 1024
+#: Below this many, the products cost more than they save.
+FEW_SETTINGS = 6
+
+
 @dataclass
 class LinearModel:
     """A fitted linear model: weights per named feature and an intercept."""
@@ -82,21 +88,17 @@ class _Standardizer:
 
 def _standardizer(design: DataFrame, feature_cols: Sequence[str],
                   label_col: str | None = None) -> _Standardizer:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if label_col:
-        aggs.append(F.avg(F.col(label_col)).alias("ybar"))
-    for i, c in enumerate(feature_cols):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_samp(F.col(c)).alias(f"s{i}")]
-    row = design.agg(*aggs).collect()[0]
-    n = int(row["n"])
+    # One aggregate over vectors: with two per column the generated code is too long to be compiled.
+    # A column may be null in all rows, and is then constant.
+    values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in [*feature_cols, *filter(None, [label_col])]])
+    row = design.select(array_to_vector(values).alias("v")).agg(
+        F.count("*").alias("n"), Summarizer.metrics("mean", "std").summary(F.col("v")).alias("s")).collect()[0]
+    n, d = int(row["n"]), len(feature_cols)
     if n == 0:
         raise ValueError("cannot fit a model on an empty table")
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(len(feature_cols))], dtype=float)
-    std = np.array([row[f"s{i}"] if row[f"s{i}"] is not None else 0.0
-                    for i in range(len(feature_cols))], dtype=float)
+    mean, std = row["s"]["mean"].toArray(), row["s"]["std"].toArray()[:d]
     active = np.where(np.isfinite(std) & (std > 0))[0]
-    ybar = float(row["ybar"]) if label_col and row["ybar"] is not None else 0.0
-    return _Standardizer(n, mean, std, active, ybar)
+    return _Standardizer(n, mean[:d], std, active, float(mean[d]) if label_col else 0.0)
 
 
 @dataclass
@@ -114,6 +116,16 @@ class _Share:
 def _add_stats(acc: np.ndarray, x: np.ndarray, y: np.ndarray, std: _Standardizer,
                thetas: np.ndarray, mode: str) -> None:
     """Add the statistics of some rows to ``acc``, one row per setting."""
+    # Settings start from the same weights, which are then worked out once.
+    thetas, setting = np.unique(thetas, axis=0, return_inverse=True)
+    sums = np.zeros((len(thetas), acc.shape[1]))
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        _add_rows(sums, x[start:start + ROWS_AT_ONCE], y[start:start + ROWS_AT_ONCE], std, thetas, mode)
+    acc += sums[setting.ravel()]
+
+
+def _add_rows(acc: np.ndarray, x: np.ndarray, y: np.ndarray, std: _Standardizer,
+              thetas: np.ndarray, mode: str) -> None:
     active, dim = std.active, thetas.shape[1]
     a = np.empty((x.shape[0], dim))
     a[:, 0] = 1.0
@@ -123,13 +135,23 @@ def _add_stats(acc: np.ndarray, x: np.ndarray, y: np.ndarray, std: _Standardizer
         acc[:, 0] += x.shape[0]
         acc[:, 1] += ((eta > 0).astype(np.float64) == y[:, None]).sum(axis=0)
         return
-    p = 1.0 / (1.0 + np.exp(-eta))
-    acc[:, 0] += (np.logaddexp(0.0, eta) - y[:, None] * eta).sum(axis=0)
-    acc[:, 1:1 + dim] += (a.T @ (p - y[:, None])).T
+    small = np.exp(-np.abs(eta))
+    p = np.where(eta >= 0, 1.0, small) / (1.0 + small)
+    acc[:, 0] += (np.log1p(small) + np.maximum(eta, 0.0) - y[:, None] * eta).sum(axis=0)
+    acc[:, 1:1 + dim] += (p - y[:, None]).T @ a
     wts = p * (1.0 - p)
-    upper = np.triu_indices(dim)
-    for k in range(len(thetas)):
-        acc[k, 1 + dim:] += ((a * wts[:, k:k + 1]).T @ a)[upper]
+    if len(thetas) < FEW_SETTINGS:
+        upper = np.triu_indices(dim)
+        for k in range(len(thetas)):
+            acc[k, 1 + dim:] += ((a * wts[:, k:k + 1]).T @ a)[upper]
+        return
+    # The products of features are the same for every setting: one matrix product serves all.
+    products, end = np.empty((dim * (dim + 1) // 2, len(a))), 0
+    columns = np.ascontiguousarray(a.T)
+    for i in range(dim):
+        np.multiply(columns[i], columns[i:], out=products[end:end + dim - i])
+        end += dim - i
+    acc[:, 1 + dim:] += wts.T @ products.T
 
 
 def _shared_stats(design: DataFrame, feature_cols: Sequence[str], label_col: str,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.expressions import keyed_unit
 from tabclass.operators import cleaning, metrics
-from tabclass.plans.retention import latest_extracts
-from tabclass.plans.specs import RETENTION_TUNED
+from tabclass.operators.dedup import latest_per_key
+from tabclass.plans.specs import RETENTION_KEY, RETENTION_TUNED
 from tabclass.plans.workflows import labelled_rows, tune
-from tabclass.session import spread
+from tabclass.sources.tables import student_years
 
 YEAR = "label_school_start_cal_year"
 
@@ -25,9 +25,11 @@ def retention_backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
     a model. The driver handles one row per school year.
     """
     spec = RETENTION_TUNED
-    rows = cleaning.complete_cases(labelled_rows(latest_extracts(spark, folder), spec), spec.inputs,
-                                   nan_is_missing=True)
-    rows = spread(rows.select(YEAR, spec.key, spec.label, *spec.inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the columns in use are shuffled to find the latest extracts.
+    used = dict.fromkeys([*RETENTION_KEY, "extracted_at", YEAR, spec.outcome, *spec.inputs])
+    latest = latest_per_key(student_years(spark, folder).select(*used), RETENTION_KEY, "extracted_at")
+    rows = cleaning.complete_cases(labelled_rows(latest, spec), spec.inputs, nan_is_missing=True)
+    rows = rows.select(YEAR, spec.key, spec.label, *spec.inputs).persist(StorageLevel.MEMORY_AND_DISK)
     fits, positive = keyed_unit(spec.tune_seed, spec.key) < F.lit(spec.tune_ratio), F.col(spec.label) == 1.0
     years = rows.groupBy(YEAR).agg(
         F.count("*").alias("n"), F.count_if(positive).alias("p"), F.count_if(fits).alias("fit_n"),
