@@ -32,6 +32,7 @@ LEAF_CHARS, LEAF_TOKENS = 1024, 1024
 #: White space after a word, where no match of the split pattern goes on.
 BORDER = re.compile(r"(?<=\S)[ \t\n\r]")
 FIRST_REACH = 32
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -95,6 +96,13 @@ def tree_bpe(vocabulary: bytes) -> TreeBpe:
     return TreeBpe(vocabulary)
 
 
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows, few at a time: a worker then holds the results of a few texts, not of a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def with_tokens(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``tokens``, the ids of each whole text as ``array<int>``.
 
@@ -107,7 +115,7 @@ def with_tokens(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tree_bpe(vocabulary.value)
-        for texts in batches:
+        for texts in in_slices(batches):
             found = [np.array(bpe.encode(t.as_py()), dtype=np.int32) for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -121,7 +129,7 @@ def with_decoded(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tree_bpe(vocabulary.value)
-        for ids in batches:
+        for ids in in_slices(batches):
             yield pa.array([bpe.decode(x.values.to_numpy()) for x in ids], pa.binary())
     return docs.withColumn("decoded", decoded("tokens"))
 
@@ -135,7 +143,7 @@ def shared_vocabulary(spark: SparkSession, path: str):
 @F.arrow_udf(StringType())
 def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    for ids in batches:
+    for ids in in_slices(batches):
         yield pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids], pa.string())
 
 
