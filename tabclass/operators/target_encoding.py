@@ -32,10 +32,10 @@ def with_target_encoding(rows: DataFrame, category: str, label: str, train: str,
     means = F.create_map(*[F.lit(x) for f, (n, r) in folds.items() for x in (f, share(n_all - n, r_all - r))]) if folds else None
     own = F.when(F.col(train), F.col(fold))
     mean = F.lit(share(n_all, r_all)) if means is None else F.coalesce(F.element_at(means, own), F.lit(share(n_all, r_all)))
-    whole = counted.groupBy(F.col(category).alias("__category")).agg(F.sum("n").alias("__n"), F.sum("r").alias("__r"))
-    parts = counted.select(F.col(category).alias("__part"), F.col(fold).alias("__fold"), F.col("n").alias("__own_n"),
-                           F.col("r").alias("__own_r"))
-    joined = rows.join(whole, F.col(category) == F.col("__category"), "left").join(
-        parts, (F.col(category) == F.col("__part")) & (own == F.col("__fold")), "left")
-    n, r = (F.coalesce(F.col(f"__{x}"), F.lit(0)) - F.coalesce(F.col(f"__own_{x}"), F.lit(0)) for x in "nr")
+    by_fold = F.collect_list(F.when(F.col(fold).isNotNull(), F.struct(fold, F.struct("n", "r"))))
+    whole = counted.groupBy(F.col(category).alias("__category")).agg(
+        F.sum("n").alias("__n"), F.sum("r").alias("__r"), F.map_from_entries(by_fold).alias("__folds"))
+    joined = rows.join(whole, F.col(category) == F.col("__category"), "left")
+    same_fold = F.element_at("__folds", own)
+    n, r = (F.coalesce(F.col(f"__{x}"), F.lit(0)) - F.coalesce(same_fold[x], F.lit(0)) for x in "nr")
     return joined.withColumn(out, (r + weight * mean) / (n + weight)).select(*rows.columns, out)

@@ -4,29 +4,25 @@ A row has a short array ``x`` of numbers and ``slots``, the numbers of the
 indicators that are 1 for it, out of ``n_slots``. The objective is that of
 :mod:`tabclass.operators.logistic`, whose Newton steps need a matrix of the squared number
 of features. Here the penalised loss is minimised by an orthant-wise
-quasi-Newton method, which keeps a few gradients: all memory is linear in the features.
+quasi-Newton method, which keeps a few gradients and how the few numbers of ``x`` vary
+together: memory is linear in the slots.
 
-Each evaluation is one pass over the cached rows. A task sums the gradient over its rows
-and emits it in blocks, leaving out those that it has no slot in; Spark adds the
-blocks up. Features are scaled and centred in the driver's arithmetic only, so rows stay sparse.
+Each evaluation is one pass over the cached rows, in which every task sums the gradient over its
+rows. Features are scaled and centred in the driver's arithmetic only, so rows stay sparse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.session import spread
+from tabclass.operators.row_blocks import block_sums, cached_blocks
 
-BLOCK = 4096
 MEMORY = 10
 
 
@@ -52,12 +48,26 @@ class WideModel:
 
 class Rows:
     """A batch of rows, laid out for sums over features: ``x`` as a matrix, the
-    slots end to end with the row of each."""
+    slots end to end with the row of each. While stored, columns of ``x`` with
+    small whole numbers only, such as indicators, take one byte a row."""
 
-    def __init__(self, x: pa.Array, slots: pa.Array):
+    def __init__(self, x: pa.Array, slots: pa.Array, labels: pa.Array | None = None):
         self.x = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1) if len(x) else np.empty((0, 0))
         self.slots = slots.flatten().to_numpy(zero_copy_only=False)
-        self.owners = np.repeat(np.arange(len(x)), slots.value_lengths().to_numpy(zero_copy_only=False))
+        self.owners = np.repeat(np.arange(len(x), dtype=np.int32), slots.value_lengths().to_numpy(zero_copy_only=False))
+        self.labels = None if labels is None else labels.to_numpy(zero_copy_only=False)
+
+    def __getstate__(self) -> dict:
+        with np.errstate(invalid="ignore"):
+            bytes_ = self.x.astype(np.int8)
+        small = (bytes_ == self.x).all(axis=0)
+        return self.__dict__ | {"x": (small, bytes_[:, small], self.x[:, ~small])}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        small, whole, others = state["x"]
+        self.x = np.empty((len(whole), len(small)))
+        self.x[:, small], self.x[:, ~small] = whole, others
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         size = self.x.shape[1]
@@ -68,31 +78,15 @@ class Rows:
         return np.concatenate([values @ self.x, np.bincount(self.slots, values[self.owners], minlength=n_slots)])
 
 
-def block_sums(rows: DataFrame, size: int, of_batch: Callable[[Rows, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all batches of the ``size`` numbers that ``of_batch`` gives for (rows, labels)."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(-(-size // BLOCK) * BLOCK)
-        for batch in batches:
-            if len(batch):
-                total[:size] += of_batch(Rows(batch.column(0), batch.column(1)), batch.column(2).to_numpy())
-        blocks = total.reshape(-1, BLOCK)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(list(blocks[used]), pa.list_(pa.float64()))],
-                                         ["block", "v"])
-
-    parts = rows.mapInArrow(task, "block int, v array<double>").groupBy("block").agg(
-        Summarizer.sum(array_to_vector("v")).alias("v"))
-    total = np.zeros((-(-size // BLOCK), BLOCK))
-    for part in parts.collect():
-        total[part["block"]] = part["v"].toArray()
-    return total.ravel()[:size]
-
-
 def minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, l1: np.ndarray,
-             tol: float, max_passes: int) -> tuple[np.ndarray, int]:
+             first: np.ndarray, others: np.ndarray, tol: float, max_passes: int) -> tuple[np.ndarray, int]:
     """Minimise a smooth function plus ``sum(l1 * |theta|)``: orthant-wise limited-memory
     quasi-Newton steps. ``evaluate`` gives the smooth part's value and gradient.
 
+    Steps start from a rough second derivative: the matrix ``first`` for the first
+    parameters, and the numbers ``others`` for each of the others. Parameters that stay 0
+    take no part in a step.
+
     Stops when a step gains less than ``tol`` relative to the objective, twice in a row.
     """
     def steepest(theta: np.ndarray, g: np.ndarray) -> np.ndarray:
@@ -108,17 +102,20 @@ def minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
         slope = steepest(theta, g)
         if not np.abs(slope).max(initial=0.0) > 1e-12:
             break
-        direction, factors = -slope, []
-        for s, y in zip(reversed(steps), reversed(changes)):
+        direction, factors, free = -slope, [], (theta != 0) | (slope != 0)
+        pairs = [(s * free, y * free) for s, y in zip(steps, changes)]
+        pairs = [(s, y) for s, y in pairs if s @ y > 1e-12 * (y @ y)]
+        for s, y in reversed(pairs):
             factors.append(s @ direction / (s @ y))
             direction = direction - factors[-1] * y
-        if steps:
-            direction = direction * (steps[-1] @ changes[-1] / (changes[-1] @ changes[-1]))
-        for s, y in zip(steps, changes):
+        own = np.flatnonzero(free[:len(first)])
+        direction = np.concatenate([np.zeros(len(first)), direction[len(first):] / others]) + np.bincount(
+            own, np.linalg.solve(first[np.ix_(own, own)], direction[own]), minlength=len(theta))
+        for s, y in pairs:
             direction = direction + (factors.pop() - y @ direction / (s @ y)) * s
         direction = np.where(direction * slope < 0, direction, 0.0)
         orthant = np.where(theta != 0, np.sign(theta), -np.sign(slope))
-        length = 1.0 if steps else min(1.0, 1.0 / np.abs(slope).sum())
+        length = 1.0
         while True:
             new = theta + length * direction
             new = np.where((new * orthant >= 0) | (l1 == 0), new, 0.0)
@@ -145,42 +142,50 @@ def fit_wide_logistic(rows: DataFrame, n_slots: int, reg: float, l1_ratio: float
     Every row's ``x`` has the same length. The intercept isn't penalised, and features that
     are the same in all rows get weight 0. An empty table is an error.
     """
-    data = spread(rows.select("x", "slots", F.col("label").cast("double"))).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached_blocks(rows.select("x", "slots", F.col("label").cast("double")), lambda batch: Rows(*batch.columns))
     try:
-        first = data.first()
-        if first is None:
+        widths = data.map(lambda r: r.x.shape[1]).take(1)
+        if not widths:
             raise ValueError("cannot fit a model on an empty table")
-        width = len(first["x"]) + n_slots
-        totals = block_sums(data, 2 + width, lambda r, y: np.concatenate(
-            [[len(y), y.sum()], r.sums(np.ones(len(y)), n_slots)]))
+        dense, width = widths[0], widths[0] + n_slots
+        totals = block_sums(data, 2 + width, lambda r: np.concatenate(
+            [[len(r.x), r.labels.sum()], r.sums(np.ones(len(r.x)), n_slots)]))
         n, mean = totals[0], totals[2:] / totals[0]
-        dense = len(first["x"])
+
+        def products(r: Rows) -> np.ndarray:
+            centred = r.x - mean[:dense]
+            return (centred.T @ centred).ravel()
         # Slots are 0 or 1, so their mean has their spread; that of x takes another pass, for exactness.
+        together = block_sums(data, dense * dense, products).reshape(dense, dense)
         squares = n * mean * (1 - mean)
-        squares[:dense] = block_sums(data, dense, lambda r, y: ((r.x - mean[:dense]) ** 2).sum(axis=0)) if dense else 0.0
+        squares[:dense] = np.diag(together)
         std = np.sqrt(squares / max(n - 1, 1))
         used = std > 1e-12 * np.maximum(1.0, np.abs(mean))
         scale = np.where(used, 1.0 / np.where(used, std, 1.0), 0.0)
 
         def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray]:
             weights = theta[1:] * scale
-            shared = data.sparkSession.sparkContext.broadcast((weights, theta[0] - weights @ mean))
+            shared = data.context.broadcast((weights, theta[0] - weights @ mean))
 
-            def of_batch(r: Rows, y: np.ndarray) -> np.ndarray:
-                w, b = shared.value
+            def of_block(r: Rows) -> np.ndarray:
+                (w, b), y = shared.value, r.labels
                 eta = r.margins(w) + b
                 off = 1.0 / (1.0 + np.exp(-eta)) - y
                 return np.concatenate([[(np.logaddexp(0.0, eta) - y * eta).sum(), off.sum()], r.sums(off, n_slots)])
-            sums = block_sums(data, 2 + width, of_batch) / n
+            sums = block_sums(data, 2 + width, of_block) / n
             shared.destroy()
             gradient = np.concatenate([[sums[1]], (sums[2:] - mean * sums[1]) * scale + l2 * theta[1:]])
             return sums[0] + l2 / 2 * theta[1:] @ theta[1:], gradient
 
         l2 = reg * (1 - l1_ratio)
-        start, share = np.zeros(1 + width), totals[1] / n
-        if 0 < share < 1:
-            start[0] = np.log(share / (1 - share))
-        theta, passes = minimise(evaluate, start, np.concatenate([[0.0], np.full(width, reg * l1_ratio)]), tol, max_passes)
+        start, share = np.zeros(1 + width), totals[1] / n if 0 < totals[1] < n else 0.5
+        start[0] = np.log(share / (1 - share))
+        # The second derivative at the start; what is added keeps features that depend on each other apart.
+        curve, ridge = share * (1 - share), l2 + 1e-6
+        first = np.diag(np.concatenate([[curve], np.full(dense, ridge)]))
+        first[1:, 1:] += curve / n * together * np.outer(scale[:dense], scale[:dense])
+        theta, passes = minimise(evaluate, start, np.concatenate([[0.0], np.full(width, reg * l1_ratio)]), first,
+                                 np.full(n_slots, curve + ridge), tol, max_passes)
         weights = theta[1:] * scale
         return WideModel(weights[:dense], weights[dense:], float(theta[0] - weights @ mean), passes)
     finally:

@@ -38,8 +38,8 @@ def retention_school_effect(spark: SparkSession, folder: str, reports_path: str
     rows = model_rows(student_years(spark, folder), spec).withColumns({
         "train": F.col("split") == "train", "fold": F.floor(keyed_unit(FOLD_SEED, spec.key) * FOLDS).cast("int")})
     columns = dict.fromkeys([*RETENTION_ROW_ID, "schoolid", "split", "train", "fold", spec.label, *spec.inputs])
-    rows = spread(with_target_encoding(rows.select(*columns), "schoolid", spec.label, "train", "fold", PRIOR_ROWS,
-                                       "school_share")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = with_target_encoding(spread(rows.select(*columns)), "schoolid", spec.label, "train", "fold", PRIOR_ROWS,
+                                "school_share").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = rows.filter("train")
         layout = fit_encoders(train, spec.one_hot, spec.indexed, spec.numeric)[2]
@@ -56,10 +56,12 @@ def retention_school_effect(spark: SparkSession, folder: str, reports_path: str
         levels = slot_table(train.select("schoolid", F.explode(F.array(F.lit(None), F.col("gradelevel"))).alias("grade")))
         slots = levels.persist(StorageLevel.MEMORY_AND_DISK)
         n_slots = slots.count()
-        by_school = slots.filter("grade is null").select("schoolid", F.col("slot").alias("school_slot"))
-        by_grade = slots.filter("grade is not null").select("schoolid", F.col("grade").alias("gradelevel"), F.col("slot").alias("grade_slot"))
-        wide = rows.join(by_school, "schoolid", "left").join(by_grade, ["schoolid", "gradelevel"], "left").select(
-            "train", F.col(spec.label).alias("label"), layout.array().alias("x"), known_slots("school_slot", "grade_slot").alias("slots"))
+        of_grade = F.collect_list(F.when(F.col("grade").isNotNull(), F.struct("grade", "slot")))
+        by_school = slots.groupBy("schoolid").agg(F.max(F.when(F.col("grade").isNull(), F.col("slot"))).alias("school_slot"),
+                                                  F.map_from_entries(of_grade).alias("grade_slots"))
+        wide = rows.join(by_school, "schoolid", "left").select(
+            "train", F.col(spec.label).alias("label"), layout.array().alias("x"),
+            known_slots("school_slot", F.element_at("grade_slots", F.col("gradelevel"))).alias("slots"))
         model = fit_wide_logistic(wide.filter("train"), n_slots, REG, L1_RATIO)
         report.insert(1, ("indicators", len(layout.names) + n_slots, *tested(model.with_margin(wide.filter("not train")), "label")))
         coefficients += [("indicators", i, n, float(w)) for i, (n, w) in enumerate(zip(layout.names, model.dense))]

@@ -28,6 +28,21 @@ def test_weights_match_the_dense_solver(spark, reg, ratio):
     assert got.slots[37] == 0 and got.intercept == pytest.approx(want.intercept, abs=2e-3)
 
 
+def test_features_that_vary_together_take_few_passes(spark):
+    rng = np.random.default_rng(5)
+    ability, slots = rng.normal(size=2000), rng.integers(0, 20, size=2000)
+    x = ability[:, None] + rng.normal(size=(2000, 6)) * 0.05
+    y = (rng.random(2000) < 1 / (1 + np.exp(-x[:, 0] - (slots % 3) + 1))).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), [int(s)], float(v)) for a, s, v in zip(x, slots, y)],
+                                 "x array<double>, slots array<int>, label double")
+    model = fit_wide_logistic(rows, 20, 0.01, 0.1)
+    dense = rows.select("label", *[F.col("x")[i].alias(f"f{i}") for i in range(6)],
+                        *[F.array_contains("slots", i).cast("double").alias(f"f{i + 6}") for i in range(20)])
+    want = fit_logistic_grid(dense, [f"f{i}" for i in range(26)], "label", [(0.01, 0.1)]).models[0]
+    np.testing.assert_allclose(np.concatenate([model.dense, model.slots]), want.coefficients, atol=2e-3)
+    assert model.passes <= 25
+
+
 def test_a_hundred_thousand_slots(spark):
     n = 100_000
     rows = spark.range(2 * n).select(
