@@ -9,9 +9,9 @@ t = 1 .. iterations:
     L1: v = w - eta * g;  w'_j = sign(v_j) * max(0, |v_j| - eta * reg)
     stop with w' when t > 1 and ||w' - w|| < tol * max(||w'||, 1)
 
-Each iteration is one Spark aggregate over the training rows, computed in the
-JVM with generated code; several models (an L2 and an L1 machine, say) share
-the same pass. Only the d sums per model return to the driver.
+Each iteration is one pass over the training rows, which are cached as blocks of
+NumPy arrays; several models (an L2 and an L1 machine, say) share the same
+pass. Only the d sums per model and task return to the driver.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators.logistic import LinearModel
+from tabclass.operators.row_blocks import block_sums, cached_blocks
 from tabclass.session import spread
 
 
@@ -39,52 +40,44 @@ class SvmConfig:
     tol: float = 0.001
 
 
-def _signed_weights(weights: np.ndarray) -> Column:
-    """w and then -w as one array. Unlike single numbers an array is no part of the
-    generated code, so all iterations run the code compiled for the first one."""
-    values = ", ".join(f"CAST('{float(w)!r}' AS DOUBLE)" for w in np.concatenate([weights, -weights]))
-    return F.expr(f"array({values})")
+def _features_and_sides(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' features as a matrix, and z."""
+    *x, z = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+    return np.column_stack(x), z
 
 
-def _subgradient_columns(number: int, d: int) -> tuple[Column, list[Column]]:
-    """Whether a row lies inside the margin of machine ``number``, z (w.x) < 1,
-    and the machine's subgradient sums. ``side`` says where the half of the
-    signed weights for the row's label begins."""
-    margin = " + ".join(f"w{number}[side + {j}] * x{j}" for j in range(d))
-    return F.expr(f"{margin} < 1.0D").alias(f"in{number}"), [
-        F.expr(f"sum(CASE WHEN in{number} THEN -z * x{j} ELSE 0.0D END)").alias(f"g{number}_{j}") for j in range(d)]
+def _subgradients(x: np.ndarray, z: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows, then each machine's subgradient sums over those inside its
+    margin, z (w.x) < 1. A row with a missing feature lies inside none."""
+    with np.errstate(invalid="ignore"):
+        inside = z[:, None] * (x @ weights.T) < 1.0
+    return np.concatenate([[len(z)], *[-z[own] @ x[own] for own in inside.T]])
 
 
 def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
-             configs: Sequence[SvmConfig], names: Sequence[str] | None = None,
-             persist: bool = True) -> list[LinearModel]:
+             configs: Sequence[SvmConfig], names: Sequence[str] | None = None) -> list[LinearModel]:
     """Train several linear SVMs on the same rows, sharing each data pass."""
     names = list(names) if names is not None else list(feature_cols)
     d = len(feature_cols)
-    data = train.select(*[F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(feature_cols)],
-                        (F.lit(2.0) * F.col(label_col).cast("double") - F.lit(1.0)).alias("z"),
-                        F.when(F.col(label_col) == 1, 0).otherwise(d).alias("side"))
-    if persist:
-        data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data = cached_blocks(spread(train.select(
+        *[F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(feature_cols)],
+        (F.lit(2.0) * F.col(label_col).cast("double") - F.lit(1.0)).alias("z"))), lambda batch: _features_and_sides(batch))
     try:
         weights = [np.zeros(d) for _ in configs]
         done = [False] * len(configs)
         steps = [0] * len(configs)
-        n_rows, columns = F.count("*").alias("n"), [_subgradient_columns(m, d) for m in range(len(configs))]
         max_iter = max((c.iterations for c in configs), default=0)
         for t in range(1, max_iter + 1):
             live = [m for m, c in enumerate(configs) if not done[m] and t <= c.iterations]
             if not live:
                 break
-            weighted = data.select("*", *[_signed_weights(weights[m]).alias(f"w{m}") for m in live])
-            row = weighted.select("*", *[columns[m][0] for m in live]).agg(
-                n_rows, *[g for m in live for g in columns[m][1]]).collect()[0]
-            n = row["n"]
+            current = np.array([weights[m] for m in live])
+            n, *sums = block_sums(data, 1 + current.size, lambda block: _subgradients(*block, current))
             if not n:
                 raise ValueError("cannot train an SVM on an empty table")
-            for m in live:
+            for m, total in zip(live, np.reshape(sums, current.shape)):
                 cfg = configs[m]
-                grad = np.array([row[f"g{m}_{j}"] for j in range(d)], dtype=float) / n
+                grad = total / n
                 eta = cfg.step / np.sqrt(t)
                 old = weights[m]
                 if cfg.penalty == "l2":
@@ -102,8 +95,7 @@ def fit_svms(train: DataFrame, feature_cols: Sequence[str], label_col: str,
                             {"penalty": c.penalty, "reg_param": c.reg}, steps[m])
                 for m, c in enumerate(configs)]
     finally:
-        if persist:
-            data.unpersist()
+        data.unpersist()
 
 
 def svm_l2(train: DataFrame, feature_cols: Sequence[str], label_col: str, reg: float = 0.01,

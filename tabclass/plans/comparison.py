@@ -119,8 +119,7 @@ def compare_classifiers(df: DataFrame, spec: ComparisonSpec, reports_path: str |
     try:
         train = rows.filter(F.col("split") == "train")
         logistic = fit_logistic_grid(train, spec.features, spec.label, [(0.0, 0.0)], tol=1e-12, persist=False).models[0]
-        machines = fit_svms(train, spec.features, spec.label, [SvmConfig(p, reg) for p, reg in spec.penalties.items()],
-                            persist=False)
+        machines = fit_svms(train, spec.features, spec.label, [SvmConfig(p, reg) for p, reg in spec.penalties.items()])
         models = {"logistic": logistic} | {f"svm_{p}": m for p, m in zip(spec.penalties, machines)}
         scored = scored_rows(rows.filter(F.col("split") == "test"), models, spec).persist(StorageLevel.MEMORY_AND_DISK)
         aucs = compare_aucs(scored, MODELS)
