@@ -62,7 +62,7 @@ def retention_school_effect(spark: SparkSession, folder: str, reports_path: str
         wide = rows.join(by_school, "schoolid", "left").select(
             "train", F.col(spec.label).alias("label"), layout.array().alias("x"),
             known_slots("school_slot", F.element_at("grade_slots", F.col("gradelevel"))).alias("slots"))
-        model = fit_wide_logistic(wide.filter("train"), n_slots, REG, L1_RATIO)
+        model = fit_wide_logistic(wide.filter("train"), n_slots, REG, L1_RATIO, tol=1e-12)
         report.insert(1, ("indicators", len(layout.names) + n_slots, *tested(model.with_margin(wide.filter("not train")), "label")))
         coefficients += [("indicators", i, n, float(w)) for i, (n, w) in enumerate(zip(layout.names, model.dense))]
         coefficients.append(("indicators", len(layout.names) + n_slots, "intercept", model.intercept))
